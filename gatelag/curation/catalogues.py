@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gatelag.functions import ColumnOrName
 from gatelag.functions.numbers import nan_to_null
 from gatelag.functions.text import clean_code
 from gatelag.operators.columns import named, require_unique
+from gatelag.operators.concurrency import in_parallel, map_in_parallel
 from gatelag.operators.lookup import Lookup
-from gatelag.sources.tables import locate_table, read_table
+from gatelag.sources.tables import locate_table, read_table, write_table
 
 CODE = "iata_code"
 
@@ -34,7 +36,7 @@ def clean_airports(airports: DataFrame) -> DataFrame:
     """
     code = F.col(CODE)
 
-    def corrected(column: str, axis: int):
+    def corrected(column: str, axis: int) -> Column:
         fixes = (F.when(code == airport, position[axis]) for airport, position in COORDINATE_CORRECTIONS.items())
         return F.coalesce(*fixes, nan_to_null(column))
 
@@ -59,7 +61,8 @@ class Catalogues:
         def stored(name: str) -> Lookup:
             return Lookup.stored(read_table(spark, data_dir, name), locate_table(spark, data_dir, name))
 
-        return cls(stored("airports").view(clean_airports), stored("airlines").view(clean_airlines))
+        airports, airlines = map_in_parallel(stored, ("airports", "airlines"))
+        return cls(airports.view(clean_airports), airlines.view(clean_airlines))
 
     @classmethod
     def of(cls, airports: DataFrame, airlines: DataFrame) -> Catalogues:
@@ -73,6 +76,13 @@ class Catalogues:
         require_unique(airports.unionByName(airlines), "catalogue codes collide once cleaned")
         return self
 
+    def write(self, folder: str) -> None:
+        """Put both catalogues beside a curated table, which makes its folder a complete data folder."""
+        in_parallel(
+            lambda: write_table(self.airports.table, folder, "airports"),
+            lambda: write_table(self.airlines.table, folder, "airlines"),
+        )
+
     def for_column(self, code_column: str) -> Lookup:
         """The catalogue that the codes in a column of flights belong to."""
         return self.airlines if code_column == "airline" else self.airports
@@ -81,7 +91,7 @@ class Catalogues:
         """Add ``airline_name`` for the code in ``airline``."""
         return self.attach(rows, "airline", airline_name="airline")
 
-    def attach(self, rows: DataFrame, code_column: str, **columns) -> DataFrame:
+    def attach(self, rows: DataFrame, code_column: str, **columns: ColumnOrName) -> DataFrame:
         """Add catalogue columns, given as ``new_name="catalogue column"``, for the codes in a column."""
         entries = self.for_column(code_column).view(lambda table: table.select(*named({code_column: CODE, **columns})))
         return entries.join(rows, [code_column])

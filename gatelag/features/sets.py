@@ -63,6 +63,9 @@ class FeatureSet:
             rows = step.apply(rows)
         return rows
 
+    def with_departure_delay(self) -> FeatureSet:
+        return FeatureSet(self.inputs, (*self.steps, DepartureDelay()), (*self.features, "departure_delay"))
+
     def step(self, kind: type[SomeStep]) -> SomeStep | None:
         return next((step for step in self.steps if isinstance(step, kind)), None)
 
@@ -97,8 +100,7 @@ def production(train: DataFrame) -> FeatureSet:
 
 def departure_aware(train: DataFrame) -> FeatureSet:
     """The production features, unscaled, and the delay with which the flight left."""
-    steps = (LabelCodes.fit(train), ScheduleCycles(), DepartureDelay())
-    return FeatureSet(REQUEST_INPUTS, steps, (*LABEL_FEATURES, "departure_delay"))
+    return FeatureSet(REQUEST_INPUTS, (LabelCodes.fit(train), ScheduleCycles()), LABEL_FEATURES).with_departure_delay()
 
 
 def baseline(flights: DataFrame) -> FeatureSet:

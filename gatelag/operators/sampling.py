@@ -9,24 +9,31 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gatelag.operators.lookup import Lookup
 from gatelag.operators.ordering import task_count
 
 SEED = 42
-COPY = "_copy"
+COPY, COPIES = "_copy", "_copies"
 COPIES_PER_CHUNK = 100_000
 
+# A pilot sample is sized to hold the first number of a crowded row's copies, and reports the rows
+# of which it holds the second. It overlooks a crowded row with a chance below 1e-18.
+PILOT_EXPECTED, PILOT_REPORTED = 100, 25
+# The largest share of rows for which thinning them out is worth the pilot's extra scan.
+MAX_THINNED_SHARE = 0.25
+
 
 def number_copies(rows: DataFrame, chunk: int = COPIES_PER_CHUNK) -> DataFrame:
-    """The same rows with a column ``COPY`` that numbers equal rows from 0.
+    """The same rows, each with the number ``COPIES`` of rows equal to it and its own number ``COPY`` among them.
 
     Copies are counted before the shuffle and unfolded after it. A group of more than ``chunk``
     copies is cut into chunks, which are unfolded by different tasks.
     """
-    size, first = F.col("_size"), F.col("_first")
-    groups = rows.groupBy(*rows.columns).agg(F.count("*").alias("_size"))
+    size, first = F.col(COPIES), F.col("_first")
+    groups = rows.groupBy(*rows.columns).agg(F.count("*").alias(COPIES))
     ordinary = groups.where(size <= chunk).withColumn("_first", F.lit(0).cast("long"))
     crowded = (
         groups.where(size > chunk)
@@ -34,7 +41,7 @@ def number_copies(rows: DataFrame, chunk: int = COPIES_PER_CHUNK) -> DataFrame:
         .repartition(task_count(rows.sparkSession), "_first", *rows.columns)
     )
     numbers = F.explode(F.sequence(first, F.least(first + chunk, size) - 1))
-    return ordinary.unionByName(crowded).select(*rows.columns, numbers.alias(COPY))
+    return ordinary.unionByName(crowded).select(*rows.columns, COPIES, numbers.alias(COPY))
 
 
 def assign_folds(rows: DataFrame, folds: int, seed: int = SEED) -> DataFrame:
@@ -49,19 +56,41 @@ def assign_folds(rows: DataFrame, folds: int, seed: int = SEED) -> DataFrame:
 def shuffle_rows(rows: DataFrame, partitions: int, seed: int = SEED) -> DataFrame:
     """Deal the rows into even partitions, in an order that is random yet always the same."""
     draw = F.xxhash64(F.lit(seed), *rows.columns, COPY)
-    return number_copies(rows).repartition(partitions, draw).sortWithinPartitions(draw).drop(COPY)
+    return number_copies(rows).repartition(partitions, draw).sortWithinPartitions(draw).select(*rows.columns)
 
 
 def sample_exactly(rows: DataFrame, size: int, population: int, seed: int = SEED) -> DataFrame:
     """Draw ``size`` of the ``population`` rows uniformly without replacement, or all if there are no more.
 
-    The sample is the rows with the smallest draws. A cut-off ten standard deviations above the
-    expected last draw leaves little more than ``size`` candidates to be sorted.
+    Every copy of every row gets a uniform draw, and the smallest draws win. A cut-off ten
+    standard deviations above the expected last winner leaves few more than ``size`` to be sorted.
     """
     if population <= size:
         return rows
-    drawn = number_copies(rows).withColumn("_draw", F.xxhash64(F.lit(seed), *rows.columns, COPY))
-    share = (size + 10 * math.sqrt(size) + 100) / population
-    if share < 1:
-        drawn = drawn.where(F.col("_draw") <= int(share * 2**64) - 2**63)
-    return drawn.orderBy("_draw", *rows.columns).limit(size).select(*rows.columns)
+    cutoff = (size + 10 * math.sqrt(size) + 100) / population
+    identity = F.xxhash64(F.lit(seed), *rows.columns)
+    # The row's own hash yields the smallest draw among its copies; the others fall evenly above it.
+    smallest = -F.expm1(F.log1p(-_uniform(identity)) / F.col(COPIES))
+    above = F.when(F.col(COPY) > 0, _uniform(F.xxhash64(identity, COPY))).otherwise(0.0)
+    drawn = number_copies(_contenders(rows, identity, cutoff, seed)).withColumn("_draw", smallest + (1 - smallest) * above)
+    return drawn.where(F.col("_draw") < cutoff).orderBy("_draw", *rows.columns).limit(size).select(*rows.columns)
+
+
+def _uniform(hashed: Column) -> Column:
+    return F.shiftrightunsigned(hashed, 11) / float(2**53)
+
+
+def _contenders(rows: DataFrame, identity: Column, cutoff: float, seed: int) -> DataFrame:
+    """Leave out, before the shuffle, rows none of whose copies can draw below the cut-off.
+
+    With c copies that takes a hash below ``cutoff * c``. So it is enough to keep the hashes below
+    ``cutoff * crowd`` and the rows with more than ``crowd`` copies, which a pilot sample finds.
+    The sample is the same as without this step.
+    """
+    crowd = math.sqrt(PILOT_EXPECTED / cutoff)
+    if cutoff * crowd > MAX_THINNED_SHARE:
+        return rows
+    hashed = rows.withColumn("_identity", identity)
+    sightings = hashed.sample(PILOT_EXPECTED / crowd, seed).groupBy("_identity").agg(F.count("*").alias("_seen"))
+    marked = Lookup.of(sightings.where(F.col("_seen") >= PILOT_REPORTED)).join(hashed, ["_identity"])
+    return marked.where((_uniform(F.col("_identity")) < cutoff * crowd) | F.isnotnull("_seen")).select(*rows.columns)

@@ -8,15 +8,16 @@ from functools import reduce
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from gatelag.curation import extracts, validity
-from gatelag.curation.catalogues import CODE, Catalogues, clean_airports
+from gatelag.curation.catalogues import CODE, clean_airports
 from gatelag.curation.curated import CURATED_TABLE, PASSED_THROUGH, RAW_COLUMNS_NEEDED, curate
 from gatelag.operators import profiling
 from gatelag.operators.columns import require_unique
 from gatelag.operators.concurrency import in_parallel
 from gatelag.operators.lookup import Lookup
-from gatelag.plans.inputs import load_flights
-from gatelag.sources.storage import child, output_folder, write_json
+from gatelag.plans.inputs import load_flights, load_table_with_catalogues
+from gatelag.sources.storage import child, exists, output_folder, write_json
 from gatelag.sources.tables import export_csv, read_table, write_table
+from gatelag.sources.text_files import read_numbered_lines
 
 log = logging.getLogger(__name__)
 
@@ -30,14 +31,14 @@ def etl_flights_clean(spark: SparkSession, data_dir: str, output_dir: str | None
     The output folder also gets the cleaned catalogues and ``etl_report.json``, which makes it a
     data folder for every report and training job. With ``csv``, the table is exported as well.
     """
-    folder = output_folder(spark, output_dir)
-    flights = read_table(spark, data_dir, "flights", RAW_COLUMNS_NEEDED)
-    catalogues = Catalogues.read(spark, data_dir).require_unique()
+    folder = output_folder(spark, data_dir, output_dir)
+    flights, catalogues = load_table_with_catalogues(spark, data_dir, "flights", RAW_COLUMNS_NEEDED)
+    catalogues.require_unique()
     integrity = Observation()
     curated, patched, _ = in_parallel(
         lambda: write_table(curate(flights, catalogues, integrity), folder, CURATED_TABLE, partition_by=["month"]),
-        lambda: write_table(catalogues.airports.table, folder, "airports").where("patched").count(),
-        lambda: write_table(catalogues.airlines.table, folder, "airlines"),
+        lambda: catalogues.airports.table.where("patched").count(),
+        lambda: catalogues.write(folder),
     )
     report = {**integrity.get, "patched_airports": patched}
     write_json(spark, child(folder, "etl_report.json"), report)
@@ -55,29 +56,29 @@ def profile_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of raw flights with a code outside the catalogues, and the share that cleaning keeps."""
-    flights = read_table(spark, data_dir, "flights", validity.VALIDITY_COLUMNS)
-    return validity.with_faults(flights, Catalogues.read(spark, data_dir)).agg(*validity.integrity_measures())
+    flights, catalogues = load_table_with_catalogues(spark, data_dir, "flights", validity.VALIDITY_COLUMNS)
+    return validity.with_faults(flights, catalogues).agg(*validity.integrity_measures())
 
 
 def quarantine_invalid_flights(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the flights that cleaning drops, with every reason, so that their sources can be repaired."""
-    flights = read_table(spark, data_dir, "flights", validity.VALIDITY_COLUMNS)
-    rejected = validity.rejected_flights(flights, Catalogues.read(spark, data_dir))
-    return write_table(rejected, output_folder(spark, output_dir), "rejected_flights")
+    flights, catalogues = load_table_with_catalogues(spark, data_dir, "flights", validity.VALIDITY_COLUMNS)
+    rejected = validity.rejected_flights(flights, catalogues)
+    return write_table(rejected, output_folder(spark, data_dir, output_dir), "rejected_flights")
 
 
 def patch_airport_coordinates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the airport catalogue with clean codes and the known coordinate corrections."""
     airports = clean_airports(read_table(spark, data_dir, "airports"))
     require_unique(airports.select(CODE), "airport codes collide once cleaned")
-    written = write_table(airports, output_folder(spark, output_dir), "airports")
+    written = write_table(airports, output_folder(spark, data_dir, output_dir), "airports")
     log.info("%d airports patched", written.where("patched").count())
     return written
 
 
 def numeric_column_ranges(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Measure the numeric columns of valid flights, and write the flights in the narrowest types that fit."""
-    folder = output_folder(spark, output_dir)
+    folder = output_folder(spark, data_dir, output_dir)
     flights = load_flights(spark, data_dir, needed=PASSED_THROUGH).select(*PASSED_THROUGH)
     numeric = [column for column in PASSED_THROUGH if column not in validity.CODE_COLUMNS]
     ranges = write_table(profiling.numeric_ranges(flights, numeric), folder, "column_ranges")
@@ -85,9 +86,15 @@ def numeric_column_ranges(spark: SparkSession, data_dir: str, output_dir: str |
     return ranges
 
 
+def _extract_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The CSV files in the folder ``extracts`` if there is one, else the stored table of their lines."""
+    files = child(data_dir, "extracts")
+    return read_numbered_lines(spark, files) if exists(spark, files) else read_table(spark, data_dir, "flight_csv_lines")
+
+
 def audit_csv_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each CSV extract, which wanted columns its header has and whether it can be loaded."""
-    layouts = extracts.file_layouts(read_table(spark, data_dir, "flight_csv_lines"))
+    layouts = extracts.file_layouts(_extract_lines(spark, data_dir))
     return layouts.select("file_name", "header_fields", "data_lines", "present", "missing", "usable")
 
 
@@ -97,8 +104,8 @@ def ingest_flight_csv(spark: SparkSession, data_dir: str, output_dir: str | None
     Files that lack a required column go to ``skipped_files`` and lines that do not match their
     header to ``malformed_lines``.
     """
-    folder = output_folder(spark, output_dir)
-    lines = read_table(spark, data_dir, "flight_csv_lines")
+    folder = output_folder(spark, data_dir, output_dir)
+    lines = _extract_lines(spark, data_dir)
     layouts = Lookup.of(extracts.file_layouts(lines))
     split = extracts.split_lines(lines, layouts)
     typed = split.where("problem IS NULL").select("file_name", "line_no", *extracts.typed_columns())

@@ -23,7 +23,7 @@ def publish_dashboard(
 ) -> DataFrame:
     """Write the delay rates of a selection along all six dimensions, replacing the previous ones."""
     flights = load_flights(spark, data_dir, selection, ("month", "day_of_week", "scheduled_arrival", "arrival_delay"))
-    rates = write_table(overview.rates_by_dimension(flights), output_folder(spark, output_dir), "dashboard_rates")
+    rates = write_table(overview.rates_by_dimension(flights), output_folder(spark, data_dir, output_dir), "dashboard_rates")
     if rates.isEmpty():
         log.warning("no flight matches %s", selection)
     return rates
@@ -212,4 +212,4 @@ def approx_route_reference(spark: SparkSession, data_dir: str, selection: Select
 def route_reference_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the planner's lookup of typical distance, duration and arrival time on each airline's routes."""
     figures = routes.typical_figures(load_flights(spark, data_dir))
-    return write_table(figures, output_folder(spark, output_dir), "typical_routes")
+    return write_table(figures, output_folder(spark, data_dir, output_dir), "typical_routes")

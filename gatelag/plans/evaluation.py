@@ -81,7 +81,7 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calibrate_sigmoid(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit each model's calibration curve, and write the curves and every row's calibrated probability."""
-    folder, scores = output_folder(spark, output_dir), _scores(spark, data_dir)
+    folder, scores = output_folder(spark, data_dir, output_dir), _scores(spark, data_dir)
     fitted = Lookup.written(calibration.fit_sigmoids(scores), folder, "calibration_curves")
     write_table(calibration.apply_sigmoids(scores, fitted), folder, "calibrated_scores")
     return fitted.table

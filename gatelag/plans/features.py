@@ -30,7 +30,7 @@ def temporal_split(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Write the labelled flights of months 1-9 and 10-12 apart, and return each side's size and delay rate."""
     flights = splits.split_by_month(load_flights(spark, data_dir))
     rows = flights.select(*dict.fromkeys((*FLIGHT_IDENTITY, *sets.REQUEST_INPUTS)), "departure_delay", LABEL, "split")
-    return splits.split_sizes(write_table(rows, output_folder(spark, output_dir), "flights_by_split", ["split"]))
+    return splits.split_sizes(write_table(rows, output_folder(spark, data_dir, output_dir), "flights_by_split", ["split"]))
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,13 +66,13 @@ def label_encoder_classes(spark: SparkSession, data_dir: str, output_dir: str |
     """Number airlines, airports and routes, and save the training months' numbering for scoring."""
     classes = Lookup.of(label_codes.classes_by_split(splits.split_by_month(load_flights(spark, data_dir))))
     encoder = FeatureSet(CODE_COLUMNS, (label_codes.training_codes(classes),), (*label_codes.INDEX_FEATURES.values(),))
-    encoder.save(spark, child(output_folder(spark, output_dir), "label_encoder"))
+    encoder.save(spark, child(output_folder(spark, data_dir, output_dir), "label_encoder"))
     return classes.table
 
 
 def scaler_statistics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit and save the mean and spread of the production model's ten numeric features."""
-    folder = child(output_folder(spark, output_dir), "scaler")
+    folder = child(output_folder(spark, data_dir, output_dir), "scaler")
     scaler = sets.fit_scaler(_training_flights(spark, data_dir))
     FeatureSet(RAW_NUMBERS, (schedule.ScheduleCycles(), scaler), sets.SCALED_FEATURES).save(spark, folder)
     return write_table(scaler.as_table(spark), folder, "statistics")
@@ -93,7 +93,7 @@ def request_feature_matrix(
     Without ``model_dir``, these are first fitted on the training months and saved.
     """
     if model_dir is None:
-        model_dir = child(output_folder(spark, output_dir), "production_features")
+        model_dir = child(output_folder(spark, data_dir, output_dir), "production_features")
         sets.production(_training_flights(spark, data_dir)).save(spark, model_dir)
     feature_set = FeatureSet.load(spark, model_dir)
     checked = requests.once_each(requests.check_requests(read_table(spark, data_dir, "api_requests")))
@@ -103,7 +103,7 @@ def request_feature_matrix(
 def target_encoding_maps(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit and save smoothed delay rates per airline, airport and route, with a default for unseen ones."""
     encoder = TargetEncoder.of(DelayCounts.of(_training_flights(spark, data_dir)), SMOOTHING)
-    return encoder.write_maps(output_folder(spark, output_dir))
+    return encoder.write_maps(output_folder(spark, data_dir, output_dir))
 
 
 def out_of_fold_target_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +114,7 @@ def out_of_fold_target_encoding(spark: SparkSession, data_dir: str) -> DataFrame
 
 def history_aggregates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build and save the five tables of past delay rate and volume, and return them as reloaded."""
-    folder = child(output_folder(spark, output_dir), "history")
+    folder = child(output_folder(spark, data_dir, output_dir), "history")
     history = HistoryTables.of(DelayCounts.of(_training_flights(spark, data_dir)))
     FeatureSet((*CODE_COLUMNS, "scheduled_departure"), (history,), rate_features()).save(spark, folder)
     return FeatureSet.load(spark, folder).step(HistoryTables).as_table()

@@ -10,15 +10,27 @@ from gatelag.curation.catalogues import Catalogues
 from gatelag.curation.curated import CURATED_TABLE, with_coordinates
 from gatelag.curation.selection import ALL_FLIGHTS, Selection
 from gatelag.curation.validity import VALIDITY_COLUMNS, valid_flights
+from gatelag.operators.concurrency import in_parallel
 from gatelag.sources.tables import find_table, read_table
 
 
-def _load(spark: SparkSession, data_dir: str, selection: Selection, needed: Iterable[str]) -> tuple[DataFrame, Catalogues]:
+def load_table_with_catalogues(
+    spark: SparkSession, data_dir: str, name: str, needed: Iterable[str]
+) -> tuple[DataFrame, Catalogues]:
+    """A table of flights as it is stored, and the catalogues of its folder."""
+    flights, catalogues = in_parallel(
+        lambda: read_table(spark, data_dir, name, needed), lambda: Catalogues.read(spark, data_dir)
+    )
+    return flights, catalogues
+
+
+def _load(
+    spark: SparkSession, data_dir: str, selection: Selection, needed: Iterable[str]
+) -> tuple[DataFrame, Catalogues]:
     if find_table(spark, data_dir, "flights") is None and find_table(spark, data_dir, CURATED_TABLE):
-        flights, catalogues = read_table(spark, data_dir, CURATED_TABLE, needed), Catalogues.read(spark, data_dir)
+        flights, catalogues = load_table_with_catalogues(spark, data_dir, CURATED_TABLE, needed)
     else:
-        raw = read_table(spark, data_dir, "flights", (*VALIDITY_COLUMNS, *needed))
-        catalogues = Catalogues.read(spark, data_dir)
+        raw, catalogues = load_table_with_catalogues(spark, data_dir, "flights", (*VALIDITY_COLUMNS, *needed))
         flights = valid_flights(raw, catalogues)
     return selection.apply(flights, catalogues), catalogues
 

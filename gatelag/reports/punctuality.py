@@ -9,7 +9,6 @@ from gatelag.curation.derived import ensure_columns
 from gatelag.functions import delays
 from gatelag.functions.numbers import percent
 from gatelag.functions.text import squeeze_white_space
-from gatelag.operators.columns import rows_of
 from gatelag.operators.grouping import across_groups, by_each, percent_of_total
 from gatelag.operators.quantiles import quantiles_of_counts
 
@@ -56,7 +55,7 @@ def quantile_bounds(flights: DataFrame) -> DataFrame:
 
 def estimated_quantiles(flights: DataFrame, rank_error: float = 0.001) -> DataFrame:
     """The 1% and 99% points per airline and overall, from mergeable sketches in one scan."""
-    # Near either end, a sketch answers with the extreme itself; a finer one keeps clear of that.
+    # The sketches are finer than asked for, which leaves room for the error that merging them adds.
     accuracy = round(4 / rank_error)
     sketches = {c: F.percentile_approx(c, list(TAIL_QUANTILES.values()), accuracy) for c in DELAY_COLUMNS}
     groups = by_each(

@@ -9,7 +9,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gatelag.errors import MissingInputError
+from gatelag.errors import InputError, MissingInputError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -19,7 +19,7 @@ def child(folder: str, *names: str) -> str:
 
 
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -28,8 +28,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def same_path(spark: SparkSession, first: str, second: str) -> bool:
-    """Whether two spellings name the same place."""
+def is_folder(spark: SparkSession, path: str) -> bool:
+    file_system, location = _resolve(spark, path)
+    return file_system.getFileStatus(location).isDirectory()
+
+
+def _same_path(spark: SparkSession, first: str, second: str) -> bool:
     resolved = (_resolve(spark, path) for path in (first, second))
     return len({file_system.makeQualified(location).toString() for file_system, location in resolved}) == 1
 
@@ -85,7 +89,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not folder and context.master.partition("[")[0] != "local":
+        if not folder and not context.master.startswith("local"):
             raise MissingInputError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="gatelag-"))
     return context.getCheckpointDir()
@@ -95,9 +99,16 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return child(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
 
 
-def output_folder(spark: SparkSession, output_dir: str | None) -> str:
-    """Where a job writes: the caller's folder, or else a new one in the shared folder."""
-    return str(output_dir) if output_dir else fresh_folder(spark, "output")
+def output_folder(spark: SparkSession, data_dir: str, output_dir: str | None) -> str:
+    """Where a job writes: the caller's folder, or else a new one in the shared folder.
+
+    It is never the data folder, where an output could replace an input of the same name.
+    """
+    if not output_dir:
+        return fresh_folder(spark, "output")
+    if _same_path(spark, data_dir, output_dir):
+        raise InputError(f"the output folder must not be the data folder {data_dir}")
+    return str(output_dir)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -9,7 +9,8 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from gatelag.errors import MissingInputError
 from gatelag.functions.numbers import parse_number
@@ -50,7 +51,11 @@ def read_table(spark: SparkSession, folder: str, name: str, required: Iterable[s
     Stops unless the ``required`` columns, by default all declared ones, are there. Columns that
     are not declared stay as they are stored.
     """
-    return _read(spark.read, spark, locate_table(spark, folder, name), name, required)
+    path = locate_table(spark, folder, name)
+    as_stored, schema = _inspect(spark, path, name, required)
+    if as_stored is not None and as_stored.dtypes == list(schema.items()):
+        return as_stored
+    return _load(spark.read, path, schema)
 
 
 def stream_table(
@@ -61,36 +66,38 @@ def stream_table(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Follow a table as files are added to it, with the same checks and types as ``read_table``."""
+    path = locate_table(spark, folder, name)
+    _, schema = _inspect(spark, path, name, required)
+    if not storage.is_folder(spark, path):
+        # The file source takes a folder or a pattern; braces make a pattern of a single file.
+        path = table_path(folder, f"{{{name}}}", path.rpartition(".")[2])
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else spark.readStream
-    # The file source takes a folder or a pattern; the braces make a single file a pattern too.
-    parent, _, leaf = locate_table(spark, folder, name).rpartition("/")
-    return _read(reader, spark, f"{parent}/{{{name}}}{leaf.removeprefix(name)}", name, required)
+    return _load(reader, path, schema)
 
 
-def _read(reader, spark: SparkSession, path: str, name: str, required: Iterable[str] | None) -> DataFrame:
+def _inspect(
+    spark: SparkSession, path: str, name: str, required: Iterable[str] | None
+) -> tuple[DataFrame | None, Schema]:
+    """The table as its Parquet footer or CSV header describes it, if it has files, and the schema to read it with."""
     declared = TABLES[name]
-    stored = _stored_schema(spark, path) or declared
-    require_columns(stored, declared if required is None else required, f"table '{name}' at {path}")
-    schema = {column: declared.get(column, kind) for column, kind in stored.items()}
-    if path.endswith(".parquet"):
-        return reader.schema(ddl(schema)).parquet(path)
-    # Numbers are read as text, so that 930.0 is a valid int and one bad cell does not cost the row.
-    numbers = {column: kind for column, kind in schema.items() if kind in ("int", "bigint", "double")}
-    rows = reader.schema(ddl({**schema, **dict.fromkeys(numbers, "string")})).options(**CSV_OPTIONS)
-    return rows.csv(path, enforceSchema=False).withColumns(
-        {column: parse_number(column, kind) for column, kind in numbers.items()}
-    )
-
-
-def _stored_schema(spark: SparkSession, path: str) -> Schema:
-    """The columns that a Parquet footer or a CSV header names; none for a folder without files."""
     try:
         rows = spark.read.parquet(path) if path.endswith(".parquet") else spark.read.options(**CSV_OPTIONS).csv(path)
     except AnalysisException as error:
         if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
-            return {}
+            return None, declared
         raise
-    return {column.lower(): kind for column, kind in rows.dtypes}
+    schema = {column.lower(): declared.get(column.lower(), kind) for column, kind in rows.dtypes}
+    require_columns(schema, declared if required is None else required, f"table '{name}' at {path}")
+    return rows, schema
+
+
+def _load(reader: DataFrameReader | DataStreamReader, path: str, schema: Schema) -> DataFrame:
+    if path.endswith(".parquet"):
+        return reader.schema(ddl(schema)).parquet(path)
+    # Numbers are read as text, so that 930.0 is a valid int and one bad cell does not cost the row.
+    numbers = {column: kind for column, kind in schema.items() if kind in ("int", "bigint", "double")}
+    reader = reader.schema(ddl({**schema, **dict.fromkeys(numbers, "string")})).options(**CSV_OPTIONS)
+    return reader.csv(path, enforceSchema=False).withColumns({c: parse_number(c, kind) for c, kind in numbers.items()})
 
 
 def write_table(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:

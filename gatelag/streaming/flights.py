@@ -33,9 +33,10 @@ def stream_clean_flights(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Append arriving flights to the curated table and return the daily ledger of what was kept."""
-    folder = output_folder(spark, output_dir)
+    folder = output_folder(spark, data_dir, output_dir)
     catalogues = Catalogues.read(spark, data_dir).require_unique()
     flights = stream_table(spark, data_dir, "flights", RAW_COLUMNS_NEEDED, files_per_batch)
+    catalogues.write(folder)
     curated = curate(flights, catalogues).writeStream.format("parquet").partitionBy("month")
     counted, ledger = keep_in_table(daily_ledger(flights, catalogues), DAY, folder, "daily_ledger")
     writers = {CURATED_TABLE: curated.option("path", table_path(folder, CURATED_TABLE)), "daily_ledger": counted}
@@ -51,7 +52,7 @@ def stream_route_history(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep the delay history of each route and hour current as flights arrive, and return it."""
-    folder = output_folder(spark, output_dir)
+    folder = output_folder(spark, data_dir, output_dir)
     needed = (*validity.VALIDITY_COLUMNS, "scheduled_departure", "arrival_delay")
     flights = stream_table(spark, data_dir, "flights", needed, files_per_batch)
     totals = route_hour_history(validity.valid_flights(flights, Catalogues.read(spark, data_dir)))

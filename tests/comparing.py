@@ -4,6 +4,7 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -26,6 +27,27 @@ def stated_result(data_dir, job: str) -> pa.Table:
     return run_sql(data_dir, statement(job))
 
 
+def rows(table: DataFrame) -> list[tuple]:
+    """All rows as tuples, in a fixed order."""
+    return sorted(map(tuple, table.collect()), key=repr)
+
+
+def roc_area(labels, scores) -> float:
+    """The share of positive-negative pairs in the right order, from mid-ranks."""
+    labels, ranks = np.asarray(labels), pd.Series(np.asarray(scores)).rank().to_numpy()
+    positives = labels.sum()
+    return (ranks[labels == 1].sum() - positives * (positives + 1) / 2) / (positives * (len(labels) - positives))
+
+
+def f1_at(labels, scores, threshold: float) -> float:
+    labels, flagged = np.asarray(labels), np.asarray(scores) >= threshold
+    return 2 * labels[flagged].sum() / (flagged.sum() + labels.sum())
+
+
+def physical_plan(table: DataFrame) -> str:
+    return table._jdf.queryExecution().executedPlan().toString()
+
+
 def as_arrow(table: DataFrame | pa.Table) -> pa.Table:
     table = table.toArrow() if isinstance(table, DataFrame) else table
     columns = [c.cast(pa.timestamp("us")) if pa.types.is_timestamp(c.type) else c for c in table.columns]

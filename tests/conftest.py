@@ -1,9 +1,12 @@
 import os
 from pathlib import Path
 
+import pandas as pd
 import pytest
 
+from gatelag.plans.training import model_folder, train_delay_model
 from gatelag.session import build_session
+from tests.building import SMALL_BOOSTING, data_folder, flights_with_signal, odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -32,3 +35,43 @@ def small_data(data_root) -> str:
 @pytest.fixture(scope="session")
 def medium_data(data_root) -> str:
     return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_data(tmp_path_factory) -> str:
+    return data_folder(tmp_path_factory.mktemp("odd"), **odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_data(tmp_path_factory) -> str:
+    return data_folder(tmp_path_factory.mktemp("empty"), **{name: [] for name in odd_tables()})
+
+
+@pytest.fixture
+def setting(spark):
+    """Changes settings of the session for the length of one test."""
+    before = {}
+
+    def change(name: str, value) -> None:
+        before.setdefault(name, spark.conf.get(name, None))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
+@pytest.fixture(scope="session")
+def signal_data(tmp_path_factory) -> str:
+    """The odd tables, but with flights whose delays a model can learn."""
+    return data_folder(tmp_path_factory.mktemp("signal"), **(odd_tables() | {"flights": flights_with_signal(3000)}))
+
+
+@pytest.fixture(scope="session")
+def production_run(spark, signal_data, tmp_path_factory) -> tuple[str, pd.DataFrame]:
+    """The folder of a small production model, and its validation scores."""
+    folder = str(tmp_path_factory.mktemp("production"))
+    return model_folder(folder), train_delay_model(spark, signal_data, folder, SMALL_BOOSTING).toPandas()
