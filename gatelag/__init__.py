@@ -1,3 +1 @@
 """Flight-delay analytics and prediction on Apache Spark."""
-
-__version__ = "0.1.0"

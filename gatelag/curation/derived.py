@@ -7,18 +7,16 @@ In the names, *salida* is the departure and *llegada* the arrival.
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import cache
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatelag.errors import MissingColumnsError
 from gatelag.functions import clock, dates, delays
 from gatelag.functions.geo import great_circle_km
 from gatelag.functions.numbers import round_double
 from gatelag.functions.text import route_key
-
-Rule = tuple[Callable[..., Column], tuple[str, ...]]
+from gatelag.operators.columns import require_columns
 
 COORDINATES = ("origen_lat", "origen_lon", "dest_lat", "dest_lon")
 CYCLE_DECIMALS = 9
@@ -26,22 +24,32 @@ CYCLE_DECIMALS = 9
 DURATION_GUARD = 0.001
 
 
+class Rule(NamedTuple):
+    """How a column is built from its sources."""
+
+    build: Callable[..., Column]
+    sources: tuple[str, ...]
+
+    def column(self, name: str) -> Column:
+        return self.build(*map(F.col, self.sources)).alias(name)
+
+
 def _cycle_rules(prefix: str, angle: Callable[[Column], Column], source: str) -> dict[str, Rule]:
     return {
-        f"{prefix}_sin": (lambda value: round_double(F.sin(angle(value)), CYCLE_DECIMALS), (source,)),
-        f"{prefix}_cos": (lambda value: round_double(F.cos(angle(value)), CYCLE_DECIMALS), (source,)),
+        f"{prefix}_sin": Rule(lambda value: round_double(F.sin(angle(value)), CYCLE_DECIMALS), (source,)),
+        f"{prefix}_cos": Rule(lambda value: round_double(F.cos(angle(value)), CYCLE_DECIMALS), (source,)),
     }
 
 
 def _rules_for_end(end: str, scheduled: str, delay: str) -> dict[str, Rule]:
     minute = f"minuto_dia_{end}"
     return {
-        minute: (clock.minute_of_day, (scheduled,)),
-        f"hora_{end}": (clock.hour_of_minute, (minute,)),
-        f"min_{end}": (clock.minute_of, (scheduled,)),
-        f"periodo_{end}": (clock.period_of, (scheduled,)),
-        f"bucket_30_{end}": (clock.half_hour_start, (minute,)),
-        f"retrasado_{end}": (delays.delay_flag, (delay,)),
+        minute: Rule(clock.minute_of_day, (scheduled,)),
+        f"hora_{end}": Rule(clock.hour_of_minute, (minute,)),
+        f"min_{end}": Rule(clock.minute_of, (scheduled,)),
+        f"periodo_{end}": Rule(clock.period_of, (scheduled,)),
+        f"bucket_30_{end}": Rule(clock.half_hour_start, (minute,)),
+        f"retrasado_{end}": Rule(delays.delay_flag, (delay,)),
         **_cycle_rules(end, clock.day_angle, minute),
     }
 
@@ -50,28 +58,23 @@ RULES: dict[str, Rule] = {
     **_rules_for_end("salida", "scheduled_departure", "departure_delay"),
     **_rules_for_end("llegada", "scheduled_arrival", "arrival_delay"),
     **_cycle_rules("month", dates.month_angle, "month"),
-    "delayed": (lambda flag: flag, ("retrasado_llegada",)),
-    "motivo_retraso": (delays.delay_reason, ("arrival_delay", *delays.CAUSES)),
-    "cantidad_causas": (delays.cause_count, ("arrival_delay", *delays.CAUSES)),
-    "ruta": (route_key, ("origin_airport", "destination_airport")),
-    "distancia_hav": (great_circle_km, COORDINATES),
-    "dist_t_p": (lambda km, minutes: F.try_divide(km, minutes + DURATION_GUARD), ("distancia_hav", "scheduled_time")),
-    "abs_dep_delay": (F.abs, ("departure_delay",)),
+    "delayed": Rule(lambda flag: flag, ("retrasado_llegada",)),
+    "motivo_retraso": Rule(delays.delay_reason, ("arrival_delay", *delays.CAUSES)),
+    "cantidad_causas": Rule(delays.cause_count, ("arrival_delay", *delays.CAUSES)),
+    "ruta": Rule(route_key, ("origin_airport", "destination_airport")),
+    "distancia_hav": Rule(great_circle_km, COORDINATES),
+    "dist_t_p": Rule(lambda km, time: F.try_divide(km, time + DURATION_GUARD), ("distancia_hav", "scheduled_time")),
+    "abs_dep_delay": Rule(F.abs, ("departure_delay",)),
 }
 
 
 def ensure_columns(rows: DataFrame, *names: str) -> DataFrame:
     """Derive those of the named columns that are absent. A column that is there stays as it is."""
-    present = set(rows.columns)
-
-    @cache
-    def resolve(name: str) -> Column:
-        if name in present:
-            return F.col(name)
-        if name not in RULES:
-            raise MissingColumnsError(f"the input lacks the column {name}, which is needed for: {', '.join(names)}")
-        build, sources = RULES[name]
-        return build(*map(resolve, sources))
-
-    absent = {name: resolve(name) for name in names if name not in present}
-    return rows.withColumns(absent) if absent else rows
+    present = rows.columns
+    absent = [name for name in dict.fromkeys(names) if name not in present]
+    if not absent:
+        return rows
+    require_columns(RULES, absent, "the input")
+    # Sources become columns first, so that one which several rules share is computed once.
+    sourced = ensure_columns(rows, *(source for name in absent for source in RULES[name].sources))
+    return sourced.select(*present, *(name if name in sourced.columns else RULES[name].column(name) for name in absent))

@@ -26,26 +26,23 @@ REQUIRED = ("MONTH", "AIRLINE", "ORIGIN_AIRPORT", "DESTINATION_AIRPORT", "SCHEDU
 DATE = "FL_DATE"
 
 # One field and its comma. A quote opens quoting only at the start of a field. Possessive
-# repetition keeps the match linear and its stack flat, however long the field is.
+# repetition keeps the match linear and its stack flat, however long the line is.
 _QUOTED = r'"((?:[^"]++|"")*+)"'
-_FIELD = rf'\G({_QUOTED}[^,]*+|(?!")[^,]*+),'
+_FIELD = rf'({_QUOTED}[^,]*+|(?!")[^,]*+),'
+_ONLY_FIELDS = rf"\A(?:{_FIELD})++\z"
 _QUOTED_FIELD = rf"(?s)\A{_QUOTED}(.*)"
 
 
 def split_fields(line: Column) -> Column:
-    """The fields of a line, still quoted, up to the first quote that never closes."""
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1)
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
+    """The unquoted fields of a line; null if a quote never closes. Most lines have no quote and are simply split."""
+    terminated = F.concat(line, F.lit(","))
+    quoted = F.transform(F.regexp_extract_all(terminated, F.lit(_FIELD), 1), _unquote)
+    return F.when(~line.contains('"'), F.split(line, ",")).when(terminated.rlike(_ONLY_FIELDS), quoted)
 
 
-def unquote(field: Column) -> Column:
-    """The text of a field; null if it is empty."""
+def _unquote(field: Column) -> Column:
     inside = F.replace(F.regexp_extract(field, _QUOTED_FIELD, 1), F.lit('""'), F.lit('"'))
-    return (
-        F.when(field.isin("", '""'), F.lit(None))
-        .when(field.startswith('"'), F.concat(inside, F.regexp_extract(field, _QUOTED_FIELD, 2)))
-        .otherwise(field)
-    )
+    return F.when(field.startswith('"'), F.concat(inside, F.regexp_extract(field, _QUOTED_FIELD, 2))).otherwise(field)
 
 
 def file_layouts(lines: DataFrame) -> DataFrame:
@@ -56,17 +53,21 @@ def file_layouts(lines: DataFrame) -> DataFrame:
         F.min_by("line", "line_no").alias("header"),
         F.count_if(F.col("line") != "").alias("filled_lines"),
     )
-    offered = F.when(F.array_position(names, DATE) > 0, F.array_append(names, "MONTH")).otherwise(names)
-    return files.withColumn("names", F.transform(split_fields(header), unquote)).select(
+    offered = F.when(F.array_contains(names, DATE), F.array_append(names, "MONTH")).otherwise(names)
+    lacking = F.array_except(F.lit(list(REQUIRED)), offered)
+    # A quote that never closes takes the rest of the header into one name.
+    split = F.coalesce(split_fields(header), split_fields(F.concat(header, F.lit('"'))))
+    return files.withColumn("names", split).select(
         "file_name",
         "header_line_no",
         F.size(names).alias("header_fields"),
         (F.col("filled_lines") - (header != "").cast("int")).alias("data_lines"),
         F.array_join(F.array_intersect(F.lit(list(WANTED)), names), ",").alias("present"),
         F.array_join(F.array_except(F.lit(list(WANTED)), names), ",").alias("missing"),
-        F.array_join(F.array_except(F.lit(list(REQUIRED)), offered), ",").alias("missing_required"),
+        F.array_join(lacking, ",").alias("missing_required"),
+        (F.size(lacking) == 0).alias("usable"),
         *((F.array_position(names, name) - 1).cast("int").alias(_index_column(name)) for name in (*WANTED, DATE)),
-    ).withColumn("usable", F.col("missing_required") == "")
+    )
 
 
 def _index_column(header_name: str) -> str:
@@ -77,10 +78,9 @@ def split_lines(lines: DataFrame, layouts: Lookup) -> DataFrame:
     """The data lines of usable files with their ``fields`` and, if malformed, their ``problem``."""
     line, fields = F.col("line"), F.col("fields")
     usable = layouts.view(lambda table: table.where("usable").drop("present", "missing", "missing_required"))
-    # Splitting stops at an open quote, so the fields then no longer add up to the line.
     problem = (
         F.when(line == "", "empty line")
-        .when(line.contains('"') & (F.array_join(fields, ",") != line), "unclosed quote")
+        .when(fields.isNull(), "unclosed quote")
         .when(F.size(fields) < F.col("header_fields"), "too few fields")
         .when(F.size(fields) > F.col("header_fields"), "too many fields")
     )
@@ -92,11 +92,11 @@ def typed_columns() -> list[Column]:
     """The wanted columns of a well-formed line from ``split_lines``, in their declared types."""
 
     def text(header_name: str) -> Column:
-        return unquote(F.get("fields", _index_column(header_name)))
+        return F.get("fields", _index_column(header_name))
 
     def typed(header_name: str) -> Column:
-        kind = FLIGHTS[header_name.lower()]
-        return text(header_name) if kind == "string" else parse_number(text(header_name), kind)
+        field, kind = text(header_name), FLIGHTS[header_name.lower()]
+        return F.when(field != "", field) if kind == "string" else parse_number(field, kind)
 
     columns = {name.lower(): typed(name) for name in WANTED}
     has_month = F.col(_index_column("MONTH")) >= 0

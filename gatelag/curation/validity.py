@@ -12,6 +12,7 @@ from gatelag.curation.catalogues import CODE, Catalogues
 from gatelag.functions.numbers import percent
 from gatelag.functions.text import clean_code
 from gatelag.operators.columns import named, without_nan
+from gatelag.operators.grouping import by_each
 
 CODE_COLUMNS = ("airline", "origin_airport", "destination_airport")
 VALIDITY_COLUMNS = (*CODE_COLUMNS, "cancelled", "diverted")
@@ -70,9 +71,23 @@ def integrity_measures() -> list[Column]:
     return named({"flights": flights, **unknown, "valid_flights": valid, "pct_valid": percent(valid, flights)})
 
 
+def _as_shown(code_column: str) -> Column:
+    return F.when(F.col(code_column) == _NO_CODE, NO_CODE_SHOWN).otherwise(F.col(code_column))
+
+
 def rejected_flights(flights: DataFrame, catalogues: Catalogues) -> DataFrame:
     """The flights that do not count, with every reason and enough to find them at their source."""
-    shown = {c: F.when(F.col(c) == _NO_CODE, NO_CODE_SHOWN).otherwise(F.col(c)) for c in CODE_COLUMNS}
+    shown = {column: _as_shown(column) for column in CODE_COLUMNS}
     identity = ("month", "day", "airline", "flight_number", "origin_airport", "destination_airport")
     rejected = with_faults(flights, catalogues).where(~is_faultless())
     return rejected.withColumns(shown).select(*identity, "scheduled_departure", *FAULTS)
+
+
+def unknown_codes(flights: DataFrame, catalogues: Catalogues) -> DataFrame:
+    """Each code that its catalogue lacks: the flights that carry it, and those that it alone keeps from counting."""
+    suspects = with_faults(flights, catalogues).where(F.greatest(*UNKNOWN_FLAGS.values()))
+    missing = {column: F.when(F.col(flag), _as_shown(column)) for column, flag in UNKNOWN_FLAGS.items()}
+    faults = reduce(operator.add, (F.col(fault).cast("int") for fault in FAULTS))
+    counts = {"flights": F.count("*"), "recoverable": F.count_if(faults == 1)}
+    codes = by_each(suspects.withColumns(missing), {column: column for column in CODE_COLUMNS}, counts)
+    return codes.withColumnsRenamed({"dimension": "column_name", "member": "code"})

@@ -46,7 +46,8 @@ def _share_of_pairs(pairs: Column) -> Column:
 def _ranking_measures() -> dict[str, Column]:
     """Each negative is outranked by the positives above it and by half of those tied with it."""
     pos, neg = F.col("pos"), F.col("neg")
-    return {"cases": F.sum(pos + neg), "positives": F.sum(pos), "roc_auc": _share_of_pairs(neg * (F.col("tp") - pos / 2))}
+    outranking = F.col("tp") - pos / 2
+    return {"cases": F.sum(pos + neg), "positives": F.sum(pos), "roc_auc": _share_of_pairs(neg * outranking)}
 
 
 def summary(scores: DataFrame) -> DataFrame:
@@ -64,7 +65,9 @@ def summary(scores: DataFrame) -> DataFrame:
     return curve(scores).groupBy(MODEL).agg(*named(measures))
 
 
-def operating_points(scores: DataFrame, precision: float = 0.3, recall: float = 0.7, quantile: float = 0.7) -> DataFrame:
+def operating_points(
+    scores: DataFrame, precision: float = 0.3, recall: float = 0.7, quantile: float = 0.7
+) -> DataFrame:
     """Three working thresholds per model and the quality at each; null where none qualifies.
 
     They are the lowest score that reaches the precision, the highest that reaches the recall,

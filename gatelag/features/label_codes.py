@@ -100,7 +100,8 @@ def classes_by_split(flights: DataFrame) -> DataFrame:
 
 def training_codes(classes: Lookup) -> LabelCodes:
     """The encoder that the training side of ``classes_by_split`` describes."""
-    seen = classes.view(lambda t: t.where("seen_in_train").select("feature", "category", F.col("train_code").alias("code")))
+    columns = ("feature", "category", F.col("train_code").alias("code"))
+    seen = classes.view(lambda table: table.where("seen_in_train").select(*columns))
     return LabelCodes.of(seen, tuple(INDEX_FEATURES))
 
 

@@ -12,7 +12,11 @@ from gatelag.operators.columns import named
 from gatelag.operators.lookup import Lookup
 
 ROUTE_HOUR = ("origin_airport", "destination_airport", "hora_salida")
-ROUTE_HOUR_FEATURES = {"ruta_hora_n": "flights", "ruta_hora_rate": "delay_rate", "ruta_hora_mean_arr": "mean_arrival_delay"}
+ROUTE_HOUR_FEATURES = {
+    "ruta_hora_n": "flights",
+    "ruta_hora_rate": "delay_rate",
+    "ruta_hora_mean_arr": "mean_arrival_delay",
+}
 
 
 def route_hour_history(flights: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from gatelag.features.step import Step
 from gatelag.functions.clock import day_angle, minute_of_day
 from gatelag.functions.dates import month_angle
 from gatelag.functions.numbers import finite, nan_to_null, or_zero
+from gatelag.operators.columns import FLOATING_TYPES
 
 SCHEDULE_FEATURES = (
     "month", "day_of_week", "salida_sin", "salida_cos", "llegada_sin", "llegada_cos",
@@ -56,9 +57,9 @@ class BaseFeatures(Step):
     """The ``BASE_FEATURES``, derived where absent and 0 where unknown, so that every row can be scored."""
 
     def apply(self, rows: DataFrame) -> DataFrame:
+        given = {name for name, kind in rows.dtypes if kind in FLOATING_TYPES}
         derived = ensure_columns(_with_great_circle(rows), *BASE_FEATURES)
-        kinds = dict(derived.dtypes)
-        return derived.withColumns({c: or_zero(finite(c) if kinds[c] == "double" else c) for c in BASE_FEATURES})
+        return derived.withColumns({name: or_zero(finite(name) if name in given else name) for name in BASE_FEATURES})
 
 
 def _with_great_circle(rows: DataFrame) -> DataFrame:
@@ -72,7 +73,8 @@ def with_best_distance(rows: DataFrame) -> DataFrame:
     """Add the great-circle distance, else the given one, else 0, with the unit that this implies."""
     km, miles = finite("distancia_hav"), finite("distance") if "distance" in rows.columns else F.lit(None)
     unit = F.when(km.isNotNull(), "km").when(miles.isNotNull(), "mi").otherwise("none")
-    return _with_great_circle(rows).withColumns({"best_distance": F.coalesce(km, miles, F.lit(0.0)), "distance_unit": unit})
+    best = F.coalesce(km, miles, F.lit(0.0))
+    return _with_great_circle(rows).withColumns({"best_distance": best, "distance_unit": unit})
 
 
 def complete_features(legs: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatelag.curation.derived import ensure_columns
@@ -29,7 +29,8 @@ def split_by_month(flights: DataFrame) -> DataFrame:
     """Label the flights and mark each ``train`` or ``valid``, so that a model is judged on later flights."""
     month = F.col("month")
     in_year = flights.where(month.between(SPLIT_MONTHS["train"][0], SPLIT_MONTHS["valid"][1]))
-    return labelled(in_year).withColumn("split", F.when(month.between(*SPLIT_MONTHS["train"]), "train").otherwise("valid"))
+    side = F.when(month.between(*SPLIT_MONTHS["train"]), "train").otherwise("valid")
+    return labelled(in_year).withColumn("split", side)
 
 
 def split_at_random(rows: DataFrame, seed: int = SEED) -> DataFrame:
@@ -41,7 +42,7 @@ def split_at_random(rows: DataFrame, seed: int = SEED) -> DataFrame:
 def split_sizes(flights: DataFrame) -> DataFrame:
     """Two rows, also without flights: the size and delay rate of each side of ``split_by_month``."""
 
-    def side(name: str):
+    def side(name: str) -> Column:
         inside = F.col("split") == name
         counts = {"flights": F.count_if(inside), LABEL: F.count_if(inside & (F.col(LABEL) == 1))}
         return F.struct(*named({"split": F.lit(name), **counts}))
@@ -53,7 +54,8 @@ def split_sizes(flights: DataFrame) -> DataFrame:
 def class_weights(flights: DataFrame) -> DataFrame:
     """The size of each class, among ``all`` flights and those of ``train``, with the weights that even it out."""
     size, is_train = F.col("flights"), F.col("month").between(*SPLIT_MONTHS["train"])
-    classes = labelled(flights).groupBy(LABEL).agg(F.count("*").alias("everywhere"), F.count_if(is_train).alias("train"))
+    sizes = {"everywhere": F.count("*"), "train": F.count_if(is_train)}
+    classes = labelled(flights).groupBy(LABEL).agg(*named(sizes))
     populations = rows_of(
         {"population": "all", "flights": F.col("everywhere")}, {"population": "train", "flights": F.col("train")}
     )

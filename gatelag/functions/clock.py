@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from gatelag.functions import ColumnOrName, as_column
-from gatelag.functions.numbers import clip
 
 MINUTES_PER_DAY = 1440
 
@@ -16,18 +16,32 @@ MINUTES_PER_DAY = 1440
 PERIODS = ("Madrugada", "Mañana", "Tarde", "Noche")
 
 
+def _hour(hhmm: Column) -> Column:
+    return (F.least(F.greatest(hhmm, F.lit(0)), F.lit(2300)) / 100).cast("int")
+
+
+def _minute(hhmm: Column) -> Column:
+    return F.least(F.pmod(hhmm, F.lit(100)), F.lit(59))
+
+
+def _unless_null(hhmm: ColumnOrName, read: Callable[[Column], Column]) -> Column:
+    """``least`` and ``greatest`` skip nulls, which would turn an unknown time into a bound."""
+    hhmm = as_column(hhmm)
+    return F.when(hhmm.isNotNull(), read(hhmm))
+
+
 def hour_of(hhmm: ColumnOrName) -> Column:
     """The hour, held within 0-23: 2400 is an hour before midnight, not the next day."""
-    return clip((as_column(hhmm) / 100).cast("int"), 0, 23)
+    return _unless_null(hhmm, _hour)
 
 
 def minute_of(hhmm: ColumnOrName) -> Column:
     """The minute within the hour, at most 59."""
-    return clip(F.pmod(hhmm, F.lit(100)), 0, 59)
+    return _unless_null(hhmm, _minute)
 
 
 def minute_of_day(hhmm: ColumnOrName) -> Column:
-    return hour_of(hhmm) * 60 + minute_of(hhmm)
+    return _unless_null(hhmm, lambda known: _hour(known) * 60 + _minute(known))
 
 
 def hour_of_minute(minute: ColumnOrName) -> Column:

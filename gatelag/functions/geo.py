@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from gatelag.functions import ColumnOrName
-from gatelag.functions.numbers import finite
+from gatelag.functions.numbers import nan_to_null
 
 EARTH_RADIUS_KM = 6371.0
 
@@ -20,5 +20,5 @@ def great_circle_km(lat1: ColumnOrName, lon1: ColumnOrName, lat2: ColumnOrName,
     lat1, lon1, lat2, lon2 = (F.radians(degrees) for degrees in (lat1, lon1, lat2, lon2))
     central = _haversine(lat2 - lat1) + F.cos(lat1) * F.cos(lat2) * _haversine(lon2 - lon1)
     # Rounding can push the term just outside [0, 1], for instance between antipodes.
-    central = F.least(F.greatest(central, F.lit(0.0)), F.lit(1.0))
-    return F.when(finite(lat1 + lon1 + lat2 + lon2).isNotNull(), F.asin(F.sqrt(central)) * (2 * EARTH_RADIUS_KM))
+    half_angle = F.atan2(F.sqrt(F.abs(central)), F.sqrt(F.greatest(1 - central, F.lit(0.0))))
+    return nan_to_null(half_angle * (2 * EARTH_RADIUS_KM))

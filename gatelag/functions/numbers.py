@@ -33,12 +33,8 @@ def parse_number(text: ColumnOrName, kind: str = "double", numeral: str = DECIMA
     text = as_column(text)
     value = text.try_cast("double")
     typed = finite(value) if kind == "double" else F.when(value % 1 == 0, value.try_cast(kind))
-    return F.when(text.rlike(numeral), typed if kind == "double" else F.coalesce(text.try_cast(kind), typed))
-
-
-def clip(value: Column, low: int, high: int) -> Column:
-    """The value held within its bounds; null stays null."""
-    return F.when(value < low, low).when(value > high, high).otherwise(value)
+    # A double holds every int exactly, but not every bigint.
+    return F.when(text.rlike(numeral), F.coalesce(text.try_cast(kind), typed) if kind == "bigint" else typed)
 
 
 def percent(part: ColumnOrName, total: ColumnOrName) -> Column:

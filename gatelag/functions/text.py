@@ -18,11 +18,12 @@ MENU_SEPARATOR = " — "
 def strip(text: ColumnOrName) -> Column:
     """Remove Unicode white space from both ends.
 
-    Trimming by a character set costs several times the scan itself, so text that starts and
-    ends with a printable ASCII character, as nearly every code does, skips it.
+    Trimming by a character set costs several times the scan itself, so ASCII text that starts
+    and ends with a visible character, as nearly every code does, skips it.
     """
     text = as_column(text)
-    already_bare = text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
+    is_ascii = F.length(text) == F.octet_length(text)
+    already_bare = is_ascii & (text >= "!") & (F.substring(text, -1, 1) >= "!")
     return F.when(already_bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 

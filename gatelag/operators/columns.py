@@ -45,8 +45,8 @@ def named(columns: Mapping[str, ColumnOrName]) -> list[Column]:
 
 
 def with_computed_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
-    """Add a column through a generator, which keeps Spark from copying its expression into later filters."""
-    return rows.withColumn(name, F.explode(F.array(costly)))
+    """Add a column and pass it through a generator, which keeps Spark from copying it into later filters."""
+    return rows.withColumn(name, costly).withColumn(name, F.explode(F.array(name)))
 
 
 def rows_of(*records: Mapping[str, object]) -> Column:

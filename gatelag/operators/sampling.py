@@ -72,7 +72,8 @@ def sample_exactly(rows: DataFrame, size: int, population: int, seed: int = SEED
     # The row's own hash yields the smallest draw among its copies; the others fall evenly above it.
     smallest = -F.expm1(F.log1p(-_uniform(identity)) / F.col(COPIES))
     above = F.when(F.col(COPY) > 0, _uniform(F.xxhash64(identity, COPY))).otherwise(0.0)
-    drawn = number_copies(_contenders(rows, identity, cutoff, seed)).withColumn("_draw", smallest + (1 - smallest) * above)
+    numbered = number_copies(_contenders(rows, identity, cutoff, seed))
+    drawn = numbered.withColumn("_draw", smallest + (1 - smallest) * above)
     return drawn.where(F.col("_draw") < cutoff).orderBy("_draw", *rows.columns).limit(size).select(*rows.columns)
 
 

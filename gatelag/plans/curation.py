@@ -25,7 +25,9 @@ RAW_TABLES = ("flights", "airports", "airlines")
 SKIPPED_FILES_LOGGED = 20
 
 
-def etl_flights_clean(spark: SparkSession, data_dir: str, output_dir: str | None = None, csv: bool = False) -> DataFrame:
+def etl_flights_clean(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, csv: bool = False
+) -> DataFrame:
     """Build the curated flight table from the raw flights and both catalogues, in one scan and no shuffle.
 
     The output folder also gets the cleaned catalogues and ``etl_report.json``, which makes it a
@@ -67,6 +69,11 @@ def quarantine_invalid_flights(spark: SparkSession, data_dir: str, output_dir: s
     return write_table(rejected, output_folder(spark, data_dir, output_dir), "rejected_flights")
 
 
+def unknown_code_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The codes that the catalogues lack, with the flights that adding each would win back."""
+    return validity.unknown_codes(*load_table_with_catalogues(spark, data_dir, "flights", validity.VALIDITY_COLUMNS))
+
+
 def patch_airport_coordinates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the airport catalogue with clean codes and the known coordinate corrections."""
     airports = clean_airports(read_table(spark, data_dir, "airports"))
@@ -89,7 +96,9 @@ def numeric_column_ranges(spark: SparkSession, data_dir: str, output_dir: str |
 def _extract_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV files in the folder ``extracts`` if there is one, else the stored table of their lines."""
     files = child(data_dir, "extracts")
-    return read_numbered_lines(spark, files) if exists(spark, files) else read_table(spark, data_dir, "flight_csv_lines")
+    if exists(spark, files):
+        return read_numbered_lines(spark, files)
+    return read_table(spark, data_dir, "flight_csv_lines")
 
 
 def audit_csv_headers(spark: SparkSession, data_dir: str) -> DataFrame:

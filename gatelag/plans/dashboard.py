@@ -23,7 +23,8 @@ def publish_dashboard(
 ) -> DataFrame:
     """Write the delay rates of a selection along all six dimensions, replacing the previous ones."""
     flights = load_flights(spark, data_dir, selection, ("month", "day_of_week", "scheduled_arrival", "arrival_delay"))
-    rates = write_table(overview.rates_by_dimension(flights), output_folder(spark, data_dir, output_dir), "dashboard_rates")
+    folder = output_folder(spark, data_dir, output_dir)
+    rates = write_table(overview.rates_by_dimension(flights), folder, "dashboard_rates")
     if rates.isEmpty():
         log.warning("no flight matches %s", selection)
     return rates
@@ -74,6 +75,11 @@ def departure_arrival_status(spark: SparkSession, data_dir: str, selection: Sele
     return punctuality.journey_counts(load_flights(spark, data_dir, selection))
 
 
+def delay_scatter_points(spark: SparkSession, data_dir: str, selection: Selection = ALL_FLIGHTS) -> DataFrame:
+    """Departure delay against arrival delay over all flights, as weighted points for a scatter chart."""
+    return punctuality.scatter_points(load_flights(spark, data_dir, selection))
+
+
 def delay_quantile_bounds(spark: SparkSession, data_dir: str, selection: Selection = ALL_FLIGHTS) -> DataFrame:
     """The exact 1% and 99% points of departure and arrival delay."""
     return punctuality.quantile_bounds(load_flights(spark, data_dir, selection))
@@ -204,6 +210,11 @@ def route_menu(spark: SparkSession, data_dir: str, selection: Selection = ALL_FL
     return routes.menu(*load_with_catalogues(spark, data_dir, selection))
 
 
+def airport_menu(spark: SparkSession, data_dir: str, selection: Selection = ALL_FLIGHTS) -> DataFrame:
+    """The origins and destinations that the trip planner offers before an airline narrows them."""
+    return airports.menu(*load_with_catalogues(spark, data_dir, selection))
+
+
 def approx_route_reference(spark: SparkSession, data_dir: str, selection: Selection = ALL_FLIGHTS) -> DataFrame:
     """The planner's route lookup with medians within a rank error of 0.01."""
     return routes.estimated_figures(load_flights(spark, data_dir, selection))

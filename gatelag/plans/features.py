@@ -30,7 +30,8 @@ def temporal_split(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Write the labelled flights of months 1-9 and 10-12 apart, and return each side's size and delay rate."""
     flights = splits.split_by_month(load_flights(spark, data_dir))
     rows = flights.select(*dict.fromkeys((*FLIGHT_IDENTITY, *sets.REQUEST_INPUTS)), "departure_delay", LABEL, "split")
-    return splits.split_sizes(write_table(rows, output_folder(spark, data_dir, output_dir), "flights_by_split", ["split"]))
+    written = write_table(rows, output_folder(spark, data_dir, output_dir), "flights_by_split", partition_by=["split"])
+    return splits.split_sizes(written)
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from gatelag.curation.catalogues import Catalogues
 from gatelag.functions.clock import hour_of
 from gatelag.functions.numbers import finite
+from gatelag.functions.text import menu_label
 from gatelag.operators.grouping import across_groups, by_each, top
 from gatelag.reports.rates import delay_measures, delay_rate_by
 
@@ -50,6 +51,12 @@ def most_delayed(flights: DataFrame, catalogues: Catalogues, k: int = 10, min_fl
     return _leaders(rates, catalogues, "pct_delayed", k)
 
 
+def menu(flights: DataFrame, catalogues: Catalogues) -> DataFrame:
+    """The airports in use on each side, whatever the airline, with their cities and menu labels."""
+    entry = {"city": "city", "label": menu_label("iata_code", "city")}
+    return catalogues.attach(_by_side(flights, {}), "airport_code", **entry).select("side", "airport_code", *entry)
+
+
 def delay_map(flights: DataFrame, catalogues: Catalogues, min_flights: int = MIN_FLIGHTS) -> DataFrame:
     """Busy destinations that can be placed and labelled on a map, with their delay rates."""
     rates = delay_rate_by(flights, "destination_airport").where(F.col("flights") >= min_flights)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatelag.curation.derived import ensure_columns
@@ -40,11 +40,22 @@ def status_shares(flights: DataFrame) -> DataFrame:
 
 def journey_counts(flights: DataFrame) -> DataFrame:
     """Flights with both delays known, by which of their ends were delayed."""
-    counts = flights.dropna(subset=DELAY_COLUMNS).groupBy(delays.journey_status(*DELAY_COLUMNS).alias("position")).count()
+    position = delays.journey_status(*DELAY_COLUMNS).alias("position")
+    counts = flights.dropna(subset=DELAY_COLUMNS).groupBy(position).count()
     status = delays.status_name("position", delays.JOURNEY_STATUSES)
     return counts.select(status.alias("status"), F.col("count").alias("flights"))
 
 
+def scatter_points(flights: DataFrame) -> DataFrame:
+    """Every pair of departure and arrival delay that occurs, with its status and number of flights.
+
+    Delays come in minutes, so the pairs stay few enough to draw however many flights there are.
+    """
+    points = flights.dropna(subset=DELAY_COLUMNS).groupBy(*DELAY_COLUMNS).agg(F.count("*").alias("flights"))
+    status = delays.status_name(delays.journey_status(*DELAY_COLUMNS), delays.JOURNEY_STATUSES)
+    return points.select(*DELAY_COLUMNS, status.alias("status"), "flights")
+
+
 def quantile_bounds(flights: DataFrame) -> DataFrame:
     """The exact 1% and 99% points of both delays, and chart axes that enclose them."""
     values = flights.dropna(subset=DELAY_COLUMNS).unpivot([], list(DELAY_COLUMNS), "measure", "value")
@@ -82,7 +93,7 @@ def histogram(flights: DataFrame, bounds: tuple[int, int] = USUAL_RANGE, bins: i
     every_bin = flights.sparkSession.range(0, bins, 1, 1).select(F.col("id").cast("int"), F.lit(0))
     counts = observed.union(every_bin).groupBy("bin").agg(F.sum("n").alias("flights"))
 
-    def edge(number):
+    def edge(number: Column) -> Column:
         return (number * (high - low) + low * bins) / bins
 
     return counts.select("bin", edge(F.col("bin")).alias("low"), edge(F.col("bin") + 1).alias("high"), "flights")

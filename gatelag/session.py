@@ -10,6 +10,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The JVM never compiles a longer method, so fusing more operators into one would slow them tenfold.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # One open file per month spares the curated table a sort before it is written.
+    "spark.sql.maxConcurrentOutputFileWriters": "12",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

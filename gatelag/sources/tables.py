@@ -6,10 +6,12 @@ files. Jobs write in the same layout, so one job's output folder can be the next
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from gatelag.errors import MissingInputError
@@ -52,10 +54,10 @@ def read_table(spark: SparkSession, folder: str, name: str, required: Iterable[s
     are not declared stay as they are stored.
     """
     path = locate_table(spark, folder, name)
-    as_stored, schema = _inspect(spark, path, name, required)
-    if as_stored is not None and as_stored.dtypes == list(schema.items()):
-        return as_stored
-    return _load(spark.read, path, schema)
+    rows, stored = _inspect(spark, path, name, required)
+    if rows is None or rows.dtypes != list(stored.items()):
+        rows = _load(spark.read, path, stored)
+    return _as_declared(rows, TABLES[name])
 
 
 def stream_table(
@@ -67,37 +69,47 @@ def stream_table(
 ) -> DataFrame:
     """Follow a table as files are added to it, with the same checks and types as ``read_table``."""
     path = locate_table(spark, folder, name)
-    _, schema = _inspect(spark, path, name, required)
+    _, stored = _inspect(spark, path, name, required)
     if not storage.is_folder(spark, path):
         # The file source takes a folder or a pattern; braces make a pattern of a single file.
         path = table_path(folder, f"{{{name}}}", path.rpartition(".")[2])
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else spark.readStream
-    return _load(reader, path, schema)
+    return _as_declared(_load(reader, path, stored), TABLES[name])
 
 
 def _inspect(
     spark: SparkSession, path: str, name: str, required: Iterable[str] | None
 ) -> tuple[DataFrame | None, Schema]:
-    """The table as its Parquet footer or CSV header describes it, if it has files, and the schema to read it with."""
+    """The table as a Parquet footer or CSV header describes it, if it has files, and the types to read it in.
+
+    Timestamps are stored without a zone. Reading them as ``timestamp`` takes them as UTC, whereas
+    a later cast would take them as the session's local time.
+    """
     declared = TABLES[name]
     try:
-        rows = spark.read.parquet(path) if path.endswith(".parquet") else spark.read.options(**CSV_OPTIONS).csv(path)
+        rows = _load(spark.read, path)
     except AnalysisException as error:
         if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
             return None, declared
         raise
-    schema = {column.lower(): declared.get(column.lower(), kind) for column, kind in rows.dtypes}
-    require_columns(schema, declared if required is None else required, f"table '{name}' at {path}")
-    return rows, schema
+    stored = {column.lower(): kind for column, kind in rows.dtypes}
+    require_columns(stored, declared if required is None else required, f"table '{name}' at {path}")
+    return rows, stored | {column: "timestamp" for column in stored if declared.get(column) == "timestamp"}
+
+
+def _load(reader: DataFrameReader | DataStreamReader, path: str, schema: Schema | None = None) -> DataFrame:
+    reader = reader.schema(ddl(schema)) if schema else reader
+    return reader.parquet(path) if path.endswith(".parquet") else reader.options(**CSV_OPTIONS).csv(path)
 
 
-def _load(reader: DataFrameReader | DataStreamReader, path: str, schema: Schema) -> DataFrame:
-    if path.endswith(".parquet"):
-        return reader.schema(ddl(schema)).parquet(path)
-    # Numbers are read as text, so that 930.0 is a valid int and one bad cell does not cost the row.
-    numbers = {column: kind for column, kind in schema.items() if kind in ("int", "bigint", "double")}
-    reader = reader.schema(ddl({**schema, **dict.fromkeys(numbers, "string")})).options(**CSV_OPTIONS)
-    return reader.csv(path, enforceSchema=False).withColumns({c: parse_number(c, kind) for c, kind in numbers.items()})
+def _as_declared(rows: DataFrame, declared: Schema) -> DataFrame:
+    """Convert the columns that are stored in another type. In text, 930.0 is a valid int and a bad cell is null."""
+    converted = {
+        column: parse_number(column, declared[column]) if kind == "string" else F.col(column).try_cast(declared[column])
+        for column, kind in rows.dtypes
+        if declared.get(column, kind) != kind
+    }
+    return rows.withColumns(converted) if converted else rows
 
 
 def write_table(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -118,3 +130,12 @@ def export_csv(rows: DataFrame, folder: str, name: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, into a table in the shared folder that outlives any executor."""
     return write_table(rows, storage.fresh_folder(rows.sparkSession, "scratch"), "rows")
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep the rows on the executors while several outputs are written from them."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

@@ -121,7 +121,8 @@ def flights_with_signal(count: int) -> list[dict]:
 
 def odd_requests() -> list[tuple]:
     bodies = [
-        body(), body(), body(airline="aa", origin_airport=""), body(airline="<unknown>"), body(month="7", distance="1e3"),
+        body(), body(), body(airline="aa", origin_airport=""), body(airline="<unknown>"), body(airline="9E"),
+        body(month="7", distance="1e3"),
         body(day_of_week=5.0, scheduled_departure=1275, scheduled_arrival=None), body(note={"deep": [1, 2]}),
         body(month=0, distance=0), body(month=5.5, airline=17), body(scheduled_departure=2360, scheduled_time=True),
         body(scheduled_arrival="soon", destination_airport=["SEA"]), "{}", "", None, "null", f"[{body()}]", body()[:40],
@@ -132,7 +133,7 @@ def odd_requests() -> list[tuple]:
 
 def odd_plans() -> list[tuple]:
     pick = random.Random(3).choice
-    places = ["HUB — Hubton", "HUB — Hubton — East", "SEA", "MTN", "ECP — Coast", "NEW — Newton", "hub", "XXX — Nowhere"]
+    places = ["HUB — Hubton", "HUB — Hubton — East", "SEA", "MTN", "ECP — Coast", "NEW — Newton", "hub", "XXX — Void"]
     return [
         (
             number, NOON, pick(["AA — Alpha Air", "AA", "BB", "DD — Idle Air"]), pick(places), pick([*places, None]),

@@ -66,12 +66,14 @@ def test_periods_start_every_six_hours(check):
 
 
 def test_arrivals_round_half_to_even_and_wrap(check):
-    cases = [((0, 60.5), 100), ((0, 61.5), 102), ((1, 60.5), 101), ((1439, 1.0), 0), ((0, None), None), ((0, INF), None)]
+    cases = [((0, 60.5), 100), ((0, 61.5), 102), ((1, 60.5), 101), ((1439, 1.0), 0)]
+    cases += [((0, None), None), ((0, INF), None)]
     check(clock.arrival_hhmm, "int double", cases)
 
 
 def test_clock_texts(check):
-    check(clock.format_hhmm, "int", [(5, "00:05:00"), (1275, "12:75:00"), (12345, "123:45:00"), (-1, "N/A"), (None, "N/A")])
+    cases = [(5, "00:05:00"), (1275, "12:75:00"), (12345, "123:45:00"), (-1, "N/A"), (None, "N/A")]
+    check(clock.format_hhmm, "int", cases)
     check(clock.format_minute, "int", [(870, "14:30"), (None, "00:00")])
 
 
@@ -83,7 +85,8 @@ def test_calendar_names(check):
 def test_great_circle_distance(check):
     half = pytest.approx(math.pi * geo.EARTH_RADIUS_KM)
     unknown = [((bad, 0.0, 1.0, 1.0), None) for bad in (None, NAN, INF)]
-    check(geo.great_circle_km, "double " * 4, [((5.0, 5.0, 5.0, 5.0), 0), ((40.0, -100.0, -40.0, 80.0), half), *unknown])
+    known = [((5.0, 5.0, 5.0, 5.0), 0), ((40.0, -100.0, -40.0, 80.0), half)]
+    check(geo.great_circle_km, "double " * 4, known + unknown)
 
 
 def test_delayed_means_more_than_15_minutes(check):

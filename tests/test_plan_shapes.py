@@ -5,6 +5,7 @@ import re
 import pytest
 
 from gatelag.curation.curated import RAW_COLUMNS_NEEDED, curate
+from gatelag.curation.validity import VALIDITY_COLUMNS
 from gatelag.operators.lookup import BROADCAST_LIMIT_SETTING
 from gatelag.plans import curation, dashboard, evaluation, features, scoring
 from gatelag.plans.inputs import load_table_with_catalogues
@@ -29,7 +30,7 @@ def test_a_report_reads_only_its_columns_and_filters_at_the_scan(spark, odd_data
     plan = physical_plan(dashboard.monthly_delay_rate(spark, odd_data))
     (scan,) = [line for line in plan.splitlines() if "flights.parquet" in line]
     read = re.findall(r"(\w+):", scan.partition("ReadSchema: ")[2])
-    assert read == ["month", "airline", "origin_airport", "destination_airport", "arrival_delay", "diverted", "cancelled"]
+    assert set(read) == {"month", "arrival_delay", *VALIDITY_COLUMNS}
     assert "EqualTo(cancelled,0)" in scan
 
 
@@ -53,6 +54,13 @@ def test_no_curve_passes_through_a_single_partition(spark, odd_data):
     assert re.search(r"Window .*\[model_name#\d+, _slice#\d+\], \[threshold", plan)
 
 
+@pytest.mark.parametrize("job", [features.history_feature_matrix, features.production_feature_matrix])
+def test_the_widest_stages_stay_small_enough_for_the_jvm_to_compile(spark, odd_data, setting, job):
+    setting("spark.sql.adaptive.enabled", False)
+    stages = job(spark, odd_data)._jdf.queryExecution().debug().codegenToSeq()
+    assert max(stages.apply(index)._3().maxMethodCodeSize() for index in range(stages.size())) < 8000
+
+
 def test_a_body_is_parsed_once(spark, odd_data):
     accepted = requests.accepted_requests(requests.check_requests(read_table(spark, odd_data, "api_requests")))
     assert physical_plan(accepted).count("from_json(ArrayType") == 1
