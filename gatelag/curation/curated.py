@@ -24,11 +24,12 @@ _CATALOGUE_COLUMNS = {
 }
 
 
-def curate(flights: DataFrame, catalogues: Catalogues, integrity: Observation | None = None) -> DataFrame:
+def curate(flights: DataFrame, catalogues: Catalogues, integrity: Observation | str | None = None) -> DataFrame:
     """The 41 curated columns of each valid raw flight, for a batch or a stream.
 
     The catalogues must have passed ``require_unique``. One join per code both checks and
-    describes it, and ``integrity`` gathers the integrity figures during the same scan.
+    describes it, and the integrity figures are gathered during the same scan: into the observation
+    ``integrity`` or, for a stream, under that name in the progress report of each batch.
     """
     joined = validity.normalise(flights.select(*dict.fromkeys(RAW_COLUMNS_NEEDED)))
     for column, flag in validity.UNKNOWN_FLAGS.items():

@@ -43,10 +43,11 @@ _STEP_KINDS = {
 SomeStep = TypeVar("SomeStep", bound=Step)
 
 
-def aligned(rows: DataFrame, features: Sequence[str]) -> list[Column]:
-    """The features in order and as 32-bit floats, with 0 for any that is absent, null or not finite."""
-    zero, present = F.lit(0).cast("float"), set(rows.columns)
-    return [F.coalesce(finite(F.col(name).cast("float")), zero) if name in present else zero for name in features]
+def aligned(rows: DataFrame, features: Sequence[str]) -> Column:
+    """The features in order, as an array of 32-bit floats with 0 for any that is absent, null or not finite."""
+    present = set(rows.columns)
+    values = F.array(*((F.col(name) if name in present else F.lit(0)).cast("float") for name in features))
+    return F.transform(values, lambda value: F.coalesce(finite(value), F.lit(0).cast("float")))
 
 
 @dataclass(frozen=True)

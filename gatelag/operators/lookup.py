@@ -8,6 +8,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from gatelag.functions.numbers import or_zero
 from gatelag.sources import storage
@@ -66,7 +67,8 @@ class Lookup:
 
     def _bytes_in_memory(self) -> int:
         fixed = F.lit(ROW_BYTES + COLUMN_BYTES * len(self.table.columns))
-        texts = (or_zero(F.octet_length(name)) for name, kind in self.table.dtypes if kind == "string")
+        varying = (field.name for field in self.table.schema if not isinstance(field.dataType, NumericType))
+        texts = (or_zero(F.octet_length(F.col(name).cast("string"))) for name in varying)
         return self.table.agg(or_zero(F.sum(sum(texts, fixed)))).first()[0]
 
     def join(self, rows: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:

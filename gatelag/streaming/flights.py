@@ -37,7 +37,7 @@ def stream_clean_flights(
     catalogues = Catalogues.read(spark, data_dir).require_unique()
     flights = stream_table(spark, data_dir, "flights", RAW_COLUMNS_NEEDED, files_per_batch)
     catalogues.write(folder)
-    curated = curate(flights, catalogues).writeStream.format("parquet").partitionBy("month")
+    curated = curate(flights, catalogues, "integrity").writeStream.format("parquet").partitionBy("month")
     counted, ledger = keep_in_table(daily_ledger(flights, catalogues), DAY, folder, "daily_ledger")
     writers = {CURATED_TABLE: curated.option("path", table_path(folder, CURATED_TABLE)), "daily_ledger": counted}
     run_streams(writers, folder, interval)

@@ -91,7 +91,8 @@ def test_the_scaler_uses_the_population_deviation(spark):
 
 def test_alignment_orders_fills_and_drops(spark):
     table = literal_table(spark, [(1, math.nan, 9), (None, 1e300, 9), (2, 0.5, 9)], "a int, b double, extra int")
-    assert rows(table.select(*sets.aligned(table, ["b", "absent", "a"]))) == [(0, 0, 0), (0, 0, 1), (0.5, 0, 2)]
+    vectors = [vector for (vector,) in rows(table.select(sets.aligned(table, ["b", "absent", "a"])))]
+    assert vectors == [[0, 0, 0], [0, 0, 1], [0.5, 0, 2]]
 
 
 def test_absent_inputs_become_zero_and_given_features_stay(spark):
