@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from gatelag.functions.numbers import or_zero
 from gatelag.sources.tables import materialize
 
+# More slices would need quantile sketches too large to merge from a great many tasks.
+MAX_SLICES = 4096
 _SLICE = "_slice"
 
 
@@ -38,7 +40,7 @@ def with_bucket(rows: DataFrame, value: str, edges: Sequence[float], name: str)
 
 def slice_edges(rows: DataFrame, value: str) -> list[float]:
     """Values that cut a numeric column into even slices. They steer the work, never the result."""
-    slices = task_count(rows.sparkSession)
+    slices = min(task_count(rows.sparkSession), MAX_SLICES)
     estimates = rows.approxQuantile(value, [cut / slices for cut in range(1, slices + 1)], 0.25 / slices)
     return sorted({edge + 0.0 for edge in estimates if math.isfinite(edge)})
 
