@@ -23,16 +23,14 @@ WORST_COMPRESSION = 256
 ROW_BYTES = 48
 COLUMN_BYTES = 16
 
-SALTS = 64
-_SALT = "_salt"
-
 
 @dataclass(frozen=True)
 class Lookup:
-    """A stored table that is broadcast when its size allows and joined with salt otherwise."""
+    """A stored table that is broadcast when its size allows and shuffled otherwise."""
 
     table: DataFrame
     stored_bytes: int
+    whole: Lookup | None = None
 
     @classmethod
     def stored(cls, table: DataFrame, path: str) -> Lookup:
@@ -57,11 +55,16 @@ class Lookup:
 
     def view(self, narrow: Callable[[DataFrame], DataFrame]) -> Lookup:
         """A filtered or projected part of the table; it must not add rows."""
-        return Lookup(narrow(self.table), self.stored_bytes)
+        return Lookup(narrow(self.table), self.stored_bytes, self)
 
     @cached_property
     def fits_broadcast(self) -> bool:
-        """Settled by the size of the files where that leaves no doubt, else by measuring the rows."""
+        """Settled by the size of the files where that leaves no doubt, else by measuring the rows.
+
+        A table is measured once for all its views. Only if it is too large is a view measured by itself.
+        """
+        if self.whole is not None and self.whole.fits_broadcast:
+            return True
         limit = int(self.table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
         return limit > 0 and (self.stored_bytes * WORST_COMPRESSION <= limit or self._bytes_in_memory() <= limit)
 
@@ -74,12 +77,7 @@ class Lookup:
     def join(self, rows: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
         """Join ``rows``, on the left, to this table by equally named columns.
 
-        Beyond the broadcast limit the table is copied once per salt and each input partition
-        picks one copy, so a hot key spreads over many tasks. Adaptive execution splits any
-        partition that is still too large.
+        Beyond the broadcast limit both sides are shuffled. The table comes straight from its files,
+        which leaves adaptive execution free to split the partition of a hot key over many tasks.
         """
-        if self.fits_broadcast:
-            return rows.join(F.broadcast(self.table), list(on), how)
-        copies = self.table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-        salted = rows.withColumn(_SALT, F.spark_partition_id() % SALTS)
-        return salted.join(copies.hint("merge"), [*on, _SALT], how).drop(_SALT)
+        return rows.join(F.broadcast(self.table) if self.fits_broadcast else self.table.hint("merge"), list(on), how)

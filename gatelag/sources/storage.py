@@ -50,16 +50,20 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]
 
 
-def write_text(spark: SparkSession, path: str, text: str = "") -> None:
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small file, such as a marker or a manifest."""
     file_system, location = _resolve(spark, path)
     stream = file_system.create(location, True)
     try:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content))
     finally:
         stream.close()
 
 
+def write_text(spark: SparkSession, path: str, text: str = "") -> None:
+    write_bytes(spark, path, text.encode())
+
+
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
     write_text(spark, path, json.dumps(content, indent=2) + "\n")
 
