@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from gatelag.llm import chain, workers
 from gatelag.llm.arrays import Ragged, find, hash_spans, lists_by_row, ranges, struct_array
+from gatelag.llm.minhash import Similarity
 from gatelag.llm.sample import Sample
 from gatelag.llm.words import Words
 
@@ -29,10 +30,11 @@ NOISE_MARGINAL = 0.1
 PREFIX_BYTES = (3, 4, 5, 6, 7, 8)
 SUFFIX_BYTES = 4
 
-# A cue is a feature whose documents are toxic at least this often,
-CUE_PRECISION = 0.8
-# and that accounts for this share of the toxic documents, or for this many if that is more.
-CUE_SHARE, CUE_DOCUMENTS = 0.003, 1.5
+# A cue is a feature whose documents are toxic at least this often, that is this many times as common in
+# toxic documents as in clean ones, and that accounts for this share of the toxic ones and for this many.
+CUE_PRECISION, CUE_LIFT, CUE_SHARE, CUE_DOCUMENTS = 0.8, 20, 0.003, 1.5
+# A feature of several clean documents that is less than this many times as common in toxic ones is harmless.
+HARMLESS_LIFT = 4
 
 STEPS = 200
 STEP_WORDS = 2**15
@@ -59,7 +61,8 @@ class ToxicityModel:
         texts, toxic = sample.draw(docs, labels, label)
         words = Words.of(texts)
         keys, features = _numbered_features(words)
-        return cls._fit_tags(keys, features, words.by_text, _blame_words(features, words.by_text, toxic))
+        tags = _blame_words(features, words.by_text, toxic, _independence(texts))
+        return cls._fit_tags(keys, features, words.by_text, tags)
 
     @classmethod
     def fit_spans(cls, examples: list[tuple[str, list[tuple[int, int]]]]) -> Self:
@@ -125,11 +128,11 @@ class ToxicityModel:
 
 
 def _features(spellings: Ragged) -> np.ndarray:
-    """The hashes of each spelling's features. Adding a feature's place keeps the kinds apart."""
+    """The hashes of each spelling's features, from the least specific to the most. Their place keeps kinds apart."""
     starts, lengths = spellings.offsets[:-1], spellings.lengths
     suffix = np.minimum(lengths, SUFFIX_BYTES)
     prefixes = ((starts, np.minimum(lengths, length)) for length in PREFIX_BYTES)
-    spans = [(starts, lengths), *prefixes, (starts + lengths - suffix, suffix)]
+    spans = [(starts + lengths - suffix, suffix), *prefixes, (starts, lengths)]
     return np.column_stack([hash_spans(spellings.values, *span) + np.uint64(kind) for kind, span in enumerate(spans)])
 
 
@@ -140,11 +143,19 @@ def _numbered_features(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return keys, numbers.reshape(hashes.shape)
 
 
-def _blame_words(features: np.ndarray, by_text: Ragged, toxic: np.ndarray) -> np.ndarray:
+def _independence(texts: pa.Array) -> np.ndarray:
+    """Weights by which near copies, most of which have the same smallest shingle, count as one witness."""
+    shingles = Similarity().shingles(texts)
+    _, groups, sizes = np.unique(shingles.reduce(np.minimum, shingles.values), return_inverse=True, return_counts=True)
+    return 1 / sizes[groups]
+
+
+def _blame_words(features: np.ndarray, by_text: Ragged, toxic: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Tag the words that account for the documents' labels.
 
     Cues are picked greedily, by the toxic documents that they cover. Each cue halves the weight of its
     documents, so a word that merely keeps company with insults gains little once those are known.
+    A cue does not extend to words that a more specific feature shows to be harmless.
     """
     count = features.max(initial=0) + 1
     present = [np.unique(features[by_text[row]]).astype(np.int32) for row in range(len(by_text))]
@@ -152,15 +163,18 @@ def _blame_words(features: np.ndarray, by_text: Ragged, toxic: np.ndarray) -> np
     for own, is_toxic in zip(present, toxic, strict=True):
         (in_toxic if is_toxic else in_clean)[own] += 1
     precision = in_toxic / np.maximum(in_toxic + in_clean, 1)
-    suspect = (precision >= CUE_PRECISION) & (in_toxic >= CUE_DOCUMENTS)
+    by_chance = in_clean * toxic.sum() / max((~toxic).sum(), 1)
+    suspect = (precision >= CUE_PRECISION) & (in_toxic >= np.maximum(CUE_LIFT * by_chance, CUE_DOCUMENTS))
+    harmless = (in_clean > 1) & (in_toxic < HARMLESS_LIFT * by_chance)
+    blamed = suspect[features] & ~np.logical_or.accumulate(harmless[features[:, ::-1]], axis=1)[:, ::-1]
 
     rows = np.flatnonzero(toxic)
     positions = ranges(by_text.offsets[rows], by_text.lengths[rows])
-    sighted, kinds = np.nonzero(suspect[features][by_text.values[positions]])
+    sighted, kinds = np.nonzero(blamed[by_text.values[positions]])
     positions = positions[sighted]
     cues, documents = features[by_text.values[positions], kinds], by_text.rows_at(positions)
 
-    tags, weights = np.zeros(len(by_text.values), dtype=bool), np.ones(len(by_text))
+    tags, weights = np.zeros(len(by_text.values), dtype=bool), weights.copy()
     while len(cues):
         pairs, repeats = np.unique(documents * count + cues, return_counts=True)
         # Of cues that cover the same documents, the one with more words in them wins.
