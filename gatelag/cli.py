@@ -8,6 +8,7 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import fields
+from types import ModuleType
 from typing import get_args, get_type_hints
 
 from pyspark.sql import DataFrame
@@ -23,14 +24,15 @@ from gatelag.streaming import flights, predictions
 Job = Callable[..., DataFrame]
 
 _JOB_MODULES = (curation, dashboard, features, training, scoring, evaluation, flights, predictions)
+_DESCRIPTION = "Flight-delay analytics and prediction on Spark."
 _NUMERIC_FILTERS = ("months", "weekdays")
 
 
-def jobs() -> dict[str, Job]:
+def jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Job]:
     """The public functions of the job modules that take a data folder and return a DataFrame."""
     return {
         name: function
-        for module in _JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
         if "data_dir" in (hints := get_type_hints(function)) and hints["return"] is DataFrame
@@ -58,17 +60,21 @@ def _add_job(commands, name: str, job: Job) -> None:
     command.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print unless --save is given")
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="gatelag", description="Flight-delay analytics and prediction on Spark.")
+def build_parser(
+    modules: Sequence[ModuleType] = _JOB_MODULES, description: str = _DESCRIPTION
+) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="gatelag", description=description)
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         _add_job(commands, name, job)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    options = vars(build_parser().parse_args(arguments))
-    job = jobs()[options["job"]]
+def main(
+    arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = _JOB_MODULES, description: str = _DESCRIPTION
+) -> int:
+    options = vars(build_parser(modules, description).parse_args(arguments))
+    job = jobs(modules)[options["job"]]
     options["selection"] = Selection(**{field.name: options.get(field.name) for field in fields(Selection)})
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("gatelag").setLevel(logging.INFO)
