@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatelag.llm.boilerplate import drop_boilerplate
+from gatelag.llm.corpus import read_corpus_table
 from gatelag.llm.decontamination import drop_contaminated
-from gatelag.llm.jobs import read_corpus_table, token_table
+from gatelag.llm.jobs import token_table
 from gatelag.llm.near_duplicates import drop_near_duplicates
 from gatelag.llm.toxicity import ToxicityModel
 from gatelag.sources.tables import materialize

@@ -6,26 +6,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatelag.llm import boilerplate, decontamination, licences, sharding, tokenization, top_k, toxicity
+from gatelag.llm.corpus import in_fold, read_corpus_table
 from gatelag.llm.language import LanguageModel
 from gatelag.llm.minhash import Similarity
 from gatelag.llm.near_duplicates import find_near_duplicates
 from gatelag.llm.quality import QualityModel
-from gatelag.sources import storage
-from gatelag.sources.tables import table_path
+from gatelag.sources.storage import output_folder
 
 # What a document takes in a shard besides its text.
 RECORD_OVERHEAD_BYTES = 8
 
 
-def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    return spark.read.parquet(storage.require(spark, table_path(data_dir, name), f"table '{name}'"))
-
-
-def in_fold(fold: int, folds: int) -> Column:
-    """Whether a document falls into this one of so many folds. That depends on nothing but its id."""
-    return F.crc32(F.col("doc_id").cast("string")) % folds == fold
-
-
 def _decided(scored: DataFrame, held_out: Column, threshold: float, *more: str) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int")
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), *more)
@@ -50,7 +41,7 @@ def shard_documents(spark: SparkSession, data_dir: str, shards: int = 24, output
     metadata = docs.select("doc_id", "lang", size.alias("size"), F.crc32("text").alias("text_crc32"))
     assignment = sharding.assign_shards(metadata, ("lang", "size"), shards, group="text_crc32")
     if output_dir:
-        sharding.write_shards(docs, assignment, storage.output_folder(spark, data_dir, output_dir))
+        sharding.write_shards(docs, assignment, output_folder(spark, data_dir, output_dir))
     law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
     return assignment.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
 

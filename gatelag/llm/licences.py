@@ -24,6 +24,7 @@ from gatelag.operators.lookup import Lookup
 EQUIVALENTS = {
     "&": "and",
     "acknowledgement": "acknowledgment",
+    "agpl": "affero gpl",
     "analogue": "analog",
     "analyse": "analyze",
     "artefact": "artifact",

@@ -155,7 +155,8 @@ def _blame_words(features: np.ndarray, by_text: Ragged, toxic: np.ndarray, weigh
 
     Cues are picked greedily, by the toxic documents that they cover. Each cue halves the weight of its
     documents, so a word that merely keeps company with insults gains little once those are known.
-    A cue does not extend to words that a more specific feature shows to be harmless.
+    A feature so rare that chance could explain it gains only from documents that have no cue yet. And
+    a cue does not extend to words that a more specific feature shows to be harmless.
     """
     count = features.max(initial=0) + 1
     present = [np.unique(features[by_text[row]]).astype(np.int32) for row in range(len(by_text))]
@@ -174,16 +175,19 @@ def _blame_words(features: np.ndarray, by_text: Ragged, toxic: np.ndarray, weigh
     positions = positions[sighted]
     cues, documents = features[by_text.values[positions], kinds], by_text.rows_at(positions)
 
-    tags, weights = np.zeros(len(by_text.values), dtype=bool), weights.copy()
+    beyond_chance = count * (len(rows) / max(len(toxic), 1)) ** in_toxic < 1
+    tags, left = np.zeros(len(by_text.values), dtype=bool), weights.copy()
     while len(cues):
         pairs, repeats = np.unique(documents * count + cues, return_counts=True)
+        covered, covering = np.divmod(pairs, count)
+        credits = left[covered] * (beyond_chance[covering] | (left == weights)[covered])
         # Of cues that cover the same documents, the one with more words in them wins.
-        gains = np.bincount(pairs % count, weights[pairs // count] * (1 + np.log(repeats) / 100), count) * precision**2
+        gains = np.bincount(covering, credits * (1 + np.log(repeats) / 100), count) * precision**2
         best = gains.argmax()
         if gains[best] < max(CUE_SHARE * len(rows), CUE_DOCUMENTS):
             break
         tags[positions[cues == best]] = True
-        weights[np.unique(documents[cues == best])] /= 2
+        left[np.unique(documents[cues == best])] /= 2
         untagged = ~tags[positions]
         positions, cues, documents = positions[untagged], cues[untagged], documents[untagged]
     return tags
