@@ -19,7 +19,6 @@ def great_circle_km(lat1: ColumnOrName, lon1: ColumnOrName, lat2: ColumnOrName,
     """The distance between two points given in degrees; null unless all four are finite."""
     lat1, lon1, lat2, lon2 = (F.radians(degrees) for degrees in (lat1, lon1, lat2, lon2))
     central = _haversine(lat2 - lat1) + F.cos(lat1) * F.cos(lat2) * _haversine(lon2 - lon1)
-    # Rounding can push the term just outside [0, 1], for instance between antipodes.
     # Rounding can push the term just outside [0, 1]. The product keeps the null or NaN that ``least`` would drop.
     bounded = F.least(F.abs(central), F.lit(1.0)) + central * 0
     return nan_to_null(F.asin(F.sqrt(bounded)) * (2 * EARTH_RADIUS_KM))

@@ -28,6 +28,13 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "timeZone": "UTC",
 }
+# Spark would otherwise match the columns of later files by position, and pad or cut lines that do not fit.
+STRICT_CSV = {"enforceSchema": "false", "mode": "FAILFAST", "columnPruning": "false"}
+# A file with line breaks in quoted cells cannot be split among tasks. So they are expected only in the small
+# catalogues, in exports, which come in many files and carry a marker, and where this setting is true.
+MULTILINE_SETTING = "spark.gatelag.csv.multiLine"
+MULTILINE_TABLES = ("airlines.csv", "airports.csv")
+_EXPORT_MARKER = "_MULTILINE"
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
@@ -51,7 +58,8 @@ def read_table(spark: SparkSession, folder: str, name: str, required: Iterable[s
     """Read a table in its declared types, with lower-case column names.
 
     Stops unless the ``required`` columns, by default all declared ones, are there. Columns that
-    are not declared stay as they are stored.
+    are not declared stay as they are stored. Reading CSV fails at a file whose header differs from
+    the others and at a line with too few or too many cells.
     """
     path = locate_table(spark, folder, name)
     rows, stored = _inspect(spark, path, name, required)
@@ -99,7 +107,16 @@ def _inspect(
 
 def _load(reader: DataFrameReader | DataStreamReader, path: str, schema: Schema | None = None) -> DataFrame:
     reader = reader.schema(ddl(schema)) if schema else reader
-    return reader.parquet(path) if path.endswith(".parquet") else reader.options(**CSV_OPTIONS).csv(path)
+    if path.endswith(".parquet"):
+        return reader.parquet(path)
+    return reader.options(**CSV_OPTIONS, **STRICT_CSV, multiLine=_may_have_line_breaks(path)).csv(path)
+
+
+def _may_have_line_breaks(path: str) -> bool:
+    spark = SparkSession.active()
+    chosen = spark.conf.get(MULTILINE_SETTING, "false").lower() == "true"
+    is_export = storage.exists(spark, storage.child(path, _EXPORT_MARKER))
+    return chosen or is_export or path.rpartition("/")[2] in MULTILINE_TABLES
 
 
 def _as_declared(rows: DataFrame, declared: Schema) -> DataFrame:
@@ -124,6 +141,7 @@ def export_csv(rows: DataFrame, folder: str, name: str) -> str:
     """Write a table as UTF-8 CSV files with headers, replacing an earlier export."""
     path = table_path(folder, name, "csv")
     rows.write.options(**CSV_OPTIONS).csv(path, mode="overwrite", timestampFormat=CSV_TIMESTAMP_FORMAT)
+    storage.write_text(rows.sparkSession, storage.child(path, _EXPORT_MARKER))
     return path
 
 
