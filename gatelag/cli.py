@@ -71,7 +71,9 @@ def build_parser(
 
 
 def main(
-    arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = _JOB_MODULES, description: str = _DESCRIPTION
+    arguments: Sequence[str] | None = None,
+    modules: Sequence[ModuleType] = _JOB_MODULES,
+    description: str = _DESCRIPTION,
 ) -> int:
     options = vars(build_parser(modules, description).parse_args(arguments))
     job = jobs(modules)[options["job"]]

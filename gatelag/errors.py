@@ -1,4 +1,4 @@
-"""Errors that a job raises about its inputs before it does any work."""
+"""Errors that jobs raise, most of them about their inputs and before they do any work."""
 
 
 class InputError(ValueError):
@@ -15,3 +15,7 @@ class MissingColumnsError(InputError):
 
 class DuplicateKeyError(InputError):
     """A catalogue lists the same code more than once."""
+
+
+class NotConvergedError(ArithmeticError):
+    """An iterative fit ran out of passes."""

@@ -7,21 +7,18 @@ about two passes over the rows themselves are enough. All models are fitted in t
 
 from __future__ import annotations
 
-import logging
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gatelag.errors import NotConvergedError
 from gatelag.evaluation.measures import MODEL, class_counts, usable
 from gatelag.functions import ColumnOrName, as_column
 from gatelag.functions.numbers import ratio_or_zero
 from gatelag.operators.columns import named
 from gatelag.operators.lookup import Lookup
 
-log = logging.getLogger(__name__)
-
 GUESS_BINS = 4096
 MAX_PASSES = 100
 # A fit is done once a further step promises to lower the loss by less than this.
@@ -50,7 +47,7 @@ def fit_sigmoids(scores: DataFrame) -> DataFrame:
         if state.table.where("NOT done").isEmpty():
             break
     else:
-        log.warning("calibration stopped after %d passes before every curve had settled", MAX_PASSES)
+        raise NotConvergedError(f"a calibration curve has not settled after {MAX_PASSES} passes")
     slope = F.col("gain") / F.col("spread")
     curve = {"slope": slope, "intercept": F.col("level") - slope * F.col("centre"), "loss": "kept_loss"}
     return state.table.select(MODEL, "cases", *named(curve), "mean_calibrated")

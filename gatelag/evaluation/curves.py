@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,7 +26,12 @@ def curve(scores: DataFrame) -> DataFrame:
     """
     rows = usable(scores)
     ties = rows.groupBy(MODEL, F.col("score").alias("threshold")).agg(*class_counts())
-    summed = running_totals(ties, [MODEL], "threshold", ["pos", "neg"], slice_edges(rows, "score"), descending=True)
+    return curve_of_counts(ties, slice_edges(rows, "score"))
+
+
+def curve_of_counts(ties: DataFrame, edges: Sequence[float]) -> DataFrame:
+    """The ``curve`` of the class counts ``pos`` and ``neg`` at each model's distinct scores, named ``threshold``."""
+    summed = running_totals(ties, [MODEL], "threshold", ["pos", "neg"], edges, descending=True)
     names = {"pos_running": "tp", "neg_running": "fp", "pos_total": "positives", "neg_total": "negatives"}
     return with_quality(summed.withColumnsRenamed(names))
 
@@ -43,11 +50,23 @@ def _share_of_pairs(pairs: Column) -> Column:
     return F.try_divide(F.sum(pairs), F.sum("pos").cast("double") * F.sum("neg"))
 
 
+def ordered_pairs() -> Column:
+    """At a point of a curve: each negative is outranked by the positives above it and by half of those tied with it."""
+    return F.col("neg") * (F.col("tp") - F.col("pos") / 2)
+
+
+def roc_area(pairs: Column) -> Column:
+    """Aggregate: the area from a curve's ``ordered_pairs``.
+
+    Using both class totals keeps the two halves of the running totals alike, so that they share one scan.
+    """
+    return F.try_divide(F.sum(pairs), F.max("positives").cast("double") * F.max("negatives"))
+
+
 def _ranking_measures() -> dict[str, Column]:
-    """Each negative is outranked by the positives above it and by half of those tied with it."""
+    """Aggregates over the points of a curve."""
     pos, neg = F.col("pos"), F.col("neg")
-    outranking = F.col("tp") - pos / 2
-    return {"cases": F.sum(pos + neg), "positives": F.sum(pos), "roc_auc": _share_of_pairs(neg * outranking)}
+    return {"cases": F.sum(pos + neg), "positives": F.sum(pos), "roc_auc": _share_of_pairs(ordered_pairs())}
 
 
 def summary(scores: DataFrame) -> DataFrame:
@@ -93,7 +112,11 @@ def binned_roc_area(scores: DataFrame) -> DataFrame:
     Only pairs that share a bin can be misjudged, each by a half, which gives ``max_error``.
     """
     bins = usable(scores).groupBy(MODEL, F.floor(F.col("score") * ESTIMATE_BINS).alias("bin"))
-    bins = bins.agg(*class_counts(), (F.min("score") < F.max("score")).alias("mixed"))
+    return roc_area_of_bins(bins.agg(*class_counts(), (F.min("score") < F.max("score")).alias("mixed")))
+
+
+def roc_area_of_bins(bins: DataFrame) -> DataFrame:
+    """``binned_roc_area`` from the class counts of each ``bin``, and whether it holds ``mixed`` scores."""
     ranked = bins.withColumn("tp", F.sum("pos").over(Window.partitionBy(MODEL).orderBy(F.desc("bin"))))
     error = or_zero(_share_of_pairs(F.when(F.col("mixed"), F.col("pos") / 2 * F.col("neg"))))
     return ranked.groupBy(MODEL).agg(*named({**_ranking_measures(), "max_error": error}))

@@ -8,11 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatelag.evaluation.confusion import DEFAULT_RULE
-from gatelag.evaluation.curves import summary
+from gatelag.evaluation.curves import curve, ordered_pairs, roc_area
 from gatelag.evaluation.measures import MODEL, best_point, class_counts, usable, with_quality
 from gatelag.operators.columns import named
 from gatelag.operators.grouping import place
@@ -20,12 +20,18 @@ from gatelag.operators.ordering import with_bucket
 
 FINE_GRID = tuple(step / 100 for step in range(5, 81))
 COARSE_GRID = tuple(step / 1000 for step in range(100, 901, 25))
+LOW_GRID = tuple(step / 100 for step in range(5, 51))
+RECALL_GRID = tuple(step / 1000 for step in range(50, 401, 5))
 
 
 def _cells(scores: DataFrame, edges: Sequence[float]) -> DataFrame:
     """One row per model and edge. ``cells`` lists the class counts by the number of edges reached."""
     counts = with_bucket(usable(scores), "score", edges, "reached").groupBy(MODEL, "reached").agg(*class_counts())
-    models = counts.groupBy(MODEL).agg(F.collect_list(F.struct("reached", "pos", "neg")).alias("cells"))
+    return _at_each_edge(counts, edges)
+
+
+def _at_each_edge(counts: DataFrame, edges: Sequence[float], *measures: Column) -> DataFrame:
+    models = counts.groupBy(MODEL).agg(F.collect_list(F.struct("reached", "pos", "neg")).alias("cells"), *measures)
     return models.select("*", F.posexplode(F.lit(list(edges))).alias("index", "threshold"))
 
 
@@ -36,14 +42,18 @@ def _count(field: str, first_cell: Column | int, last_cell: Column | int) -> Col
 
 def sweep(scores: DataFrame, grid: Sequence[float] = FINE_GRID) -> DataFrame:
     """One row per model and threshold of the ascending grid, with the quality of flagging from there up."""
-    above, last = F.col("index") + 1, len(grid)
+    return _quality_at_edges(_cells(scores, grid), len(grid))
+
+
+def _quality_at_edges(cells: DataFrame, last: int) -> DataFrame:
+    above = F.col("index") + 1
     counts = {
         "tp": _count("pos", above, last),
         "fp": _count("neg", above, last),
         "positives": _count("pos", 0, last),
         "negatives": _count("neg", 0, last),
     }
-    return with_quality(_cells(scores, grid).select(MODEL, "threshold", *named(counts)))
+    return with_quality(cells.withColumns(counts).drop("cells", "index"))
 
 
 def marked_sweep(scores: DataFrame, grid: Sequence[float] = FINE_GRID) -> DataFrame:
@@ -71,6 +81,21 @@ def best_recall(scores: DataFrame, min_precision: float = 0.6, grid: Sequence[fl
     return chosen.select(MODEL, "reached", "best.threshold", "best.precision", "best.recall")
 
 
+def reaching_recall(
+    scores: DataFrame, recall: float = 0.7, grid: Sequence[float] = RECALL_GRID, fallback: Sequence[float] = LOW_GRID
+) -> DataFrame:
+    """Each model's quality at the lowest grid point that has ``reached`` the recall, and the highest such point.
+
+    Where none does, it is the quality at the point of the ``fallback`` grid with the best F1.
+    """
+    threshold = F.col("threshold")
+    reaching = F.when(threshold.isin(*grid) & (F.col("recall") >= recall), threshold)
+    order = (reaching.asc_nulls_last(), F.when(threshold.isin(*fallback), F.col("f1")).desc_nulls_last(), threshold)
+    highest = F.max(reaching).over(Window.partitionBy(MODEL))
+    marks = {"highest_threshold": highest, "reached": highest.isNotNull(), "place": place(*order, within=[MODEL])}
+    return sweep(scores, sorted({*grid, *fallback})).withColumns(marks).where("place = 1").drop("place")
+
+
 def reliability(scores: DataFrame, bands: int = 10) -> DataFrame:
     """The observed delay rate in equal score bands, each open at its top, so a score of 1 is in none."""
     edges = [band / bands for band in range(bands + 1)]
@@ -83,6 +108,15 @@ def reliability(scores: DataFrame, bands: int = 10) -> DataFrame:
 
 
 def leaderboard(scores: DataFrame, grid: Sequence[float] = FINE_GRID) -> DataFrame:
-    """One row per model with its ROC area and best grid point, placed by the area, then by F1."""
-    models = summary(scores).select(MODEL, "cases", "positives", "roc_auc").join(best_f1(scores, grid), MODEL)
+    """One row per model with its ROC area and best grid point, placed by the area, then by F1.
+
+    Both come from the model's curve, whose points are added up in the cells of the grid.
+    """
+    points = with_bucket(curve(scores).withColumn("pairs", ordered_pairs()), "threshold", grid, "reached")
+    cells = points.groupBy(MODEL, "positives", "negatives", "reached")
+    counts = cells.agg(*(F.sum(name).alias(name) for name in ("pos", "neg", "pairs")))
+    swept = _quality_at_edges(_at_each_edge(counts, grid, roc_area(F.col("pairs")).alias("roc_auc")), len(grid))
+    cases = (F.col("positives") + F.col("negatives")).alias("cases")
+    models = swept.groupBy(MODEL, cases, "positives", "roc_auc").agg(best_point(F.col("f1")).alias("best"))
+    models = models.select("*", "best.*").drop("best")
     return models.withColumn("place", place(F.desc_nulls_last("roc_auc"), F.desc("f1"), MODEL))

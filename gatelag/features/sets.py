@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 
 from gatelag.curation.validity import CODE_COLUMNS
 from gatelag.features import out_of_fold
-from gatelag.features.history import ENCODED_FEATURES, DelayCounts, HistoryTables, TargetEncoder, rate_features
+from gatelag.features.history import (
+    ENCODED_FEATURES,
+    DelayCounts,
+    EncodedHistory,
+    HistoryTables,
+    TargetEncoder,
+    rate_features,
+)
 from gatelag.features.label_codes import INDEX_FEATURES, LabelCodes
 from gatelag.features.scaler import Scaler
 from gatelag.features.schedule import BASE_FEATURES, SCHEDULE_FEATURES, BaseFeatures, DepartureDelay, ScheduleCycles
@@ -36,10 +43,7 @@ HISTORY_SMOOTHING = 200
 RAW_HISTORY_KEY_SETS = ("AIR", "ORI", "DES", "RUTA_HORA")
 
 _MANIFEST = "feature_set.json"
-_STEP_KINDS = {
-    kind.__name__: kind
-    for kind in (BaseFeatures, DepartureDelay, HistoryTables, LabelCodes, Scaler, ScheduleCycles, TargetEncoder)
-}
+_STEP_KINDS = {kind.__name__: kind for kind in Step.__subclasses__()}
 SomeStep = TypeVar("SomeStep", bound=Step)
 
 
@@ -72,9 +76,13 @@ class FeatureSet:
 
     @property
     def categories(self) -> dict[str, int]:
-        """For each feature that numbers categories, how many values it takes, the unknown slot included."""
+        """How many values the numbered airline and airports take, the unknown slot included.
+
+        A route is never a category, as there may be as many as pairs of airports. Its number is split
+        at thresholds, which keeps the routes of one origin together.
+        """
         codes = self.step(LabelCodes)
-        return {INDEX_FEATURES[column]: size + 1 for column, size in codes.sizes.items()} if codes else {}
+        return {INDEX_FEATURES[column]: codes.sizes[column] + 1 for column in CODE_COLUMNS} if codes else {}
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the steps' tables and, last, the manifest that makes them loadable."""
@@ -113,7 +121,7 @@ def with_history(train: DataFrame) -> FeatureSet:
     """23 features: the base features, target encodings, and past rates and volumes."""
     counts = DelayCounts.of(train)
     # History comes first: once gaps are filled, an unknown hour would pass for midnight.
-    steps = (TargetEncoder.of(counts, HISTORY_SMOOTHING), HistoryTables.of(counts), BaseFeatures())
+    steps = (EncodedHistory(TargetEncoder.of(counts, HISTORY_SMOOTHING), HistoryTables.of(counts)), BaseFeatures())
     return FeatureSet(LEG_INPUTS, steps, HISTORY_FEATURES)
 
 

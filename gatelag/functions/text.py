@@ -62,11 +62,14 @@ def format_count(count: ColumnOrName) -> Column:
     return F.format_number(count, 0)
 
 
-def format_percent(pct: ColumnOrName) -> Column:
-    """12.34 as ``12.3%``."""
-    return F.concat(F.format_number(pct, 1), F.lit("%"))
+def format_percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
+    """1 of 16 as ``6.2%``. Whole numbers decide the rounding, half to even, so two shares add up to 100.0."""
+    scaled, whole = as_column(part) * 1000, as_column(whole)
+    tenths, twice_the_rest = F.call_function("div", scaled, whole), scaled % whole * 2
+    tenths += (twice_the_rest + tenths % 2 > whole).cast("int")
+    return F.concat(F.floor(tenths / 10), F.lit("."), tenths % 10, F.lit("%"))
 
 
-def format_count_with_percent(count: ColumnOrName, pct: ColumnOrName) -> Column:
-    """The caption of a stacked bar, such as ``12,345 (12.3%)``."""
-    return F.concat(format_count(count), F.lit(" ("), format_percent(pct), F.lit(")"))
+def format_count_with_percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
+    """The caption of a stacked bar: ``12,345`` and, on a second line, ``(12.3%)``."""
+    return F.concat(format_count(part), F.lit("\n("), format_percent(part, whole), F.lit(")"))

@@ -45,6 +45,11 @@ def status_breakdown_long(spark: SparkSession, data_dir: str, selection: Selecti
     return overview.status_breakdown(load_flights(spark, data_dir, selection))
 
 
+def stacked_bar_captions(spark: SparkSession, data_dir: str, selection: Selection = ALL_FLIGHTS) -> DataFrame:
+    """The counts and percentages that label the stacked punctuality bars."""
+    return overview.bar_captions(load_flights(spark, data_dir, selection))
+
+
 def filter_options(spark: SparkSession, data_dir: str, selection: Selection = ALL_FLIGHTS) -> DataFrame:
     """The sorted values that each of the six filters can offer."""
     return overview.filter_choices(*load_with_catalogues(spark, data_dir, selection))

@@ -1,12 +1,14 @@
-"""Evaluation of the stored hold-out scores of any number of models."""
+"""Evaluation of the stored hold-out scores of any number of models, and of logged predictions."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gatelag.evaluation import calibration, confusion, curves, grids
+from gatelag.evaluation import backtest, calibration, confusion, curves, grids
 from gatelag.evaluation.measures import MODEL
 from gatelag.operators.lookup import Lookup
+from gatelag.plans.inputs import load_flights
+from gatelag.serving import logs
 from gatelag.sources.storage import output_folder
 from gatelag.sources.tables import read_table, write_table
 
@@ -68,6 +70,14 @@ def max_recall_at_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     return grids.best_recall(_scores(spark, data_dir))
 
 
+def grid_recall_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lowest grid threshold that catches 70% of delays, or else the one with the best F1, and the quality there."""
+    return grids.reaching_recall(_scores(spark, data_dir)).select(
+        *(MODEL, "reached", "threshold", "highest_threshold"),
+        *("tn", "fp", "fn", "tp", "accuracy", "precision", "recall", "f1"),
+    )
+
+
 def calibration_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The observed delay rate in ten score bands, which shows how far scores are probabilities."""
     return grids.reliability(_scores(spark, data_dir))
@@ -85,3 +95,9 @@ def calibrate_sigmoid(spark: SparkSession, data_dir: str, output_dir: str | None
     fitted = Lookup.written(calibration.fit_sigmoids(scores), folder, "calibration_curves")
     write_table(calibration.apply_sigmoids(scores, fitted), folder, "calibrated_scores")
     return fitted.table
+
+
+def backtest_prediction_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the logged probabilities with how often such flights were really delayed, by source and travel month."""
+    predictions = logs.combine(read_table(spark, data_dir, "api_log"), read_table(spark, data_dir, "dashboard_log"))
+    return backtest.by_month(predictions, load_flights(spark, data_dir, needed=(*backtest.TRIP, "arrival_delay")))

@@ -9,7 +9,7 @@ from gatelag.curation.catalogues import Catalogues
 from gatelag.functions.clock import PERIODS, period_of
 from gatelag.functions.delays import is_delayed
 from gatelag.functions.numbers import or_zero, percent
-from gatelag.functions.text import format_count
+from gatelag.functions.text import format_count, format_count_with_percent, format_percent
 from gatelag.operators.columns import named, rows_of
 from gatelag.operators.grouping import by_each, place
 from gatelag.operators.sampling import SEED, sample_exactly
@@ -80,6 +80,16 @@ def status_breakdown(flights: DataFrame) -> DataFrame:
     )
 
 
+def bar_captions(flights: DataFrame) -> DataFrame:
+    """The texts on the bars of ``status_breakdown``. Those of the airlines are too narrow for the percentage."""
+    in_full = format_count_with_percent("flights", "total")
+    texts = {
+        "pct_text": format_percent("flights", "total"),
+        "caption": F.when(F.col("dimension") == "airline", F.col("flights_text")).otherwise(in_full),
+    }
+    return status_breakdown(flights).select("dimension", "member", "status", "flights", *named(texts))
+
+
 def filter_choices(flights: DataFrame, catalogues: Catalogues) -> DataFrame:
     """The values that each filter can offer, in menu order. Airlines and airports go by name."""
     dimension, member = F.col("dimension"), F.col("member")

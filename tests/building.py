@@ -25,6 +25,7 @@ ARROW_TYPES = {
 }
 
 SMALL_BOOSTING = Boosting(max_trees=3, max_depth=2, stopping=EarlyStopping(patience=1))
+FIXED_BOOSTING = Boosting(max_trees=3, max_depth=2)
 SMALL_FOREST = Forest(trees=8, max_depth=3)
 
 AIRLINES = [("AA", "Alpha Air"), (" bb", "Beta, Inc."), ("CC\t", "Cóndor"), ("DD", "Idle Air")]

@@ -40,7 +40,9 @@ def test_menu_labels_lead_back_to_their_code(check):
 
 
 def test_captions(check):
-    check(text.format_count_with_percent, "bigint double", [((1234567, 12.34), "1,234,567 (12.3%)")])
+    check(text.format_count_with_percent, "bigint bigint", [((1234567, 10**7), "1,234,567\n(12.3%)")])
+    halves = [((1, 2000), "0.0%"), ((1999, 2000), "100.0%"), ((3, 2000), "0.2%"), ((1997, 2000), "99.8%")]
+    check(text.format_percent, "bigint bigint", [*halves, ((0, 7), "0.0%"), ((1, 3), "33.3%"), ((2, 3), "66.7%")])
 
 
 def test_only_plain_numerals_are_numbers(check):

@@ -6,11 +6,12 @@ import pytest
 
 from gatelag.curation.curated import RAW_COLUMNS_NEEDED, curate
 from gatelag.curation.validity import VALIDITY_COLUMNS
+from gatelag.features import sets
 from gatelag.operators.lookup import BROADCAST_LIMIT_SETTING
 from gatelag.plans import curation, dashboard, evaluation, features, scoring
-from gatelag.plans.inputs import load_table_with_catalogues
+from gatelag.plans.inputs import load_table_with_catalogues, load_with_coordinates
 from gatelag.serving import requests
-from gatelag.sources.tables import read_table
+from gatelag.sources.tables import materialize, read_table
 from gatelag.streaming.flights import stream_route_history
 from tests.comparing import assert_same_rows, physical_plan, stated_result
 
@@ -61,6 +62,17 @@ def test_the_widest_stages_stay_small_enough_for_the_jvm_to_compile(spark, odd_d
     assert max(stages.apply(index)._3().maxMethodCodeSize() for index in range(stages.size())) < 8000
 
 
+def test_history_features_take_one_join_for_each_key_set(spark, odd_data):
+    flights = load_with_coordinates(spark, odd_data)
+    assert physical_plan(sets.with_history(flights).apply(materialize(flights))).count("HashJoin") == 5
+
+
+def test_the_leaderboard_scans_and_counts_the_scores_once(spark, odd_data):
+    board = evaluation.model_leaderboard(spark, odd_data)
+    board.collect()
+    assert physical_plan(board).partition("== Initial Plan ==")[0].count("holdout_scores.parquet") == 1
+
+
 def test_a_body_is_parsed_once(spark, odd_data):
     accepted = requests.accepted_requests(requests.check_requests(read_table(spark, odd_data, "api_requests")))
     assert physical_plan(accepted).count("from_json(ArrayType") == 1
