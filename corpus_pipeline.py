@@ -25,8 +25,8 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the lines that a source repeats, and count the characters anew. All rows stay."""
-    stripped = drop_boilerplate(docs, "source", count_as=None)
+    """Drop the lines that a source repeats, and count the characters anew. A text of nothing but such lines goes."""
+    stripped = drop_boilerplate(docs, "source", count_as=None, keep_emptied=False)
     return stripped.withColumn("n_chars", F.length("text").cast("bigint"))
 
 

@@ -14,7 +14,7 @@ from gatelag.operators.columns import named
 from gatelag.operators.lookup import Lookup
 from gatelag.sources.tables import materialize
 
-MAX_RATIO = 0.01
+MAX_RATIO = 0.02
 # On a small site, two pages that happen to be copies would otherwise lose all their lines.
 MIN_PAGES = 3
 _BLANKS = " \t\r"
@@ -31,14 +31,15 @@ def drop_boilerplate(
     max_ratio: float = MAX_RATIO,
     min_pages: int = MIN_PAGES,
     count_as: str | None = "lines_dropped",
+    keep_emptied: bool = True,
 ) -> DataFrame:
     """Take out of each ``text`` the lines that are boilerplate on its host, and add their number as ``count_as``.
 
     A line is boilerplate if over ``max_ratio`` of the host's rows have it, and at least ``min_pages``.
     Lines end at line feeds and are compared without the blanks around them. A line counts once for a
     page, however often it is there; repeated rows count as often as they occur. Blank lines always
-    stay. Every row is returned, if need be with an empty text; null texts, and the texts of rows
-    without a host, are returned as they are.
+    stay. Null and blank texts, and the texts of rows without a host, are returned as they are. A page
+    that had nothing but boilerplate is returned blank, or left out unless ``keep_emptied``.
     """
     host = as_column(host).cast("string")
     # The result depends only on host and text; the id is there to spread copies over the tasks.
@@ -57,6 +58,8 @@ def drop_boilerplate(
     marked = marked.withColumn("lines", F.when(F.col("numbers").isNotNull(), F.split("row.text", "\n")))
     kept = F.array_except(F.sequence(F.lit(0), F.array_size("lines") - 1), "numbers")
     text = F.coalesce(F.array_join(F.transform(kept, lambda number: F.get("lines", number)), "\n"), "row.text")
+    if not keep_emptied:
+        marked = marked.where(F.col("numbers").isNull() | (F.array_size("numbers") < _filled(F.col("lines"))))
     count = {count_as: F.coalesce(F.array_size("numbers"), F.lit(0))} if count_as else {}
     return marked.select(*named({name: F.col("row")[name] for name in docs.columns} | {"text": text} | count))
 
@@ -66,8 +69,13 @@ def _line_hash(line: Column) -> Column:
     return F.when(trimmed != "", F.xxhash64(trimmed))
 
 
+def _filled(lines: Column) -> Column:
+    return F.array_size(F.filter(lines, lambda line: F.btrim(line, F.lit(_BLANKS)) != ""))
+
+
 def _frequent_lines(pages: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
     totals = Lookup.of(pages.groupBy("site").agg(F.count("*").alias("total")))
     sightings = pages.select("site", F.explode(F.array_distinct("lines")).alias("line")).where("line IS NOT NULL")
     counts = sightings.groupBy("site", "line").agg(F.count("*").alias("pages")).where(F.col("pages") >= min_pages)
-    return totals.join(counts, ["site"], "inner").where(F.col("pages") / F.col("total") > max_ratio).select("site", "line")
+    ratio = F.col("pages") / F.col("total")
+    return totals.join(counts, ["site"], "inner").where(ratio > max_ratio).select("site", "line")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from gatelag.functions import ColumnOrName
 from gatelag.operators.lookup import Lookup
 from gatelag.sources.tables import materialize
 
@@ -16,8 +17,7 @@ def connected_components(links: DataFrame) -> Lookup:
     and hands its other links to its parent, until only stars are left. The links never get more, a
     path halves with each pass, and a node of any degree meets only partial aggregates and lookups.
     """
-    ends = links.columns
-    edges = materialize(links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root")).where("node > root"))
+    edges = _downwards(links, *links.columns)
     while True:
         parents = Lookup.of(edges.groupBy("node").agg(F.min("root").alias("root")))
         own = parents.view(lambda table: table.toDF("node", "parent"))
@@ -26,8 +26,12 @@ def connected_components(links: DataFrame) -> Lookup:
         both = above.join(parents.table.withColumn("moved", F.lit(False)).union(handed_over), ["root"])
         progress = Observation()
         both = both.observe(progress, F.count_if(F.col("moved") | F.col("above").isNotNull()).alias("changes"))
-        ends = ("node", F.coalesce("above", "root"))
-        edges = both.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root")).where("node > root")
-        edges = materialize(edges)
+        edges = _downwards(both, "node", F.coalesce("above", "root"))
         if not progress.get.get("changes"):
             return parents
+
+
+def _downwards(links: DataFrame, one: ColumnOrName, other: ColumnOrName) -> DataFrame:
+    """The links from their larger end to their smaller, as a stored table, which cuts the lineage."""
+    ordered = links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
+    return materialize(ordered.where("node > root"))

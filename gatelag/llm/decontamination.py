@@ -34,7 +34,8 @@ def find_quotations(
         some = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
         index = PassageIndex(some["item_id"].to_numpy(), some["text"].combine_chunks(), tolerance)
         with workers.borrowed_text_function(index.search, MATCHES, workers.CACHE_BYTES) as matches:
-            return materialize(docs.select("doc_id", matches("text").alias("found")).select("doc_id", F.inline("found")))
+            searched = docs.select("doc_id", matches("text").alias("found"))
+            return materialize(searched.select("doc_id", F.inline("found")))
 
     return reduce(DataFrame.union, map(search, range(blocks)))
 
@@ -44,8 +45,8 @@ def contamination(docs: DataFrame, quotations: DataFrame) -> DataFrame:
     stretch = F.struct("start", "end", "item_id", "edits")
     found = Lookup.of(quotations.groupBy("doc_id").agg(F.sort_array(F.collect_set(stretch)).alias("quotations")))
     listed = found.join(docs.select("doc_id"), ["doc_id"]).withColumn("quotations", F.coalesce("quotations", F.array()))
-    item_ids = F.sort_array(F.array_distinct("quotations.item_id"))
-    return listed.select("doc_id", (F.size("quotations") > 0).alias("contaminated"), item_ids.alias("item_ids"), "quotations")
+    contaminated, item_ids = F.size("quotations") > 0, F.sort_array(F.array_distinct("quotations.item_id"))
+    return listed.select("doc_id", contaminated.alias("contaminated"), item_ids.alias("item_ids"), "quotations")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:

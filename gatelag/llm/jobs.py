@@ -1,4 +1,4 @@
-"""Each operator applied to the whole tables of a data folder: ``documents``, ``labels``, ``benchmark``, ``embeddings``."""
+"""Each operator applied to the whole tables of a data folder."""
 
 from __future__ import annotations
 
@@ -37,8 +37,9 @@ def group_near_duplicates(spark: SparkSession, data_dir: str, percent: int = 85)
 def shard_documents(spark: SparkSession, data_dir: str, shards: int = 24, output_dir: str | None = None) -> DataFrame:
     """Deal the documents into shards of equal bytes, by language and length. With a folder, also write the shards."""
     docs = read_corpus_table(spark, data_dir)
-    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint") + RECORD_OVERHEAD_BYTES
-    metadata = docs.select("doc_id", "lang", size.alias("size"), F.crc32("text").alias("text_crc32"))
+    text = F.coalesce("text", F.lit(""))
+    size = F.octet_length(text).cast("bigint") + RECORD_OVERHEAD_BYTES
+    metadata = docs.select("doc_id", "lang", size.alias("size"), F.crc32(text).alias("text_crc32"))
     assignment = sharding.assign_shards(metadata, ("lang", "size"), shards, group="text_crc32")
     if output_dir:
         sharding.write_shards(docs, assignment, output_folder(spark, data_dir, output_dir))

@@ -80,7 +80,7 @@ _ARTICLES = ("", "the", "a")
 
 def _names() -> Iterator[tuple[str, str]]:
     """Each identifier with the names that it goes by."""
-    yield from ((identifier, identifier) for identifier in (*FULL_TEXTS, "Apache-2.0", "MPL-2.0", "CC0-1.0", "Unlicense"))
+    yield from ((name, name) for name in (*FULL_TEXTS, "Apache-2.0", "MPL-2.0", "CC0-1.0", "Unlicense"))
     yield from (("CC0-1.0", name) for name in ("CC0", "CC0 1.0 Universal"))
     for mark in ("version", "v", ""):
         yield "Apache-2.0", f"Apache License {mark} 2.0"
@@ -91,7 +91,8 @@ def _names() -> Iterator[tuple[str, str]]:
                 yield f"{short}-{version}-only", f"{called} {mark} {version.removesuffix('.0')}"
     for terms, (version, edition) in product(_COMMONS, (("3.0", "Unported"), ("4.0", "International"))):
         spelled = f"Creative Commons {'-'.join(map(_COMMONS_TERMS.get, terms.split('-')))} {version}"
-        yield from ((f"CC-{terms}-{version}", name) for name in (f"CC {terms} {version}", spelled, f"{spelled} {edition}"))
+        for name in (f"CC {terms} {version}", spelled, f"{spelled} {edition}"):
+            yield f"CC-{terms}-{version}", name
 
 
 def known_texts() -> Iterator[tuple[str, str]]:

@@ -82,8 +82,8 @@ class MergeRule:
 def _stages(symbols: list[int], merges: dict[tuple[int, int], tuple[int, int]]) -> list[tuple[int, int, int]]:
     stages = []
     while True:
-        possible = ((merges[pair][0], at, merges[pair][1]) for at, pair in enumerate(pairwise(symbols)) if pair in merges)
-        rank, at, merged = min(possible, default=(_NEVER, 0, 0))
+        outcomes = enumerate(merges.get(pair, (_NEVER, 0)) for pair in pairwise(symbols))
+        rank, at, merged = min(((rank, at, merged) for at, (rank, merged) in outcomes), default=(_NEVER, 0, 0))
         stages.append((symbols[0], symbols[-1], rank))
         if rank == _NEVER:
             return stages

@@ -123,7 +123,7 @@ def _links(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFr
             yield rows.filter(np.concatenate([plausible.any(axis=1) for plausible in pairs]))
 
     def confirm(batches: workers.Batches) -> workers.Batches:
-        for rows, groups in workers.whole_groups(batches, "tile"):
+        for rows, groups in workers.whole_groups(map(_without_repeats, batches), "tile"):
             sets, labels, links = similarity.shingles(rows["text"]), rows["label"].to_numpy(), []
             for group, plausible in zip(groups, _plausible_pairs(rows, groups, percent, least_estimate), strict=True):
                 links += _spanning_links(sets.take(np.r_[group]), labels[group].copy(), plausible, percent)
@@ -138,9 +138,16 @@ def _links(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFr
     return workers.map_batches(by_tile(fetched), confirm, "one bigint, other bigint")
 
 
+def _without_repeats(rows: pa.RecordBatch) -> pa.RecordBatch:
+    """A document that the table repeats is fetched as often, and must not swell its tile."""
+    tiles, ids = rows["tile"].to_numpy(), rows["doc_id"].to_numpy()
+    return rows.filter(np.append(True, (tiles[1:] != tiles[:-1]) | (ids[1:] != ids[:-1])))
+
+
 def _plausible_pairs(rows: pa.RecordBatch, groups: list[slice], percent: int, least: float) -> Iterator[np.ndarray]:
     """For each tile, which of its documents the signatures and set sizes allow to be alike."""
-    signatures, sizes, labels = minhash.unpack(rows["signature"]), rows["n_shingles"].to_numpy(), rows["label"].to_numpy()
+    signatures = minhash.unpack(rows["signature"])
+    sizes, labels = rows["n_shingles"].to_numpy(), rows["label"].to_numpy()
     for group in groups:
         large_enough = 100 * sizes[group, None] >= percent * sizes[group]
         estimated = minhash.estimates(signatures[group], signatures[group])

@@ -152,12 +152,14 @@ class _GramTable:
         hit_at = np.flatnonzero(self.occupied.take(slots))
         slots = slots[hit_at].astype(np.intp)
         reach = int(self.lengths.max()) + self.half_band
-        if (self.positions.offsets[slots + 1] - self.positions.offsets[slots]).sum() > _HITS_AT_ONCE and len(text) > 3 * reach:
+        total = (self.positions.offsets[slots + 1] - self.positions.offsets[slots]).sum()
+        if total > _HITS_AT_ONCE and len(text) > 3 * reach:
             middle = len(text) // 2
             yield from self._filter(text[: middle + reach], skipped)
             yield from self._filter(text[middle:], skipped + middle)
             return
 
+        # A key is a hit's band and, in the low half, its position in the items. Each hit lies in two bands.
         hits = self.positions.take(slots)
         lowest = -len(self.letters) - self.half_band
         keys = (np.repeat(hit_at - lowest, hits.lengths) - hits.values) // self.half_band << 32 | hits.values
@@ -165,6 +167,7 @@ class _GramTable:
         later = keys[self.needed.min() - 1 :]
         dense = keys[: len(later)][later - keys[: len(later)] <= self.lengths.max() - self.q]
 
+        # Only the passages around a hit that opens a dense run of hits need to be counted exactly.
         last_grams = self.starts + self.lengths - self.q
         first = np.searchsorted(last_grams, dense & 0xFFFFFFFF)
         counts = np.searchsorted(self.starts, dense & 0xFFFFFFFF, side="right") - first

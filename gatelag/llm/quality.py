@@ -80,7 +80,8 @@ class QualityModel:
         for step in range(1, STEPS + 1 if len(good) else 1):
             rows = random.integers(len(good), size=STEP_DOCUMENTS)
             gradients = model.gradients(Chunks.of(contents.take(rows)), good[rows])
-            rate = LEARNING_RATE * (1 - (step - 1) / STEPS) * (1 - _SQUARE_MOMENTUM**step) ** 0.5 / (1 - _MOMENTUM**step)
+            warm_up = (1 - _SQUARE_MOMENTUM**step) ** 0.5 / (1 - _MOMENTUM**step)
+            rate = LEARNING_RATE * (1 - (step - 1) / STEPS) * warm_up
             for values, gradient, mean, square in zip(model.parameters, gradients, means, squares, strict=True):
                 gradient = gradient + WEIGHT_DECAY * values
                 mean += (1 - _MOMENTUM) * (gradient - mean)
@@ -127,7 +128,8 @@ class QualityModel:
     def _combine(self, peaks: np.ndarray, shares: Ragged) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The activations of the chunks, and the features and the probability of each text."""
         active = np.maximum(peaks + self.filter_biases, 0)
-        features = np.hstack([shares.reduce(np.add, active * shares.values[:, None]), shares.reduce(np.maximum, active)])
+        mean = shares.reduce(np.add, active * shares.values[:, None])
+        features = np.hstack([mean, shares.reduce(np.maximum, active)])
         return active, features, 0.5 + 0.5 * np.tanh((features @ self.weights + self.bias) / 2)
 
     def gradients(self, chunks: Chunks, truth: np.ndarray) -> list[np.ndarray]:

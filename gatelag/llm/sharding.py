@@ -11,20 +11,18 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from gatelag.operators.lookup import Lookup
-from gatelag.sources.tables import materialize, write_table
+from gatelag.sources.tables import materialize, table_path
 
 # Tables with a row for each node are broadcast.
 MAX_SHARDS = 2**20
 # A group that weighs more than this share of a shard, and more than the heaviest row, may be split.
 WHOLE_GROUP_SHARE = 0.02
 
-_SO_FAR = (Window.unboundedPreceding, Window.currentRow)
-
 
 def assign_shards(
     rows: DataFrame,
@@ -68,11 +66,15 @@ def assign_shards(
 
 
 def write_shards(docs: DataFrame, assignment: DataFrame, folder: str, name: str = "shards") -> DataFrame:
-    """Write the documents as a table with a folder for each shard, each in the order of its slots."""
+    """Write the documents as a table with a folder for each shard, each in the order of its slots.
+
+    The table must not exist yet.
+    """
     places = assignment.groupBy("doc_id").agg(F.min_by("shard", "slot").alias("shard"), F.min("slot").alias("slot"))
     placed = Lookup.of(places).join(docs.drop("shard", "slot"), ["doc_id"])
     ordered = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
-    return write_table(ordered, folder, name, ["shard"])
+    ordered.write.parquet(table_path(folder, name), partitionBy="shard")
+    return docs.sparkSession.read.schema(ordered.schema).parquet(table_path(folder, name))
 
 
 def _coordinate(rows: DataFrame, name: str) -> Column:
@@ -89,7 +91,8 @@ def _extents(dimensions: int) -> list[Column]:
 def _with_tie_break(points: DataFrame, whole_up_to: float) -> DataFrame:
     """Add ``member``, which tells the rows of a heavy group apart, even repeated ones, and is null in the others."""
     weights = points.groupBy("group").agg(F.sum("weight").alias("heavy"))
-    marked = Lookup.of(weights.where(F.col("heavy") > whole_up_to)).join(points.withColumn("copy", _row_address()), ["group"])
+    heavy = Lookup.of(weights.where(F.col("heavy") > whole_up_to))
+    marked = heavy.join(points.withColumn("copy", _row_address()), ["group"])
     member = F.when(F.col("heavy").isNotNull(), F.struct("row.doc_id", "copy"))
     return marked.select(*points.columns, member.alias("member"))
 
@@ -119,11 +122,15 @@ def _split(nodes: DataFrame, scales: Sequence[float]) -> DataFrame:
     return cuts.join(sliced, ["shard"]).withColumns(descended).select(*nodes.columns)
 
 
+def _so_far(order: str) -> WindowSpec:
+    return Window.partitionBy("shard").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
 def _weighted_cuts(sliced: DataFrame, share: Column) -> DataFrame:
     """Each node's ``cut``, the key at which the running weight reaches its share, and the side that suits it better."""
 
     def reaching_goal(sums: DataFrame, order: str) -> DataFrame:
-        before = F.sum("weight").over(Window.partitionBy("shard").orderBy(order).rowsBetween(*_SO_FAR)) - F.col("weight")
+        before = F.sum("weight").over(_so_far(order)) - F.col("weight")
         return sums.withColumn("goal", F.col("goal") - before).where("0 < goal AND goal <= weight")
 
     slices = sliced.groupBy("shard", "span", "slice").agg(F.sum("weight").alias("weight"))
@@ -141,6 +148,6 @@ def _with_slots(nodes: DataFrame) -> DataFrame:
     serial = F.monotonically_increasing_id().alias("serial")
     numbered = materialize(ordered.select("row", "shard", F.spark_partition_id().alias("slice"), serial))
     runs = numbered.groupBy("shard", "slice").agg(F.count("*").alias("rows"), F.max("serial").alias("last"))
-    last_slot = F.sum("rows").over(Window.partitionBy("shard").orderBy("slice").rowsBetween(*_SO_FAR)) - 1
+    last_slot = F.sum("rows").over(_so_far("slice")) - 1
     shifts = runs.select("shard", "slice", (last_slot - F.col("last")).alias("shift"))
     return numbered.join(F.broadcast(shifts), ["shard", "slice"]).withColumn("slot", F.col("serial") + F.col("shift"))

@@ -60,7 +60,8 @@ def top_inner_products(queries: DataFrame, vectors: DataFrame, k: int, block_row
     offered = sides[1].distinct().select("*", every(query_blocks).alias("row"), own(vector_blocks).alias("column"))
     workers.prepare()
     tiles = asked.groupBy("row", "column").cogroup(offered.groupBy("row", "column"))
-    best = tiles.applyInArrow(lambda left, right: _search_tile(left, right, k), ", ".join(f"{c} bigint" for c in _RESULT))
+    schema = ", ".join(f"{name} bigint" for name in _RESULT)
+    best = tiles.applyInArrow(lambda left, right: _search_tile(left, right, k), schema)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
@@ -139,4 +140,5 @@ def _exact_matrices(queries: pa.Array, vectors: pa.Array) -> list[np.ndarray]:
     for matrix, length, lists in zip(matrices, lengths, (queries, vectors), strict=True):
         matrix[np.arange(width) < length[:, None]] = lists.flatten().fill_null(0).to_numpy()
     largest = math.prod(max(int(matrix.max()), -int(matrix.min()), 1) for matrix in matrices)
-    return [matrix.astype(np.float64 if (largest * width + 1) * len(vectors) < 2**53 else object) for matrix in matrices]
+    kind = np.float64 if (largest * width + 1) * len(vectors) < 2**53 else object
+    return [matrix.astype(kind) for matrix in matrices]

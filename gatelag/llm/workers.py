@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
@@ -24,6 +25,7 @@ BATCH_BYTES = 8 * 2**20
 CACHE_BYTES = 2**19
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PACKAGE = Path(__file__).parents[1]
+_SHIPPING = threading.Lock()
 
 Batches = Iterator[pa.RecordBatch]
 Kernel = Callable[[pa.Array], pa.Array]
@@ -47,7 +49,8 @@ def _ship_package(application_id: str) -> None:
 def prepare() -> None:
     """Let the executors import this package, and bound their batches unless the session has a bound of its own."""
     spark = SparkSession.active()
-    _ship_package(spark.sparkContext.applicationId)
+    with _SHIPPING:
+        _ship_package(spark.sparkContext.applicationId)
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
 

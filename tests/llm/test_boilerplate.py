@@ -6,7 +6,7 @@ from gatelag.llm.boilerplate import drop_boilerplate, url_host
 from gatelag.operators.columns import literal_table
 from gatelag.operators.lookup import BROADCAST_LIMIT_SETTING
 from tests.comparing import rows
-from tests.llm.building import documents, with_clashing_columns
+from tests.llm.building import by_id, documents, with_clashing_columns
 
 LONG = "\n".join(f"line {number}" for number in range(30_000))
 # Each page's site, text, text without boilerplate, and dropped lines. Site "a" has ten pages.
@@ -32,13 +32,16 @@ def test_a_line_goes_where_too_many_of_its_site_s_pages_have_it(spark, setting,
     assert stripped.columns == [*docs.columns, "lines_dropped"]
     found = sorted(stripped.collect())
     assert [(row.text, row.lines_dropped) for row in found] == [page[2:] for page in PAGES]
+    left = drop_boilerplate(docs, "source", max_ratio=0.3, keep_emptied=False)
+    assert set(range(len(PAGES))) - set(by_id(left)) == {2, 12, 13, 14}
     assert {row.lines for row in found} == {row.row for row in found} == {"mine"}
 
 
 def test_hosts_come_from_addresses_and_ids_may_repeat_or_be_null(spark):
     pages = [
         (1, "https://www.Example.org/a?b", "footer\nx"), (1, "http://example.org:80/", "y\nfooter"),
-        (None, "https://example.org", "footer"), (2, "https://blog.example.org/", "footer"), (3, "no address", "footer"),
+        (None, "https://example.org", "footer"), (2, "https://blog.example.org/", "footer"),
+        (3, "no address", "footer"),
     ]
     stripped = drop_boilerplate(literal_table(spark, pages, "doc_id int, url string, text string"), url_host("url"))
     assert rows(stripped.select("doc_id", "text")) == [(1, "x"), (1, "y"), (2, "footer"), (3, "footer"), (None, "")]

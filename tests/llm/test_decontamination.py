@@ -56,7 +56,7 @@ def test_the_filter_and_the_bands_lose_no_match(monkeypatch, alphabet, tolerance
         return "".join(generator.choices(alphabet, k=length))
 
     items = [noise(length) for length in (5, 20, 29, 30, 47, 80, 81, 135)]
-    texts = [noise(seed % 3 * 9) + corrupted(items[seed % 8], generator, alphabet) + noise(seed % 2 * 30) for seed in range(96)]
+    texts = [noise(n % 3 * 9) + corrupted(items[n % 8], generator, alphabet) + noise(n % 2 * 30) for n in range(96)]
     texts += [items[5][:40], items[5][40:], ""]
     found = PassageIndex(np.arange(8), pa.array(items), tolerance).search(pa.array(texts)).to_pylist()
     fewest = [{m["item_id"]: m["edits"] for m in sorted(matches, key=lambda m: -m["edits"])} for matches in found]
@@ -74,7 +74,7 @@ def test_repetitive_texts_and_items_stay_within_bounds():
 def test_quotations_are_located_whatever_their_case_and_punctuation(spark, block_chars):
     first, second, long = prose(20, 1, "bb"), prose(60, 2), prose(40_000, 3, "cc")
     shouted = first.upper().replace(" ", " —\n")
-    items = [(7, f"¿{first}?"), (7, f"¿{first}?"), (8, second), (9, "too short"), (10, None), (11, ""), (None, long[:99])]
+    items = [*[(7, f"¿{first}?")] * 2, (8, second), (9, "too short"), (10, None), (11, ""), (None, long[:99])]
     texts = [None, "", "too short", long, f"{long} {first}", f"🎉 {shouted}. {long[:200]} {first}", second[100:230]]
     docs = with_clashing_columns(documents(spark, texts))
     quotations = find_quotations(docs.union(docs), literal_table(spark, items, BENCHMARK), block_chars=block_chars)

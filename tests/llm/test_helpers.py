@@ -53,8 +53,8 @@ def test_groups_are_never_cut_by_batches(size):
 
 def test_a_sample_keeps_its_bounds_and_ignores_the_layout(spark):
     docs = documents(spark, [*(prose(10, seed) for seed in range(400)), "x" * 5000, None])
-    marks = [(number, number % 10 == 0) for number in range(402)]
-    labels = literal_table(spark, [(n, int(mark)) for n, mark in marks] + [(None, 1), (3, None), (5, 7)], "doc_id bigint, y int")
+    marks = [(number, int(number % 10 == 0)) for number in range(402)]
+    labels = literal_table(spark, [*marks, (None, 1), (3, None), (5, 7)], "doc_id bigint, y int")
     texts, positive = Sample(documents=30, text_bytes=10_000).draw(docs, labels, "y")
     assert (~positive).sum() == 30 and 29 <= positive.sum() <= 30
     assert Sample(30, 10_000).draw(docs.union(docs).repartition(3), labels.repartition(5), "y")[0] == texts
@@ -67,4 +67,5 @@ def test_components_of_a_long_path_a_hub_and_repeated_links(spark):
     path = random.Random(1).sample(range(100, 160), 60)
     links = [*zip(path, path[1:]), *((999, leaf) for leaf in range(200, 500)), (-1, -2), (-2, -1), (7, 7), (8, None)]
     roots = connected_components(literal_table(spark, links, "a bigint, b bigint")).table
-    assert dict(rows(roots)) == dict.fromkeys(range(101, 160), 100) | dict.fromkeys([*range(201, 500), 999], 200) | {-1: -2}
+    expected = dict.fromkeys(range(101, 160), 100) | dict.fromkeys([*range(201, 500), 999], 200) | {-1: -2}
+    assert dict(rows(roots)) == expected

@@ -67,14 +67,15 @@ def test_shards_hold_nearly_equal_bytes(spark, medium_data, docs):
 
 
 def test_exactly_the_documents_that_contain_an_item_are_contaminated(spark, medium_data, docs):
-    found, items = joined(jobs.find_contamination(spark, medium_data), docs), pd.read_parquet(f"{medium_data}/benchmark.parquet")
-    contained = [[n for n, item in zip(items.item_id, items.text.str.lower()) if item in text] for text in found.text.str.lower()]
+    found = joined(jobs.find_contamination(spark, medium_data), docs)
+    items = pd.read_parquet(f"{medium_data}/benchmark.parquet").set_index("item_id").text.str.lower()
+    contained = [[number for number, item in items.items() if item in text] for text in found.text.str.lower()]
     assert list(map(list, found.item_ids)) == contained and any(contained)
 
 
 def test_licence_notices_are_found(spark, medium_data, docs):
     found = joined(jobs.find_licences(spark, medium_data), docs)
-    assert list(found.licences.map(len) > 0) == list(found.text.str.contains("(?im)^.*(?:licen[sc]e|rights reserved).*\\.$"))
+    assert list(found.licences.map(len) > 0) == list(found.text.str.contains("(?i)license|rights reserved"))
 
 
 def test_a_job_runs_from_the_command_line(spark, medium_data, docs, tmp_path):

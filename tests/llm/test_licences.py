@@ -12,15 +12,17 @@ from tests.llm.building import by_id, documents, prose, with_clashing_columns
 
 MIT, BSD = FULL_TEXTS["MIT"], FULL_TEXTS["BSD-3-Clause"]
 BULLETED_BSD = BSD.replace("1. ", "* ").replace("2. ", "* ").replace("3. ", "(c) ").replace("HOLDER OR", "OWNER OR")
+BRITISH_MIT = MIT.replace("sublicense", "sub-licence").replace('"', "“")
+LONG = prose(30_000, 0)
 CASES = [
     (MIT, ["MIT"], True),
     (f"MIT Licence\r\n\r\nCopyright (c) 2031 Nobody & Sons\r\n\r\n{MIT.upper()}", ["MIT"], True),
-    (textwrap.indent(textwrap.fill(MIT.replace("sublicense", "sub-licence").replace('"', "“"), 30), " * "), ["MIT"], True),
+    (textwrap.indent(textwrap.fill(BRITISH_MIT, 30), " * "), ["MIT"], True),
     (f"# © Nobody\n# All rights reserved.\n\n{BULLETED_BSD}", ["BSD-3-Clause"], True),
     (MIT.replace("free of charge", "for a fee"), [], False),
     (MIT + "\nCopyright holders may revoke this.", [], False),
-    (f"{prose(30_000, 0)}\nReleased under the MIT License.\nLicensed under CC BY-NC 4.0", ["CC-BY-NC-4.0", "MIT"], False),
-    ("Intro\n\nThis work is licenced under the\nGNU General Public Licence, version 3.\n\nEnd", ["GPL-3.0-only"], False),
+    (f"{LONG}\nReleased under the MIT License.\nLicensed under CC BY-NC 4.0", ["CC-BY-NC-4.0", "MIT"], False),
+    ("Intro\n\nLicenced under the\nGNU General Public Licence, version 3.\n\nEnd", ["GPL-3.0-only"], False),
     ("// SPDX-License-Identifier: Apache-2.0\nint main() {}", ["Apache-2.0"], False),
     ("Some words.\nAll rights reserved.", ["LicenseRef-All-Rights-Reserved"], False),
     ("This is not released under the MIT License.", [], False),

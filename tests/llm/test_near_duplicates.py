@@ -41,7 +41,8 @@ def corpus() -> list:
     passage = [f"{prose(50, 2)} {prose(generator.randint(2, 40), seed)}" for seed in range(100, 140)]
     at_the_threshold = [prose(24, 3), prose(21, 3), prose(104, 4), prose(88, 4)]
     odd = [None, None, "", " \n", "one two", "ONE\ttwo\x0b", "É", "é", "a\xa0b", "a b", "la " * 9, "la " * 5, "la " * 4]
-    texts = [*cloud, *chain, *passage, *at_the_threshold, *odd, *[prose(30, 5)] * 100, prose(30_000, 6), prose(29_000, 6)]
+    texts = [*cloud, *chain, *passage, *at_the_threshold, *odd]
+    texts += [*[prose(30, 5)] * 100, prose(30_000, 6), prose(29_000, 6)]
     generator.shuffle(texts)
     return texts
 
@@ -75,7 +76,8 @@ def test_estimates_are_corrected_for_chance_collisions(shared, similarity):
     estimates = minhash.estimates(signatures(0), signatures(200 - shared)).diagonal()
     agreeing = minhash.COLLISION + (1 - minhash.COLLISION) * similarity
     binomial = (agreeing * (1 - agreeing) / minhash.MINIMA) ** 0.5 / (1 - minhash.COLLISION)
-    assert (estimates.mean(), estimates.std()) == (pytest.approx(similarity, abs=0.01), pytest.approx(binomial, rel=0.2))
+    assert estimates.mean() == pytest.approx(similarity, abs=0.01)
+    assert estimates.std() == pytest.approx(binomial, rel=0.2)
     assert signatures(0)[0].nbytes == 64
 
 

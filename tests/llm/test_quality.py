@@ -33,7 +33,8 @@ def random_model():
 @pytest.fixture(scope="module")
 def model(spark):
     docs = with_clashing_columns(documents(spark, [*(text(seed, 5 + seed % 61) for seed in range(300)), None]))
-    return QualityModel.fit(docs, literal_table(spark, [(n, int(n % 4 > 0)) for n in range(300)] + [(300, None)], LABELS))
+    labels = [(number, int(number % 4 > 0)) for number in range(300)]
+    return QualityModel.fit(docs, literal_table(spark, [*labels, (300, None)], LABELS))
 
 
 def test_chunks_see_every_position_of_the_whole_text(random_model):

@@ -59,7 +59,8 @@ def test_with_log_probabilities_the_segmentation_is_the_likeliest():
 
     texts = ["internationalization  of 🧿", *(prose(8, 1, lang) for lang in SYLLABLES)]
     ids = tokenizer.encode(pa.array(texts))
-    assert list(ids.reduce(np.add, tokenizer.scores[ids.values])) == pytest.approx([best(f" {t}".encode()) for t in texts])
+    totals = ids.reduce(np.add, tokenizer.scores[ids.values])
+    assert list(totals) == pytest.approx([best(f" {text}".encode()) for text in texts])
 
 
 def test_documents_come_back_from_their_ids(spark, library):
