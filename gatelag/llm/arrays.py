@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -27,6 +28,12 @@ def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
 
 
+def sorted_set(values: np.ndarray) -> np.ndarray:
+    """The different values, by sorting, which for integers takes less time and memory than ``np.unique``."""
+    ordered = np.sort(values, axis=None)
+    return np.append(ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]])
+
+
 def find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """The position of each wanted value among the sorted keys, or the number of keys if it is not there."""
     if not len(keys):
@@ -53,6 +60,11 @@ class Ragged:
         values = np.frombuffer(content or b"", np.uint8)[offsets[0] : offsets[-1]].view(dtype)
         return cls(values, (offsets - offsets[0]) // values.itemsize)
 
+    @classmethod
+    def joined(cls, parts: Sequence[Ragged]) -> Self:
+        lengths = np.concatenate([part.lengths for part in parts])
+        return cls(np.concatenate([part.values for part in parts]), offsets_of(lengths))
+
     def __len__(self) -> int:
         return len(self.offsets) - 1
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatelag.llm import chain, workers
-from gatelag.llm.arrays import Ragged, find, hash_spans, lists_by_row, ranges, struct_array
+from gatelag.llm.arrays import Ragged, find, hash_spans, lists_by_row, ranges, sorted_set, struct_array
 from gatelag.llm.minhash import Similarity
 from gatelag.llm.sample import Sample
 from gatelag.llm.words import Words
@@ -40,7 +40,7 @@ STEPS = 200
 STEP_WORDS = 2**15
 LEARNING_RATE = 0.7
 
-_RESULT = "score double, spans array<struct<start: bigint, end: bigint, marginal: double>>"
+_RESULT = "score double, spans array<struct<start: int, end: int, marginal: double>>"
 
 
 @dataclass(frozen=True)
@@ -139,8 +139,8 @@ def _features(spellings: Ragged) -> np.ndarray:
 def _numbered_features(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """The sorted hashes of all features, and for each spelling the positions of its own among them."""
     hashes = _features(words.spellings)
-    keys, numbers = np.unique(hashes, return_inverse=True)
-    return keys, numbers.reshape(hashes.shape)
+    keys = sorted_set(hashes)
+    return keys, np.column_stack([np.searchsorted(keys, kind).astype(np.int32) for kind in hashes.T])
 
 
 def _independence(texts: pa.Array) -> np.ndarray:
@@ -158,8 +158,8 @@ def _blame_words(features: np.ndarray, by_text: Ragged, toxic: np.ndarray, weigh
     A feature so rare that chance could explain it gains only from documents that have no cue yet. And
     a cue does not extend to words that a more specific feature shows to be harmless.
     """
-    count = features.max(initial=0) + 1
-    present = [np.unique(features[by_text[row]]).astype(np.int32) for row in range(len(by_text))]
+    count = int(features.max(initial=0)) + 1
+    present = [sorted_set(features[by_text[row]]) for row in range(len(by_text))]
     in_clean, in_toxic = np.zeros((2, count))
     for own, is_toxic in zip(present, toxic, strict=True):
         (in_toxic if is_toxic else in_clean)[own] += 1

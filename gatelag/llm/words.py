@@ -11,12 +11,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from gatelag.llm.arrays import Ragged, offsets_of
+from gatelag.llm.workers import in_slices
 
 SPACE = ord(" ")
 WORD_CHARACTERS = r"\p{L}\p{M}\p{N}"
 # Unicode has no letter or digit beyond its first four planes.
 _CODE_POINTS = 0x40000
 _SURROGATES = slice(0xD800, 0xE000)
+_BYTES_AT_ONCE = 2**20
 
 
 def _code_points(text: str) -> np.ndarray:
@@ -66,6 +68,16 @@ class Words:
 
     @classmethod
     def of(cls, texts: pa.Array) -> Self:
+        """Code points take many times the memory of the texts, so those are split a few at a time."""
+        parts = [cls._split(texts[some]) for some in in_slices(texts, _BYTES_AT_ONCE)]
+        spellings, numbers = Ragged.joined([part.spellings for part in parts]).distinct()
+        by_part = Ragged(numbers, offsets_of(np.array([len(part.spellings) for part in parts])))
+        by_text = [Ragged(by_part[n][part.by_text.values], part.by_text.offsets) for n, part in enumerate(parts)]
+        starts, ends = np.concatenate([(part.starts, part.ends) for part in parts], axis=1)
+        return cls(spellings, Ragged.joined(by_text), starts, ends)
+
+    @classmethod
+    def _split(cls, texts: pa.Array) -> Self:
         folded = fold(texts)
         inside = folded.values != SPACE
         edges = np.flatnonzero(np.diff(inside, prepend=False))
@@ -73,4 +85,4 @@ class Words:
         spellings, numbers = Ragged(folded.values[inside], offsets_of(ends - starts)).distinct()
         by_text = Ragged(numbers, np.searchsorted(starts, folded.offsets))
         text_starts = np.repeat(folded.offsets[:-1], by_text.lengths)
-        return cls(_to_utf8(spellings), by_text, starts - text_starts, ends - text_starts)
+        return cls(_to_utf8(spellings), by_text, *((edge - text_starts).astype(np.int32) for edge in (starts, ends)))
