@@ -39,6 +39,7 @@ HARMLESS_LIFT = 4
 STEPS = 200
 STEP_WORDS = 2**15
 LEARNING_RATE = 0.7
+NEGLIGIBLE_WEIGHT = 0.005
 
 _RESULT = "score double, spans array<struct<start: int, end: int, marginal: double>>"
 
@@ -61,6 +62,7 @@ class ToxicityModel:
         texts, toxic = sample.draw(docs, labels, label)
         words = Words.of(texts)
         keys, features = _numbered_features(words)
+        pa.default_memory_pool().release_unused()
         tags = _blame_words(features, words.by_text, toxic, _independence(texts))
         return cls._fit_tags(keys, features, words.by_text, tags)
 
@@ -93,7 +95,8 @@ class ToxicityModel:
             gradient = np.append(by_feature, [errors.sum(), pairs_error])
             squares += gradient**2
             parameters += LEARNING_RATE * gradient / np.sqrt(squares)
-        return cls(keys, np.append(weights, 0.0).astype(np.float32), *shared.tolist())
+        used = np.abs(weights) >= NEGLIGIBLE_WEIGHT
+        return cls(keys[used], np.append(weights[used], 0.0).astype(np.float32), *shared.tolist())
 
     def tag(self, docs: DataFrame) -> DataFrame:
         """Add ``score``, the probability that some word of the text is toxic, and the offending ``spans``.
@@ -145,8 +148,9 @@ def _numbered_features(words: Words) -> tuple[np.ndarray, np.ndarray]:
 
 def _independence(texts: pa.Array) -> np.ndarray:
     """Weights by which near copies, most of which have the same smallest shingle, count as one witness."""
-    shingles = Similarity().shingles(texts)
-    _, groups, sizes = np.unique(shingles.reduce(np.minimum, shingles.values), return_inverse=True, return_counts=True)
+    sets = (Similarity().shingles(texts[some]) for some in workers.in_slices(texts, workers.CACHE_BYTES))
+    smallest = np.concatenate([shingles.reduce(np.minimum, shingles.values) for shingles in sets])
+    _, groups, sizes = np.unique(smallest, return_inverse=True, return_counts=True)
     return 1 / sizes[groups]
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from gatelag.sources import storage
 
 # Work that is done once for each distinct word gains from large batches; other work, from staying in the cache.
-BATCH_BYTES = 8 * 2**20
+BATCH_BYTES = 4 * 2**20
 CACHE_BYTES = 2**19
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PACKAGE = Path(__file__).parents[1]
