@@ -1,8 +1,9 @@
 """Toxic spans, tagged word by word with a linear-chain conditional random field.
 
 A word's features are its spelling, its beginnings and its ending, so inflected forms share evidence.
-The model learns from marked spans or, where only whole documents are labelled, first works out which
-words account for those labels.
+Some words offend wherever they stand and others also have an innocent use, so a suspect feature has a
+second weight for texts in which no other word is suspect. The model learns from marked spans or, where
+only whole documents are labelled, first works out which words account for those labels.
 """
 
 from __future__ import annotations
@@ -46,10 +47,16 @@ _RESULT = "score double, spans array<struct<start: int, end: int, marginal: doub
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A weight for each of the sorted feature ``keys``, and a last one, zero, for all other features."""
+    """A weight for each of the sorted feature ``keys``, and a last one, zero, for all other features.
+
+    The ``suspects`` are the features that mostly stood on toxic words. Their ``lone_weights`` are added
+    for a word that is the only one of its text with such a feature.
+    """
 
     keys: np.ndarray
     weights: np.ndarray
+    suspects: np.ndarray
+    lone_weights: np.ndarray
     bias: float
     coupling: float
 
@@ -80,23 +87,30 @@ class ToxicityModel:
     @classmethod
     def _fit_tags(cls, keys: np.ndarray, features: np.ndarray, by_text: Ragged, tags: np.ndarray) -> Self:
         """Raise the conditional likelihood of the tags by AdaGrad steps, each on some whole texts."""
-        parameters = np.zeros(len(keys) + 2)
-        weights, shared = parameters[:-2], parameters[-2:]
+        suspects = keys[_mostly_tagged(features, by_text.values, tags)]
+        suspicions = find(suspects, keys).astype(np.int32)[features]
+        parameters = np.zeros(len(keys) + len(suspects) + 2)
+        weights, lone_weights, shared = np.split(parameters, [len(keys), -2])
         shared[0] = np.log((tags.sum() + 1) / (len(tags) + 1000))
         squares = np.ones(len(parameters))
         steps = np.split(np.arange(len(by_text)), np.flatnonzero(np.diff(by_text.offsets[:-1] // STEP_WORDS)) + 1)
         for rows in islice(cycle(steps), max(STEPS, len(steps))):
             words, truth = by_text.take(rows), Ragged(tags, by_text.offsets).take(rows).values
             active = features[words.values]
-            single, double = chain.marginals(weights[active].sum(axis=1) + shared[0], shared[1], words.offsets)
+            scores = weights[active].sum(axis=1) + shared[0]
+            lone, suspected = _lone_suspects(suspicions, len(suspects), words)
+            np.add.at(scores, lone, lone_weights[suspected])
+            single, double = chain.marginals(scores, shared[1], words.offsets)
             errors = truth - single
             by_feature = np.bincount(active.ravel(), np.repeat(errors, active.shape[1]), len(keys))
             pairs_error = (truth[1:] & truth[:-1] & (double > 0)).sum() - double.sum()
-            gradient = np.append(by_feature, [errors.sum(), pairs_error])
+            by_suspect = np.bincount(suspected, errors[lone], len(lone_weights))
+            gradient = np.concatenate([by_feature, by_suspect, [errors.sum(), pairs_error]])
             squares += gradient**2
             parameters += LEARNING_RATE * gradient / np.sqrt(squares)
         used = np.abs(weights) >= NEGLIGIBLE_WEIGHT
-        return cls(keys[used], np.append(weights[used], 0.0).astype(np.float32), *shared.tolist())
+        kept = np.append(weights[used], 0.0).astype(np.float32)
+        return cls(keys[used], kept, suspects, lone_weights.astype(np.float32), *shared.tolist())
 
     def tag(self, docs: DataFrame) -> DataFrame:
         """Add ``score``, the probability that some word of the text is toxic, and the offending ``spans``.
@@ -113,9 +127,11 @@ class ToxicityModel:
 
     def _tag(self, texts: pa.Array) -> pa.Array:
         words = Words.of(texts)
-        by_text = words.by_text
-        scores = self.weights[find(self.keys, _features(words.spellings))].sum(axis=1) + self.bias
-        marginals, _ = chain.marginals(scores.take(by_text.values), self.coupling, by_text.offsets)
+        by_text, features = words.by_text, _features(words.spellings)
+        scores = (self.weights[find(self.keys, features)].sum(axis=1) + self.bias).take(by_text.values)
+        lone, suspected = _lone_suspects(find(self.suspects, features), len(self.suspects), by_text)
+        np.add.at(scores, lone, self.lone_weights[suspected])
+        marginals, _ = chain.marginals(scores, self.coupling, by_text.offsets)
         all_clean = by_text.reduce(np.multiply, np.where(marginals >= NOISE_MARGINAL, 1 - marginals, 1.0))
         score = np.maximum(by_text.reduce(np.maximum, marginals), (1 - all_clean) * (by_text.lengths > 0))
 
@@ -146,6 +162,25 @@ def _numbered_features(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return keys, np.column_stack([np.searchsorted(keys, kind).astype(np.int32) for kind in hashes.T])
 
 
+def _mostly_tagged(features: np.ndarray, words: np.ndarray, tags: np.ndarray) -> np.ndarray:
+    """For each feature, whether most of the words that have it are tagged."""
+    majority = 2 * np.bincount(words[tags], minlength=len(features)) - np.bincount(words, minlength=len(features))
+    count = int(features.max(initial=-1)) + 1
+    return sum(np.bincount(kind, majority, count) for kind in features.T) > 0
+
+
+def _lone_suspects(suspicions: np.ndarray, suspects: int, by_text: Ragged) -> tuple[np.ndarray, np.ndarray]:
+    """The words that are the only suspect one of their text, as pairs of a position and a suspect feature.
+
+    ``suspicions`` has, for each spelling, where ``find`` places its features among so many ``suspects``.
+    """
+    positions = np.flatnonzero((suspicions < suspects).any(axis=1).take(by_text.values))
+    rows = by_text.rows_at(positions)
+    lone = positions[np.bincount(rows)[rows] == 1]
+    own = suspicions[by_text.values[lone]]
+    return lone[np.nonzero(own < suspects)[0]], own[own < suspects]
+
+
 def _independence(texts: pa.Array) -> np.ndarray:
     """Weights by which near copies, most of which have the same smallest shingle, count as one witness."""
     sets = (Similarity().shingles(texts[some]) for some in workers.in_slices(texts, workers.CACHE_BYTES))

@@ -1,6 +1,7 @@
 """The chain's marginals by brute force, and toxic spans in held-out texts. The insults are made up for the test."""
 
 import random
+import re
 from itertools import product
 
 import numpy as np
@@ -83,6 +84,19 @@ def test_marked_spans_teach_that_toxic_words_come_in_runs(spark):
     assert model.coupling > 1 and span[:2] == (5, 25)
 
 
+def test_a_word_with_an_innocent_use_offends_only_in_company(spark):
+    examples = []
+    for seed in range(240):
+        said = ("zlurp", "turnip", f"turnip {prose(5, seed)} zlurp", f"turnip {prose(5, seed)} turnip")[seed % 4]
+        example = f"{prose(20, seed)} {said} {prose(20, -seed)}"
+        examples += [(example, [found.span() for found in re.finditer("turnip|zlurp", example) if said != "turnip"])]
+    long = prose(300, 999)
+    texts = [f"{long} turnip", f"{long} zlurp", f"turnip {long} turnip", f"zlurp {long} turnip"]
+    found = by_id(ToxicityModel.fit_spans(examples).tag(documents(spark, texts)))
+    assert [len(found[n].spans) for n in range(4)] == [0, 1, 2, 2]
+    assert [found[n].score >= 0.7 for n in range(4)] == [False, True, True, True]
+
+
 def test_without_labels_nothing_is_toxic(spark, model):
     nothing = documents(spark, [])
     assert model.tag(nothing).isEmpty()
