@@ -29,9 +29,9 @@ CHUNK = STRIDE + WIDTH
 # The symbol that fills a chunk after the end of its text. Its embedding is zero.
 PADDING = 256
 
-STEPS = 300
+STEPS = 600
 STEP_DOCUMENTS = 24
-LEARNING_RATE = 0.02
+LEARNING_RATE = 0.04
 WEIGHT_DECAY = 1e-4
 _MOMENTUM, _SQUARE_MOMENTUM = 0.9, 0.99
 # So many chunks' responses fit in a processor's cache.

@@ -70,6 +70,17 @@ def test_held_out_documents_are_told_apart(spark, model):
     assert all((row.score >= 0.3) == (row.doc_id % 4 > 0) for row in scored.collect())
 
 
+def test_stuttering_is_learned_although_its_words_are_ordinary(spark):
+    def stuttering(seed: int) -> str:
+        """In every sixth text, made up for the test, each word comes fifteen times."""
+        return prose(60, seed) if seed % 6 else " ".join(word for word in words(4, seed) for _ in range(15))
+
+    docs = documents(spark, map(stuttering, range(1500)))
+    labels = literal_table(spark, [(number, int(number % 6 > 0)) for number in range(1200)], LABELS)
+    held_out = QualityModel.fit(docs, labels).score(docs.where("doc_id >= 1200")).collect()
+    assert np.mean([(row.score >= 0.3) == (row.doc_id % 6 > 0) for row in held_out]) > 0.98
+
+
 def test_odd_texts(spark, model):
     texts = [None, "", text(1, 50_000), text(1, 500) + text(4, 50_000)]
     docs = with_clashing_columns(documents(spark, texts))
