@@ -49,7 +49,10 @@ def find_near_duplicates(
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The document with the smallest id of each group, with its columns as they are."""
+    """The document with the smallest id of each group, with its columns as they are.
+
+    Rows without an id or without words stay. Rows that repeat an id stay or go together.
+    """
     _, roots = _components(docs, similarity, BLOCK_DOCUMENTS)
     return roots.join(docs, ["doc_id"], "left_anti").to(docs.schema)
 
