@@ -16,6 +16,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # One open file per month spares the curated table a sort before it is written.
     "spark.sql.maxConcurrentOutputFileWriters": "12",
+    # With ICU, a JVM's first change of case builds a table of all code points, while every other task waits.
+    "spark.sql.icu.caseMappings.enabled": "false",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
