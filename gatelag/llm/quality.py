@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from gatelag.llm import workers
 from gatelag.llm.arrays import Ragged, offsets_of, ranges
 from gatelag.llm.sample import Sample
+from gatelag.llm.saved import Saveable
 
 EMBEDDING = 4
 WIDTH = 8
@@ -60,7 +61,7 @@ class Chunks:
 
 
 @dataclass(frozen=True)
-class QualityModel:
+class QualityModel(Saveable):
     embeddings: np.ndarray
     filters: np.ndarray
     filter_biases: np.ndarray

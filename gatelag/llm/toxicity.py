@@ -21,6 +21,7 @@ from gatelag.llm import chain, workers
 from gatelag.llm.arrays import Ragged, find, hash_spans, lists_by_row, ranges, sorted_set, struct_array
 from gatelag.llm.minhash import Similarity
 from gatelag.llm.sample import Sample
+from gatelag.llm.saved import Saveable
 from gatelag.llm.words import Words
 
 THRESHOLD = 0.7
@@ -46,7 +47,7 @@ _RESULT = "score double, spans array<struct<start: int, end: int, marginal: doub
 
 
 @dataclass(frozen=True)
-class ToxicityModel:
+class ToxicityModel(Saveable):
     """A weight for each of the sorted feature ``keys``, and a last one, zero, for all other features.
 
     The ``suspects`` are the features that mostly stood on toxic words. Their ``lone_weights`` are added

@@ -90,6 +90,12 @@ def test_odd_texts(spark, model):
     assert found[2].score > 0.7 and found[3].score < 0.3
 
 
+def test_a_saved_model_scores_alike(spark, model, tmp_path):
+    path, docs = str(tmp_path / "quality.npz"), documents(spark, TEXTS)
+    model.save(spark, path)
+    assert by_id(QualityModel.load(spark, path).score(docs)) == by_id(model.score(docs))
+
+
 def test_without_labels_every_text_is_undecided(spark, model):
     nothing = documents(spark, [])
     assert model.score(nothing).isEmpty()

@@ -7,7 +7,9 @@ from itertools import product
 import numpy as np
 import pytest
 
+from gatelag.errors import InputError
 from gatelag.llm import chain
+from gatelag.llm.quality import QualityModel
 from gatelag.llm.toxicity import ToxicityModel
 from gatelag.operators.columns import literal_table
 from tests.comparing import physical_plan, rows
@@ -97,6 +99,16 @@ def test_a_word_with_an_innocent_use_offends_only_in_company(spark):
     assert [found[n].score >= 0.7 for n in range(4)] == [False, True, True, True]
 
 
+def test_a_saved_model_tags_alike_and_is_neither_replaced_nor_mistaken(spark, model, tmp_path):
+    path, docs = str(tmp_path / "toxicity.npz"), documents(spark, map(text, range(1000, 1020)))
+    model.save(spark, path)
+    assert by_id(ToxicityModel.load(spark, path).tag(docs)) == by_id(model.tag(docs))
+    with pytest.raises(InputError, match="exists already"):
+        model.save(spark, path)
+    with pytest.raises(InputError, match="holds no QualityModel"):
+        QualityModel.load(spark, path)
+
+
 def test_without_labels_nothing_is_toxic(spark, model):
     nothing = documents(spark, [])
     assert model.tag(nothing).isEmpty()
