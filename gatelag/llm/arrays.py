@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -28,6 +28,12 @@ def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
 
 
+def steps(total: int, size: int) -> Iterator[slice]:
+    """Slices that cover ``total`` items, each with at most ``size`` of them but at least one."""
+    size = max(size, 1)
+    return (slice(start, min(start + size, total)) for start in range(0, total, size))
+
+
 def sorted_set(values: np.ndarray) -> np.ndarray:
     """The different values, by sorting, which for integers takes less time and memory than ``np.unique``."""
     ordered = np.sort(values, axis=None)

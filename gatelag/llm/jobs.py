@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatelag.llm import boilerplate, decontamination, licences, sharding, tokenization, top_k, toxicity
+from gatelag.llm import boilerplate, decontamination, licences, sharding, spelling, tokenization, top_k, toxicity
 from gatelag.llm.corpus import in_fold, read_corpus_table
 from gatelag.llm.language import LanguageModel
 from gatelag.llm.minhash import Similarity
 from gatelag.llm.near_duplicates import find_near_duplicates
+from gatelag.llm.neighbours import NeighbourIndex
+from gatelag.llm.periodic_runs import Repetition, collapse_runs
 from gatelag.llm.quality import QualityModel
 from gatelag.sources.storage import output_folder
 
@@ -95,3 +97,29 @@ def strip_boilerplate(spark: SparkSession, data_dir: str, max_ratio: float = boi
     """Return every document without the lines that its source repeats on too many of its documents."""
     stripped = boilerplate.drop_boilerplate(read_corpus_table(spark, data_dir), "source", max_ratio)
     return stripped.select("doc_id", "source", "text", "lines_dropped")
+
+
+def group_spellings(spark: SparkSession, data_dir: str, min_count: int = spelling.MIN_COUNT) -> DataFrame:
+    """Give each word of the documents the far more frequent word of which it is a spelling variant, if there is one."""
+    words = spelling.words_of(read_corpus_table(spark, data_dir))
+    return spelling.group_variants(spelling.count_words(words, min_count=min_count))
+
+
+def collapse_loops(spark: SparkSession, data_dir: str, min_words: int = Repetition.min_words) -> DataFrame:
+    """Return every document with the stretches that repeat themselves cut back, and say where those were."""
+    collapsed = collapse_runs(read_corpus_table(spark, data_dir), Repetition(min_words), collapsed_as="text")
+    return collapsed.select("doc_id", "text", "runs")
+
+
+def find_neighbours(
+    spark: SparkSession, data_dir: str, k: int = 5, query_every: int = 50, output_dir: str | None = None
+) -> DataFrame:
+    """For each embedding whose id is a multiple of ``query_every``, find the ``k`` nearest by cosine.
+
+    With a folder, also save the index there.
+    """
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    index = NeighbourIndex.build(embeddings)
+    if output_dir:
+        index.save(output_folder(spark, data_dir, output_dir))
+    return index.search(embeddings.where(F.col("vec_id") % query_every == 0), k)
