@@ -19,3 +19,7 @@ class DuplicateKeyError(InputError):
 
 class NotConvergedError(ArithmeticError):
     """An iterative fit ran out of passes."""
+
+
+class ConcurrentWriteError(RuntimeError):
+    """Two writers tried to change a log or a saved model at once. The later one has changed nothing."""

@@ -19,6 +19,9 @@ UNKNOWN_NAME = "Desconocido"
 
 _ISO_DATE = r"\A(?!0000)\d{4}-\d{2}-\d{2}\z"
 
+MICROS_PER_HOUR = 3_600_000_000
+MICROS_PER_DAY = 24 * MICROS_PER_HOUR
+
 
 def _name(number: ColumnOrName, names: tuple[str, ...]) -> Column:
     number = as_column(number)
@@ -42,3 +45,8 @@ def month_of_date(text: ColumnOrName) -> Column:
     """The month of a real date written yyyy-MM-dd, else null."""
     text = as_column(text)
     return F.when(text.rlike(_ISO_DATE), F.month(text.try_cast("date")))
+
+
+def start_of_span(timestamp: ColumnOrName, micros: int) -> Column:
+    """The start of a timestamp's UTC hour, day or other span, in microseconds since 1970, whatever the session's zone."""
+    return F.unix_micros(timestamp) - F.pmod(F.unix_micros(timestamp), F.lit(micros))

@@ -15,7 +15,9 @@ from gatelag.sources import storage
 from gatelag.sources.tables import table_path, write_table
 
 BROADCAST_LIMIT_SETTING = "spark.gatelag.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 256 * 2**20
+# Without that setting, a table may take this share of the driver's heap, as a plan holds several, up to this size.
+HEAP_SHARE = 1 / 16
+MAX_BROADCAST_BYTES = 256 * 2**20
 
 # Files smaller than the limit by this factor fit however well they compress.
 WORST_COMPRESSION = 256
@@ -24,6 +26,14 @@ ROW_BYTES = 48
 COLUMN_BYTES = 16
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that one broadcast table may take in memory."""
+    if (chosen := spark.conf.get(BROADCAST_LIMIT_SETTING, None)) is not None:
+        return int(chosen)
+    heap = getattr(spark._jvm, "java.lang.Runtime").getRuntime().maxMemory()
+    return min(int(heap * HEAP_SHARE), MAX_BROADCAST_BYTES)
+
+
 @dataclass(frozen=True)
 class Lookup:
     """A stored table that is broadcast when its size allows and shuffled otherwise."""
@@ -65,7 +75,7 @@ class Lookup:
         """
         if self.whole is not None and self.whole.fits_broadcast:
             return True
-        limit = int(self.table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+        limit = broadcast_limit(self.table.sparkSession)
         return limit > 0 and (self.stored_bytes * WORST_COMPRESSION <= limit or self._bytes_in_memory() <= limit)
 
     def _bytes_in_memory(self) -> int:

@@ -15,11 +15,11 @@ from gatelag.sources.tables import find_table, read_table
 
 
 def load_table_with_catalogues(
-    spark: SparkSession, data_dir: str, name: str, needed: Iterable[str]
+    spark: SparkSession, data_dir: str, name: str, needed: Iterable[str], first_rows: int | None = None
 ) -> tuple[DataFrame, Catalogues]:
     """A table of flights as it is stored, and the catalogues of its folder."""
     flights, catalogues = in_parallel(
-        lambda: read_table(spark, data_dir, name, needed), lambda: Catalogues.read(spark, data_dir)
+        lambda: read_table(spark, data_dir, name, needed, first_rows), lambda: Catalogues.read(spark, data_dir)
     )
     return flights, catalogues
 

@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import json
+import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,13 +17,17 @@ from gatelag.errors import InputError, MissingInputError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# What this run has made under names of its own. Nothing else is ever deleted.
+_made_here: set[str] = set()
+_scratch: ContextVar[list[str] | None] = ContextVar("scratch", default=None)
+
 
 def child(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -50,6 +58,19 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder, without those that Spark takes for hidden. A missing folder has none."""
+    file_system, location = _resolve(spark, folder)
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    return sorted(name for entry in entries if not (name := entry.getPath().getName()).startswith(("_", ".")))
+
+
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a file or a folder to a path that does not exist yet."""
+    tools = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
+    tools.copy(*_resolve(spark, source), *_resolve(spark, target), False, False, spark._jsc.hadoopConfiguration())
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small file, such as a marker or a manifest."""
     file_system, location = _resolve(spark, path)
@@ -68,6 +89,19 @@ def write_json(spark: SparkSession, path: str, content: Any) -> None:
     write_text(spark, path, json.dumps(content, indent=2) + "\n")
 
 
+def publish_json(spark: SparkSession, path: str, content: Any) -> bool:
+    """Make a new file appear whole or not at all, by renaming a hidden draft. False if the name is taken."""
+    file_system, location = _resolve(spark, path)
+    if file_system.exists(location):
+        return False
+    draft = child(path.rpartition("/")[0], f"_draft-{uuid.uuid4().hex}")
+    write_json(spark, draft, content)
+    if file_system.exists(location) or not file_system.rename(_resolve(spark, draft)[1], location):
+        return False
+    _made_here.add(path)
+    return True
+
+
 def read_json(spark: SparkSession, path: str, what: str) -> Any:
     require(spark, path, what)
     file_system, location = _resolve(spark, path)
@@ -88,19 +122,58 @@ def require(spark: SparkSession, path: str, what: str) -> str:
 def shared_folder(spark: SparkSession) -> str:
     """This application's own folder below ``spark.checkpoint.dir``.
 
-    Only a local session may go without the setting: it then gets a temporary folder.
+    Without that setting, a session on one machine gets a temporary folder. A cluster falls back to its
+    warehouse, unless that lies on one machine's disk.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not folder and not context.master.startswith("local"):
-            raise MissingInputError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="gatelag-"))
+        context.setCheckpointDir(spark.conf.get(CHECKPOINT_SETTING, None) or _fallback_folder(spark))
     return context.getCheckpointDir()
 
 
+def _fallback_folder(spark: SparkSession) -> str:
+    if re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        return tempfile.mkdtemp(prefix="gatelag-")
+    warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+    if not warehouse or warehouse.startswith("file:"):
+        raise MissingInputError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+    return child(warehouse, "gatelag-scratch")
+
+
+def new_folder(parent: str, purpose: str) -> str:
+    """A path that nothing else uses, and that this run may therefore ``release``."""
+    path = child(parent, f"{purpose}-{uuid.uuid4().hex}")
+    _made_here.add(path)
+    return path
+
+
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
-    return child(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
+    """A new folder in the shared one. It lasts as long as the ``scratch_space`` that it is made in, if any."""
+    path = new_folder(shared_folder(spark), purpose)
+    if (made := _scratch.get()) is not None:
+        made.append(path)
+    return path
+
+
+def release(spark: SparkSession, path: str) -> None:
+    """Delete a folder or a published file if this very run made it. Any other path is left alone."""
+    if path in _made_here:
+        _made_here.discard(path)
+        file_system, location = _resolve(spark, path)
+        file_system.delete(location, True)
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Release, at the end of the block, the fresh folders that this thread made in it."""
+    made: list[str] = []
+    token = _scratch.set(made)
+    try:
+        yield
+    finally:
+        _scratch.reset(token)
+        for path in made:
+            release(spark, path)
 
 
 def output_folder(spark: SparkSession, data_dir: str, output_dir: str | None) -> str:

@@ -8,16 +8,18 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from gatelag.errors import MissingInputError
+from gatelag.errors import InputError, MissingInputError
 from gatelag.functions.numbers import parse_number
 from gatelag.operators.columns import require_columns
 from gatelag.sources import storage
+from gatelag.sources.manifest import ADDED_BY, Manifest
 from gatelag.sources.schemas import TABLES, Schema, ddl
 
 CSV_OPTIONS = {
@@ -54,18 +56,40 @@ def locate_table(spark: SparkSession, folder: str, name: str) -> str:
     return path
 
 
-def read_table(spark: SparkSession, folder: str, name: str, required: Iterable[str] | None = None) -> DataFrame:
+def read_table(
+    spark: SparkSession, folder: str, name: str, required: Iterable[str] | None = None, first_rows: int | None = None
+) -> DataFrame:
     """Read a table in its declared types, with lower-case column names.
 
     Stops unless the ``required`` columns, by default all declared ones, are there. Columns that
     are not declared stay as they are stored. Reading CSV fails at a file whose header differs from
     the others and at a line with too few or too many cells.
+
+    With ``first_rows``, only so many rows of a CSV table are read, from its files in the order of their names.
     """
     path = locate_table(spark, folder, name)
+    if first_rows is not None:
+        return _as_declared(_first_rows(spark, path, name, required, first_rows), TABLES[name])
     rows, stored = _inspect(spark, path, name, required)
     if rows is None or rows.dtypes != list(stored.items()):
         rows = _load(spark.read, path, stored)
-    return _as_declared(rows, TABLES[name])
+    return _as_declared(rows.drop(ADDED_BY) if ADDED_BY in stored else rows, TABLES[name])
+
+
+def _first_rows(spark: SparkSession, path: str, name: str, required: Iterable[str] | None, wanted: int) -> DataFrame:
+    """One task reads a file's splits in their order and stops at the last row wanted. Later files are not opened."""
+    if wanted < 0 or not path.endswith(".csv"):
+        raise InputError(f"cannot read the first {wanted} rows of {path}: that takes a CSV table and a count from 0 up")
+    is_folder = storage.is_folder(spark, path)
+    files = [storage.child(path, file) for file in storage.names_in(spark, path)] if is_folder else [path]
+    stored, parts = None, []
+    for file in filter(lambda file: storage.size_in_bytes(spark, file), files):
+        stored = stored or _inspect(spark, path, name, required, file)[1]
+        parts.append(materialize(_load(spark.read, path, stored, file).coalesce(1).limit(wanted)))
+        wanted -= parts[-1].count()
+        if not wanted:
+            break
+    return reduce(DataFrame.union, parts) if parts else _load(spark.read, path, TABLES[name])
 
 
 def stream_table(
@@ -77,6 +101,8 @@ def stream_table(
 ) -> DataFrame:
     """Follow a table as files are added to it, with the same checks and types as ``read_table``."""
     path = locate_table(spark, folder, name)
+    if Manifest.read(spark, path).number:
+        raise InputError(f"{path} is a log whose files get merged, so following those would repeat its rows")
     _, stored = _inspect(spark, path, name, required)
     if not storage.is_folder(spark, path):
         # The file source takes a folder or a pattern; braces make a pattern of a single file.
@@ -86,7 +112,7 @@ def stream_table(
 
 
 def _inspect(
-    spark: SparkSession, path: str, name: str, required: Iterable[str] | None
+    spark: SparkSession, path: str, name: str, required: Iterable[str] | None, file: str | None = None
 ) -> tuple[DataFrame | None, Schema]:
     """The table as a Parquet footer or CSV header describes it, if it has files, and the types to read it in.
 
@@ -95,7 +121,7 @@ def _inspect(
     """
     declared = TABLES[name]
     try:
-        rows = _load(spark.read, path)
+        rows = _load(spark.read, path, file=file)
     except AnalysisException as error:
         if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
             return None, declared
@@ -105,11 +131,15 @@ def _inspect(
     return rows, stored | {column: "timestamp" for column in stored if declared.get(column) == "timestamp"}
 
 
-def _load(reader: DataFrameReader | DataStreamReader, path: str, schema: Schema | None = None) -> DataFrame:
+def _load(
+    reader: DataFrameReader | DataStreamReader, path: str, schema: Schema | None = None, file: str | None = None
+) -> DataFrame:
+    """The table at the path, or one ``file`` of it. Of a log, only the files that its manifest lists count."""
     reader = reader.schema(ddl(schema)) if schema else reader
-    if path.endswith(".parquet"):
-        return reader.parquet(path)
-    return reader.options(**CSV_OPTIONS, **STRICT_CSV, multiLine=_may_have_line_breaks(path)).csv(path)
+    if path.endswith(".csv"):
+        return reader.options(**CSV_OPTIONS, **STRICT_CSV, multiLine=_may_have_line_breaks(path)).csv(file or path)
+    manifest = Manifest.read(SparkSession.active(), path)
+    return reader.parquet(*(listed.path(path) for listed in manifest.files)) if manifest.number else reader.parquet(path)
 
 
 def _may_have_line_breaks(path: str) -> bool:
