@@ -45,19 +45,24 @@ def _unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.concat(inside, F.regexp_extract(field, _QUOTED_FIELD, 2))).otherwise(field)
 
 
-def file_layouts(lines: DataFrame) -> DataFrame:
-    """One row per file: what its header, the lowest line, offers and where each column stands."""
-    header, names = F.col("header"), F.col("names")
+def file_headers(lines: DataFrame) -> DataFrame:
+    """One row per file: its ``header``, the lowest line, with the ``names`` in it, and its lines that are not empty."""
+    header = F.col("header")
     files = lines.groupBy("file_name").agg(
         F.min("line_no").alias("header_line_no"),
         F.min_by("line", "line_no").alias("header"),
         F.count_if(F.col("line") != "").alias("filled_lines"),
     )
+    # A quote that never closes takes the rest of the header into one name.
+    return files.withColumn("names", F.coalesce(split_fields(header), split_fields(F.concat(header, F.lit('"')))))
+
+
+def file_layouts(lines: DataFrame) -> DataFrame:
+    """One row per file: what its header offers and where each column stands."""
+    header, names = F.col("header"), F.col("names")
     offered = F.when(F.array_contains(names, DATE), F.array_append(names, "MONTH")).otherwise(names)
     lacking = F.array_except(F.lit(list(REQUIRED)), offered)
-    # A quote that never closes takes the rest of the header into one name.
-    split = F.coalesce(split_fields(header), split_fields(F.concat(header, F.lit('"'))))
-    return files.withColumn("names", split).select(
+    return file_headers(lines).select(
         "file_name",
         "header_line_no",
         F.size(names).alias("header_fields"),

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from gatelag.curation import extracts, validity
 from gatelag.curation.catalogues import CODE, clean_airports
 from gatelag.curation.curated import CURATED_TABLE, PASSED_THROUGH, RAW_COLUMNS_NEEDED, curate
+from gatelag.curation.untyped import UntypedFiles
 from gatelag.operators import profiling
 from gatelag.operators.columns import require_unique
 from gatelag.operators.concurrency import in_parallel
@@ -26,15 +27,16 @@ SKIPPED_FILES_LOGGED = 20
 
 
 def etl_flights_clean(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, csv: bool = False
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, csv: bool = False, first_rows: int | None = None
 ) -> DataFrame:
     """Build the curated flight table from the raw flights and both catalogues, in one scan and no shuffle.
 
     The output folder also gets the cleaned catalogues and ``etl_report.json``, which makes it a
     data folder for every report and training job. With ``csv``, the table is exported as well.
+    For a trial run on CSV flights, ``first_rows`` reads only so many of them.
     """
     folder = output_folder(spark, data_dir, output_dir)
-    flights, catalogues = load_table_with_catalogues(spark, data_dir, "flights", RAW_COLUMNS_NEEDED)
+    flights, catalogues = load_table_with_catalogues(spark, data_dir, "flights", RAW_COLUMNS_NEEDED, first_rows)
     catalogues.require_unique()
     integrity = Observation()
     curated, patched, _ = in_parallel(
@@ -128,3 +130,16 @@ def ingest_flight_csv(spark: SparkSession, data_dir: str, output_dir: str | None
     for file in skipped:
         log.warning("skipped %s, which lacks %s", file.file_name, file.missing_required)
     return loaded
+
+
+def load_untyped_csv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, first_rows: int | None = None
+) -> DataFrame:
+    """Load each CSV extract with all its columns, in the types that fit all its rows, and report on every column.
+
+    The files become tables in ``<output_dir>/files``. With ``first_rows``, only so many rows of each are loaded.
+    """
+    folder = output_folder(spark, data_dir, output_dir)
+    files = UntypedFiles.load(_extract_lines(spark, data_dir), first_rows)
+    files.write_tables(child(folder, "files"))
+    return write_table(files.report, folder, "loaded_columns")
