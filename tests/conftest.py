@@ -4,6 +4,9 @@ from pathlib import Path
 import pandas as pd
 import pytest
 
+from gatelag.features import sets
+from gatelag.models import recipes
+from gatelag.plans.inputs import load_flights
 from gatelag.plans.training import model_folder, train_delay_model
 from gatelag.session import build_session
 from tests.building import SMALL_BOOSTING, data_folder, flights_with_signal, odd_tables
@@ -72,6 +75,12 @@ def signal_data(tmp_path_factory) -> str:
     return data_folder(tmp_path_factory.mktemp("signal"), **(odd_tables() | {"flights": flights_with_signal(3000)}))
 
 
+@pytest.fixture(scope="session")
+def prepared(spark, signal_data):
+    """The production model's feature set and training set for those flights."""
+    return recipes.prepare(load_flights(spark, signal_data), sets.production)
+
+
 @pytest.fixture(scope="session")
 def production_run(spark, signal_data, tmp_path_factory) -> tuple[str, pd.DataFrame]:
     """The folder of a small production model, and its validation scores."""
