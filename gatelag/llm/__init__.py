@@ -5,6 +5,6 @@ on them. Unless an operator says otherwise:
 
 - a null text is treated like an empty one, and a text of any length is processed whole;
 - rows that repeat an id are copies of one document, and each of them gets that document's result;
-- other columns are never read, so their names do not matter, and one named like an output is replaced;
+- other columns are never read, and stay unless the caller gives an output the same name;
 - an empty table gives an empty result with the usual columns.
 """

@@ -15,8 +15,8 @@ from gatelag.operators.lookup import Lookup
 from gatelag.sources.tables import materialize
 
 MAX_RATIO = 0.02
-# On a small site, two pages that happen to be copies would otherwise lose all their lines.
-MIN_PAGES = 3
+# A line that is on one page only does not repeat, however few pages its site has.
+MIN_PAGES = 2
 _BLANKS = " \t\r"
 
 
@@ -39,7 +39,9 @@ def drop_boilerplate(
     Lines end at line feeds and are compared without the blanks around them. A line counts once for a
     page, however often it is there; repeated rows count as often as they occur. Blank lines always
     stay. Null and blank texts, and the texts of rows without a host, are returned as they are. A page
-    that had nothing but boilerplate is returned blank, or left out unless ``keep_emptied``.
+    that had nothing but boilerplate is returned blank, or left out unless ``keep_emptied``. On a very small
+    host that befalls two copies of a page; a higher ``min_pages`` spares them. Texts of any length are read
+    whole, other columns stay unless one is named ``count_as``, and no rows give no rows.
     """
     host = as_column(host).cast("string")
     # The result depends only on host and text; the id is there to spread copies over the tasks.

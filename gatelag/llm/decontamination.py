@@ -24,8 +24,9 @@ def find_quotations(
 
     ``benchmark`` has an integer ``item_id`` and a ``text``; rows that lack either are left out, and
     repeated ones count once. Offsets count characters of the original text from 0, the end excluded.
-    Null and empty texts quote nothing. A benchmark beyond ``block_chars`` is searched block after
-    block, each in a pass of its own, with the same result.
+    Null and empty texts quote nothing, texts of any length are searched whole, a repeated document repeats
+    its rows, other columns are ignored, and without documents or items there are no rows. A benchmark
+    beyond ``block_chars`` is searched block after block, each in a pass of its own, with the same result.
     """
     items = materialize(benchmark.select(F.col("item_id").cast("bigint").alias("item_id"), "text").dropna().distinct())
     blocks = max(math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 0) / block_chars), 1)

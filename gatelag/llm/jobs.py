@@ -41,8 +41,9 @@ def shard_documents(spark: SparkSession, data_dir: str, shards: int = 24, output
     docs = read_corpus_table(spark, data_dir)
     text = F.coalesce("text", F.lit(""))
     size = F.octet_length(text).cast("bigint") + RECORD_OVERHEAD_BYTES
-    metadata = docs.select("doc_id", "lang", size.alias("size"), F.crc32(text).alias("text_crc32"))
-    assignment = sharding.assign_shards(metadata, ("lang", "size"), shards, group="text_crc32")
+    hashes = F.crc32(text).alias("text_crc32"), F.xxhash64("text").alias("text_hash")
+    metadata = docs.select("doc_id", "lang", size.alias("size"), *hashes)
+    assignment = sharding.assign_shards(metadata, ("lang", "size"), shards, group="text_hash")
     if output_dir:
         sharding.write_shards(docs, assignment, output_folder(spark, data_dir, output_dir))
     law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
@@ -66,7 +67,7 @@ def find_licences(spark: SparkSession, data_dir: str, licence_dir: str | None =
     """List the licences that each document declares, among the built-in ones and those in a folder of licence files."""
     catalogue = licences.built_in_catalogue(spark)
     if licence_dir:
-        catalogue = catalogue.union(licences.read_catalogue(spark, licence_dir))
+        catalogue = catalogue.unionByName(licences.read_catalogue(spark, licence_dir), allowMissingColumns=True)
     return licences.scan_licences(read_corpus_table(spark, data_dir), catalogue)
 
 

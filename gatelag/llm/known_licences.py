@@ -54,6 +54,30 @@ FULL_TEXTS = {
     "BSD-3-Clause": f"{_BSD_CONDITIONS}\n\n{_BSD_THIRD_CONDITION}\n\n{_BSD_DISCLAIMER}",
 }
 
+# The canonical digests of the long licences' published texts. A second one is that of the text without its appendix,
+# up to "END OF TERMS AND CONDITIONS". A GNU text by itself grants no later version.
+LONG_TEXT_DIGESTS = (
+    ("Apache-2.0", "465c0b1710f277ed651a3b35aacd3e49cb686e679f396dd77faef754769697c8"),
+    ("Apache-2.0", "108472c690cd6c30d0f89b9d8902ac6eae5a43c1cf01710dc5389b04dada733a"),
+    ("Artistic-1.0-Perl", "b957a9eaec1e1099a1bd5608d0feda9339117271a9fc102abbc97540c1e790e7"),
+    ("CC0-1.0", "b721575ca5fb1bf68a95a5bfbee82f7452e409712204268fb6af0fa054b2d22a"),
+    ("GFDL-1.2-only", "497318a7e33174a8a27b368536c7fd1c447ae0f9f99f9dfab4a9ebd337d76d8e"),
+    ("GFDL-1.3-only", "23e329ed7f8ea863dc601957c828ce25db63783a6698d6a557bdee885fb77745"),
+    ("GPL-1.0-only", "9461693dd7fc5c1c15cf9244502750cd046a5aef3eae1989751830bf381abe04"),
+    ("GPL-1.0-only", "70afe20ecfc6b57f7c74ba084afc317b0520a992dddcfbe4d1c52ff500627724"),
+    ("GPL-2.0-only", "31768c1152b047155834cc1a0f0c4d145f6cc9b40424876239d28a5496b90d17"),
+    ("GPL-2.0-only", "a3f589f87e5e66c937e0ccc33fefa2e8f07b0e3beb3eee118dd2680851630342"),
+    ("GPL-3.0-only", "dee888173bb239acd58a90101ff8bf9131302652e88ca1f2218166df10efa22a"),
+    ("GPL-3.0-only", "3eee8e3cdf8e14ddf4eed100cc69bcf3adf85dd866a158e32d3bb07da441e4a3"),
+    ("LGPL-2.0-only", "347b1e28c50bb5df496ff18b869bc4bc454fede0f85376078aee6eab5827cf25"),
+    ("LGPL-2.0-only", "5fc27cf29b6c19bfa16d096eb1072c493c53ceb349926f060ec494a92bd04484"),
+    ("LGPL-2.1-only", "021bc7214c93c9da95200fe6aff09c166c0b114883642588754894bb43fd50d6"),
+    ("LGPL-2.1-only", "2c814fc50a59da57a687bd314b285dc10c2a68822f38f88c7bc92c8b61c4fcb2"),
+    ("LGPL-3.0-only", "ba577308abe7da05034be8725727c99439e61772d974631916be1aca9691176f"),
+    ("MPL-1.1", "7692f159700e29a4592085849389ac95ea70a75cb74047cbd8281733a934110b"),
+    ("MPL-2.0", "66689382d965f80af1044156114ff78f1478fea1aa215c4ea924d9d877068633"),
+)
+
 # The paragraphs with which the long licences ask to be announced in a file.
 _APACHE_HEADER = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
 compliance with the License. You may obtain a copy of the License at"""

@@ -66,20 +66,22 @@ class LanguageModel:
         languages = tuple(language for language, known in zip(sizes, learned, strict=True) if known)
         return cls(vocabulary, languages, np.log(documents / documents.sum()), _smoothed(expected[:, learned]))
 
-    def predict(self, docs: DataFrame) -> DataFrame:
-        """Add ``lang_pred``, the likeliest language of the whole text, and its posterior probability ``score``.
+    def predict(self, docs: DataFrame, language_as: str = "lang_pred", score_as: str = "score") -> DataFrame:
+        """Add the likeliest language of the whole text, and its posterior probability as the score.
 
         A text that is null or has no letter, or any text if the model knows no language, gets ``und`` and 0.
-        A tie goes to the first language in alphabetical order. Nothing is shuffled.
+        A tie goes to the first language in alphabetical order. Texts and words may have any length, though an
+        unbroken word takes a step for each byte. Each row, repeated or not, gets its own result and keeps its
+        other columns, unless one has the name of an output. No rows give no rows. Nothing is shuffled.
         """
         if not self.languages:
-            return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
+            return docs.withColumns({language_as: F.lit(UNDETERMINED), score_as: F.lit(0.0)})
         guess = workers.text_function(self._likeliest, "language string, posterior double")("text")
         readable = F.col("text").rlike(_HAS_LETTER)
-        return docs.withColumn("lang_pred", guess).withColumns(
+        return docs.withColumn(language_as, guess).withColumns(
             {
-                "lang_pred": F.when(readable, F.col("lang_pred.language")).otherwise(UNDETERMINED),
-                "score": F.when(readable, F.col("lang_pred.posterior")).otherwise(0.0),
+                language_as: F.when(readable, F.col(language_as)["language"]).otherwise(UNDETERMINED),
+                score_as: F.when(readable, F.col(language_as)["posterior"]).otherwise(0.0),
             }
         )
 

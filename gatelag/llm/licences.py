@@ -1,8 +1,8 @@
 """Licences recognised by the digest of their canonical text.
 
 The canonical form of a text has only its letters and digits, in lower case and in one spelling, without
-copyright lines and without the numbers of list items. So line breaks, comment marks, quotes and
-holders may differ, while a single changed word makes it another licence.
+copyright lines, the holders that its clauses name and the numbers of list items. So line breaks, comment
+marks, quotes and holders may differ, while a single changed word makes it another licence.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatelag.llm import workers
-from gatelag.llm.known_licences import known_texts
+from gatelag.llm.known_licences import LONG_TEXT_DIGESTS, known_texts
 from gatelag.llm.words import WORD_CHARACTERS
 from gatelag.operators.columns import literal_table
 from gatelag.operators.lookup import Lookup
@@ -52,15 +52,27 @@ EQUIVALENTS = {
 }
 _LINE_START = r"(?m)^[ \t#*/;!<>%-]*"
 # A line is a copyright line if a sign or a year follows the word; "copyright notice" may well start a line.
-_COPYRIGHT_LINE = r"(?:copyright[ \t:]*(?:©|\(c\)|\d{4}|[<\[{]y)|\(c\)[ \t]*\d{4}|©).*"
+_COPYRIGHT = r"(?:copyright[ \t:]*(?:©|\(c\)|\d{4}|[<\[{]y)|\(c\)[ \t]*\d{4}|©)"
+# A sentence that follows on the same line is kept if it opens like a notice.
+_NOTICE_AFTER_COPYRIGHT = (
+    rf"({_LINE_START}{_COPYRIGHT}.*?[.;])[ \t]+(licen[cs]e|released|distributed|available|this |content |spdx)"
+)
 _RESERVATION = r"(?:\n[^\pL\n]*all rights reserved[^\pL\n]*$)?"
 _LIST_ITEM = r"(?:[1-9][.)]|\((?:[1-9]|[a-z])\))[ \t]"
+# The words between which the BSD licences and their kin name the holder.
+_AROUND_HOLDER = (
+    ("neither the names? of", "nor the names"),
+    ("this software is provided by", "as is"),
+    ("in no event shall", "be liable"),
+)
+_HOLDERS = [rf"(?s)({before}).{{1,160}}?( {after})".replace(" ", "[^a-z0-9]+") for before, after in _AROUND_HOLDER]
 _ASCII_FILLERS = (string.punctuation + " \t").encode()
 
 
 def built_in_catalogue(spark: SparkSession) -> DataFrame:
-    """The common short licences, file headers and one-line notices, as ``licence`` and ``text``."""
-    return literal_table(spark, known_texts(), "licence string, text string")
+    """The common licences, file headers and one-line notices: each ``licence`` with a ``text`` or its ``digest``."""
+    entries = [(name, text, None) for name, text in known_texts()] + [(name, None, d) for name, d in LONG_TEXT_DIGESTS]
+    return literal_table(spark, entries, "licence string, text string, digest string")
 
 
 def read_catalogue(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,26 +85,34 @@ def scan_licences(docs: DataFrame, catalogue: DataFrame) -> DataFrame:
     """For each document: the ``digest`` of its canonical text, its ``licences``, and whether it ``is_licence_text``.
 
     The entire text is looked up, and so is each entire paragraph and line, since notices stand among
-    other text. ``licences`` is sorted, and has all names of a text that the catalogue lists twice.
-    A null text, or one without letters and digits, has the digest of nothing and matches nothing.
-    Repeated rows give one. Only matches and one row for each document are shuffled.
+    other text. ``licences`` is sorted, and has all names of a text that the catalogue lists twice. A text
+    that is a licence declares only that, whatever sample notices it holds. A null text, or one without
+    letters and digits, has the digest of nothing and matches nothing. Texts of any length count whole,
+    repeated rows give one, other columns are ignored, and no rows give no rows.
+
+    ``catalogue`` has a ``licence`` and its ``text``, or instead the ``digest`` that this function gives for
+    that text. Only matches and one row for each document are shuffled.
     """
-    known = _canonical(catalogue, "licence").select("licence", _unbroken(F.col("text")).alias("text"))
-    known = known.where("text != ''").groupBy(F.sha2("text", 256).alias("digest"))
-    digests = Lookup.of(known.agg(F.collect_set("licence").alias("licences")))
+    spelled = _canonical(catalogue, "licence").select("licence", _unbroken(F.col("text")).alias("text"))
+    known = spelled.where("text != ''").select("licence", F.sha2("text", 256).alias("digest"))
+    if "digest" in catalogue.columns:
+        known = known.union(catalogue.select("licence", "digest").dropna())
+    digests = Lookup.of(known.groupBy("digest").agg(F.collect_set("licence").alias("licences")))
 
     entire = F.array(_unbroken(F.col("text")))
     paragraphs = F.when(F.contains("text", F.lit("\n\n")), F.transform(F.split("text", "\n\n"), _unbroken))
     parts = F.concat(entire, paragraphs.otherwise(F.array()), F.split("text", "\n"))
     units = _canonical(docs, "doc_id").select("doc_id", F.posexplode(parts).alias("place", "unit"))
     units = units.select("doc_id", (F.col("place") == 0).alias("entire"), F.sha2("unit", 256).alias("digest"))
+    as_a_whole = F.any_value(F.when(F.col("entire"), F.col("licences")), True)
+    declared = F.coalesce(as_a_whole, F.array_distinct(F.flatten(F.collect_set("licences"))))
     return (
         digests.join(units, ["digest"])
         .where("entire OR licences IS NOT NULL")
         .groupBy("doc_id")
         .agg(
             F.min(F.when(F.col("entire"), F.col("digest"))).alias("digest"),
-            F.sort_array(F.array_distinct(F.flatten(F.collect_set("licences")))).alias("licences"),
+            F.sort_array(declared).alias("licences"),
             F.bool_or(F.col("entire") & F.col("licences").isNotNull()).alias("is_licence_text"),
         )
     )
@@ -110,9 +130,12 @@ def _unbroken(text: Column) -> Column:
 def _canonical_lines(texts: pa.Array) -> pa.Array:
     """The canonical texts, still with their line breaks."""
     texts = pc.replace_substring_regex(pc.utf8_lower(texts), r"\r\n?", "\n")
-    texts = pc.replace_substring_regex(texts, f"{_LINE_START}(?:{_COPYRIGHT_LINE}{_RESERVATION}|{_LIST_ITEM})", "")
-    varies = pc.match_substring_regex(texts, "|".join(EQUIVALENTS))
+    texts = pc.replace_substring_regex(texts, _NOTICE_AFTER_COPYRIGHT, "\\1\n\\2")
+    texts = pc.replace_substring_regex(texts, f"{_LINE_START}(?:{_COPYRIGHT}.*{_RESERVATION}|{_LIST_ITEM})", "")
+    varies = pc.match_substring_regex(texts, "|".join([*EQUIVALENTS, "neither", "provided", "liable"]))
     respelled = texts.filter(varies)
+    for holder in _HOLDERS:
+        respelled = pc.replace_substring_regex(respelled, holder, r"\1\2")
     for variant, standard in EQUIVALENTS.items():
         respelled = pc.replace_substring(respelled, variant, standard)
     texts = pc.replace_with_mask(texts, varies, respelled).cast(pa.binary())

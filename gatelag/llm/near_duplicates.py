@@ -1,6 +1,6 @@
 """Groups of near duplicates, found by b-bit MinHash and confirmed on full shingle sets.
 
-No step lists pairs, so a group of any size costs rows in proportion to its documents:
+No step lists pairs:
 
 1. One pass sketches the texts. Documents with equal sets go on as one.
 2. Documents that share a band key are candidates. The smallest id of a bucket is its *anchor*, and
@@ -11,15 +11,18 @@ No step lists pairs, so a group of any size costs rows in proportion to its docu
 4. Where a neighbourhood has several blocks, the documents that are not yet connected to its anchor
    meet all others in tiles of two blocks. That is the exact way for the rest, and it is empty for a
    group of close copies, however large.
+5. If those documents are many, as the pages of one template are, their tiles would grow with the square.
+   So they first form new neighbourhoods, around their rarest shingles, which loses no link.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatelag.llm import minhash, workers
@@ -32,6 +35,8 @@ from gatelag.sources.tables import materialize
 # A block holds about this many documents; a longer text counts as several, by its shingles.
 BLOCK_DOCUMENTS = 1024
 SHINGLES_PER_DOCUMENT = 1024
+# Meeting so many blocks costs a document less than ordering its shingles.
+FEW_BLOCKS = 4
 
 
 def find_near_duplicates(
@@ -41,7 +46,8 @@ def find_near_duplicates(
 
     ``component_id`` is the smallest id that a chain of similar texts leads to, and that document is
     ``kept``. A text without words, or null, is similar to none, and a row without an id is kept and
-    takes no part. ``block_documents`` steers the work, never the result.
+    takes no part. Texts of any length count whole, each repeat of a row gets that document's result, other
+    columns are ignored, and no rows give no rows. ``block_documents`` steers the work, never the result.
     """
     sketches, roots = _components(docs, similarity, block_documents)
     component = F.coalesce("root", "doc_id").alias("component_id")
@@ -75,7 +81,8 @@ def _components(docs: DataFrame, similarity: Similarity, block_documents: int) -
     large = Lookup.of(sizes.where("blocks > 1"))
     roots = connected_components(_links(_tiles_with_anchor(members, large), texts, similarity).union(copies))
     if not large.table.isEmpty():
-        tiles = _tiles_of_the_rest(large.join(members, ["anchor"], "left_semi"), roots, block_documents)
+        crowded = large.join(members, ["anchor"], "left_semi")
+        tiles = _tiles_of_the_rest(crowded, roots, texts, similarity, block_documents)
         roots = connected_components(_links(tiles, texts, similarity).union(roots.table))
     return sketches, roots.view(lambda table: table.toDF("doc_id", "root"))
 
@@ -99,19 +106,75 @@ def _tiles_with_anchor(members: DataFrame, large: Lookup) -> DataFrame:
     return placed.withColumns({"tile": F.xxhash64("anchor", "block"), "label": F.col("doc_id")})
 
 
-def _tiles_of_the_rest(members: DataFrame, roots: Lookup, block_documents: int) -> DataFrame:
-    """Number the blocks of the documents ``apart`` from their anchor first, and pair each of those with every block."""
+def _tiles_of_the_rest(
+    members: DataFrame, roots: Lookup, texts: DataFrame, similarity: Similarity, block_documents: int
+) -> DataFrame:
+    """Tiles in which all members of a neighbourhood meet that may be alike and are not connected yet."""
+    members = _with_active_blocks(members.withColumn("leads", F.lit(True)), roots, block_documents)
+    tiles = _active_against_all(members.where(F.col("active_blocks") <= FEW_BLOCKS))
+    many = members.where(F.col("active_blocks") > FEW_BLOCKS).select("doc_id", "n_shingles", "signature")
+    many = Lookup.of(many.dropDuplicates(["doc_id"]))
+    if many.table.isEmpty():
+        return tiles
+    regrouped = _around_rare_shingles(many.join(texts, ["doc_id"], "left_semi"), similarity)
+    regrouped = _with_active_blocks(many.join(regrouped, ["doc_id"], "inner"), roots, block_documents)
+    return tiles.unionByName(_active_against_all(regrouped))
+
+
+def _around_rare_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Neighbourhoods, as ``anchor``, ``doc_id`` and ``leads``, in one of which any two similar texts meet, one leading.
+
+    Let each set be ordered from its rarest shingle on. If two sets reach the similarity t, the first
+    shingle that they share has, with those after it, a share t of the larger set and 2t / (1 + t) of the
+    smaller one. That is where the smaller one leads. A template that is too small to link its pages never does.
+    """
+    as_lists = partial(_shingle_lists, similarity)
+    listed = workers.text_function(as_lists, "array<bigint>", workers.CACHE_BYTES)("text").alias("shingles")
+    sets = materialize(texts.dropDuplicates(["doc_id"]).select("doc_id", listed))
+    uses = sets.select("doc_id", F.array_size("shingles").cast("bigint").alias("n"), F.explode("shingles").alias("key"))
+    shared = Lookup.of(uses.groupBy("key").count().where("count > 1")).join(uses, ["key"], "inner")
+    left = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("count"), "key")).cast("bigint")
+    early = shared.withColumn("left", left).where(100 * F.col("left") >= similarity.percent * F.col("n"))
+    leads = (100 + similarity.percent) * F.col("left") >= 2 * similarity.percent * F.col("n")
+    early = materialize(early.select("doc_id", "key", leads.alias("leads")))
+    buckets = early.groupBy("key").agg(F.min(F.when(F.col("leads"), F.col("doc_id"))), F.count("*"))
+    anchors = Lookup.of(buckets.toDF("key", "anchor", "size").where("anchor IS NOT NULL AND size > 1").drop("size"))
+    met = anchors.join(early, ["key"], "inner").groupBy("anchor", "doc_id")
+    return materialize(met.agg(F.bool_or("leads").alias("leads")))
+
+
+def _shingle_lists(similarity: Similarity, texts: pa.Array) -> pa.Array:
+    sets = similarity.shingles(texts)
+    return Ragged(sets.values.view(np.int64), sets.offsets).to_lists()
+
+
+def _with_active_blocks(members: DataFrame, roots: Lookup, block_documents: int) -> DataFrame:
+    """Mark the ``active`` members, and leave out the neighbourhoods that have none.
+
+    A missing link has an end that is apart from the anchor, and one that leads. The rarer kind is active.
+    """
     for column, label in (("doc_id", "label"), ("anchor", "anchor_label")):
         known = roots.view(lambda table, names=(column, label): table.toDF(*names))
         members = known.join(members, [column]).withColumn(label, F.coalesce(label, column))
-    apart = F.col("label") != F.col("anchor_label")
-    sizes = members.groupBy("anchor").agg(
-        _blocks(apart, block_documents).alias("apart"), _blocks(~apart, block_documents).alias("connected")
+    apart, leads = F.col("label") != F.col("anchor_label"), F.col("leads")
+    choices = (
+        F.struct(
+            _blocks(kind, block_documents).alias("active_blocks"),
+            _blocks(~kind, block_documents).alias("other_blocks"),
+            F.lit(kind is leads).alias("by_lead"),
+        )
+        for kind in (apart, leads)
     )
-    members = Lookup.of(sizes.where("apart > 0")).join(members, ["anchor"], "inner")
-    draw = F.xxhash64("doc_id")
-    own = F.when(apart, F.pmod(draw, "apart")).otherwise(F.col("apart") + F.pmod(draw, "connected"))
-    met = F.col("apart") + F.when(apart, F.col("connected")).otherwise(0)
+    sizes = members.groupBy("anchor").agg(F.least(*choices).alias("chosen")).select("anchor", "chosen.*")
+    members = Lookup.of(sizes.where("active_blocks > 0")).join(members, ["anchor"], "inner")
+    return members.withColumn("active", F.when(F.col("by_lead"), leads).otherwise(apart))
+
+
+def _active_against_all(members: DataFrame) -> DataFrame:
+    """Number the blocks of the active members first, and pair each of those with every block."""
+    active, blocks, draw = F.col("active"), F.col("active_blocks"), F.xxhash64("doc_id")
+    own = F.when(active, F.pmod(draw, blocks)).otherwise(blocks + F.pmod(draw, "other_blocks"))
+    met = blocks + F.when(active, F.col("other_blocks")).otherwise(0)
     placed = members.withColumn("other", F.explode(F.sequence(F.lit(0), met - 1)))
     return placed.withColumn("tile", F.xxhash64("anchor", F.least(own, "other"), F.greatest(own, "other")))
 

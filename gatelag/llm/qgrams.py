@@ -32,20 +32,21 @@ class Tolerance:
 
     An item is cut into passages of ``passage_chars``, one every ``step_chars`` and one at its end; a
     shorter item is a single passage. A text quotes the item if a stretch of it is within
-    ``error_percent`` edits of a passage. Items below ``min_chars`` prove nothing and are left out.
+    ``error_percent`` edits of a passage. An item of fewer characters than ``exact_below`` must occur
+    without any edit. One without a letter or digit has no passage.
     """
 
     passage_chars: int = 80
     step_chars: int = 20
     error_percent: int = 10
-    min_chars: int = 20
+    exact_below: int = 20
 
     def __post_init__(self) -> None:
-        if not (0 <= self.error_percent <= 25 and 1 <= self.min_chars <= self.passage_chars and self.step_chars >= 1):
+        if not (0 <= self.error_percent <= 25 and self.passage_chars >= 1 and self.step_chars >= 1):
             raise ValueError(f"not a usable tolerance: {self}")
 
     def edits(self, length: np.ndarray | int) -> np.ndarray | int:
-        return length * self.error_percent // 100
+        return length * self.error_percent // 100 * (length >= self.exact_below)
 
     def gram(self, length: np.ndarray) -> np.ndarray:
         """The longest q, up to 8, that leaves a passage at least a tenth of its length in surviving q-grams."""
@@ -77,7 +78,7 @@ class PassageIndex:
         sizes = self.items.lengths - 1
         sizes -= self.items.values[np.maximum(self.items.offsets[1:] - 2, 0)] == SPACE
         spare = np.maximum(sizes - tolerance.passage_chars, 0)
-        counts = np.where(sizes >= tolerance.min_chars, -(-spare // tolerance.step_chars) + 1, 0)
+        counts = np.where(sizes > 0, -(-spare // tolerance.step_chars) + 1, 0)
         skipped = np.minimum(ranges(0, counts) * tolerance.step_chars, np.repeat(spare, counts))
         starts, lengths = np.repeat(self.items.offsets[:-1], counts) + skipped, np.repeat(sizes - spare, counts)
         grams = tolerance.gram(lengths)

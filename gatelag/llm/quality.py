@@ -101,9 +101,14 @@ class QualityModel(Saveable):
     def parameters(self) -> list[np.ndarray]:
         return [getattr(self, field.name) for field in fields(self)]
 
-    def score(self, docs: DataFrame) -> DataFrame:
-        """Add ``score``, the probability of label 1. A null text scores like an empty one. Nothing is shuffled."""
-        return docs.withColumn("score", workers.text_function(self._score, "double")("text"))
+    def score(self, docs: DataFrame, score_as: str = "score") -> DataFrame:
+        """Add the score, the probability of label 1.
+
+        A null text scores like an empty one, and one of any length is read whole. Each row, repeated or not,
+        gets its own score and keeps its other columns, unless one has the name of the output. No rows give no
+        rows. Nothing is shuffled.
+        """
+        return docs.withColumn(score_as, workers.text_function(self._score, "double")("text"))
 
     def _score(self, texts: pa.Array) -> pa.Array:
         return pa.array(self.probabilities(Chunks.of(Ragged.of_binary(texts))))

@@ -4,24 +4,32 @@ A node of the tree owns ``span`` consecutive shards, starting at ``shard``. Leve
 is cut along its widest dimension, at the weighted median if its span is even and else at the quantile
 that gives each side its shards' share. No node is ever sorted in one task: its rows are spread over
 range partitions, whose sums tell in which of them the cut lies, and only that one is searched.
+
+A group of rows is one weighted point. A bulky one at the median would tip the balance, so bulky groups
+take their sides first, and the cut through the other points then makes up for them.
 """
 
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from gatelag.operators.columns import named
 from gatelag.operators.lookup import Lookup
 from gatelag.sources.tables import materialize, table_path
 
 # Tables with a row for each node are broadcast.
 MAX_SHARDS = 2**20
-# A group that weighs more than this share of a shard, and more than the heaviest row, may be split.
-WHOLE_GROUP_SHARE = 0.02
+# How far a shard may be from the mean, as a share of that, besides the weight of the heaviest row.
+SLACK = 0.05
+# Points below this share of the slack cannot use it up, however the cuts fall.
+_BULKY_SHARE_OF_SLACK = 0.4
+_AFTER_ALL_SLICES = 2**31 - 1
 
 
 def assign_shards(
@@ -31,20 +39,26 @@ def assign_shards(
     target_bytes: int | None = None,
     weight: str = "size",
     group: str = "doc_id",
+    slack: float = SLACK,
+    shard_as: str = "shard",
+    slot_as: str = "slot",
 ) -> DataFrame:
-    """Add each row's ``shard`` and its ``slot`` there, gapless from 0 in the order of ``doc_id``.
+    """Add each row's shard and its slot there, gapless from 0 in the order of ``doc_id``.
 
     Give either the number of ``shards`` or the ``target_bytes`` of one. ``rows`` should be a narrow
     table of metadata, since it is shuffled once for each level; ``write_shards`` moves the texts.
 
     A dimension's width in a node is its range there, relative to its range over all rows. Texts count
-    by their hash, which keeps equal ones together. Null, NaN and infinite values sort first. Ties are
-    broken by ``group``, whose rows stay together unless they are too heavy, and then by id. A null
+    by their hash, which keeps equal ones together. Null, NaN and infinite values sort first. A null
     or negative weight counts as 0. With very few rows, or rows heavier than a shard, shards may stay empty.
+
+    The rows of a ``group`` lie at their lowest coordinates and share a shard; ties go by the group. Only
+    where whole groups leave a shard further from the mean than ``slack`` allows are the heaviest groups
+    split, by id. Repeated rows each get a slot, other columns stay unless they have the name of an
+    output, and no rows give no rows.
     """
     if (shards is None) == (target_bytes is None) or not dimensions:
         raise ValueError("give at least one dimension, and either the number of shards or their target size")
-    rows = rows.drop("shard", "slot")
     points = materialize(
         rows.select(
             F.struct("*").alias("row"),
@@ -54,15 +68,26 @@ def assign_shards(
         )
     )
     total, heaviest, *extents = points.agg(F.sum("weight"), F.max("weight"), *_extents(len(dimensions))).first()
-    shards = max(math.ceil((total or 0) / target_bytes), 1) if shards is None else shards
+    total, heaviest = total or 0, heaviest or 0
+    shards = max(math.ceil(total / target_bytes), 1) if shards is None else shards
     if not 1 <= shards <= MAX_SHARDS:
         raise ValueError(f"the number of shards must lie between 1 and {MAX_SHARDS}, not at {shards}")
 
-    nodes = _with_tie_break(points, max(heaviest or 0, WHOLE_GROUP_SHARE * (total or 0) / shards))
-    nodes = nodes.withColumns({"shard": F.lit(0), "span": F.lit(shards)})
-    for _ in range(math.ceil(math.log2(shards))):
-        nodes = _split(nodes, [extent or 1.0 for extent in extents])
-    return _with_slots(nodes).select("row.*", "shard", "slot")
+    mean, groups = total / shards, _groups(points, len(dimensions))
+    leeway, bulky_above = slack * mean + heaviest, _BULKY_SHARE_OF_SLACK * slack * mean
+    whole_up_to = mean + leeway
+    while True:
+        is_bulky = (F.col("together") > bulky_above) & (F.col("together") <= whole_up_to)
+        bulkiest = groups.table.where(is_bulky).agg(F.max("together")).first()[0]
+        nodes = _as_points_of_groups(points, groups, whole_up_to, is_bulky)
+        nodes = nodes.withColumns({"shard": F.lit(0), "span": F.lit(shards)})
+        for _ in range(math.ceil(math.log2(shards))):
+            nodes = _split(nodes, [extent or 1.0 for extent in extents], bool(bulkiest))
+        placed = _with_slots(nodes)
+        if not bulkiest or _furthest_from_mean(placed, shards, mean) <= leeway:
+            own = {name: F.col("row")[name] for name in rows.columns if name not in (shard_as, slot_as)}
+            return placed.select(*named(own | {shard_as: "shard", slot_as: "slot"}))
+        whole_up_to = bulkiest / 2
 
 
 def write_shards(docs: DataFrame, assignment: DataFrame, folder: str, name: str = "shards") -> DataFrame:
@@ -88,13 +113,25 @@ def _extents(dimensions: int) -> list[Column]:
     return [F.max(F.col("point")[axis]) - F.min(F.col("point")[axis]) for axis in range(dimensions)]
 
 
-def _with_tie_break(points: DataFrame, whole_up_to: float) -> DataFrame:
-    """Add ``member``, which tells the rows of a heavy group apart, even repeated ones, and is null in the others."""
-    weights = points.groupBy("group").agg(F.sum("weight").alias("heavy"))
-    heavy = Lookup.of(weights.where(F.col("heavy") > whole_up_to))
-    marked = heavy.join(points.withColumn("copy", _row_address()), ["group"])
-    member = F.when(F.col("heavy").isNotNull(), F.struct("row.doc_id", "copy"))
-    return marked.select(*points.columns, member.alias("member"))
+def _groups(points: DataFrame, dimensions: int) -> Lookup:
+    """The groups of several rows, with what they weigh ``together`` and the ``corner`` at which they lie."""
+    corner = F.array(*(F.min(F.col("point")[axis]) for axis in range(dimensions))).alias("corner")
+    groups = points.groupBy("group").agg(F.count("*").alias("rows"), F.sum("weight").alias("together"), corner)
+    return Lookup.of(groups.where("rows > 1").drop("rows"))
+
+
+def _as_points_of_groups(points: DataFrame, groups: Lookup, whole_up_to: float, is_bulky: Column) -> DataFrame:
+    """Also add ``member``, which tells apart the rows, even repeated ones, of a group that is to be split."""
+    marked = groups.join(points.withColumn("copy", _row_address()), ["group"])
+    member = F.when(F.col("together") > whole_up_to, F.struct("row.doc_id", "copy"))
+    moved = marked.withColumn("point", F.coalesce("corner", "point"))
+    return moved.select(*points.columns, member.alias("member"), is_bulky.alias("bulky"))
+
+
+def _furthest_from_mean(placed: DataFrame, shards: int, mean: float) -> float:
+    sizes = placed.groupBy("shard").agg(F.sum("weight").alias("weight"))
+    filled, furthest = sizes.agg(F.count("*"), F.max(F.abs(F.col("weight") - mean))).first()
+    return furthest if filled == shards else max(furthest, mean)
 
 
 def _row_address() -> Column:
@@ -102,7 +139,7 @@ def _row_address() -> Column:
     return F.xxhash64("_metadata.file_name", "_metadata.row_index")
 
 
-def _split(nodes: DataFrame, scales: Sequence[float]) -> DataFrame:
+def _split(nodes: DataFrame, scales: Sequence[float], has_bulky: bool) -> DataFrame:
     """Move the rows of every node with several shards one level down."""
     widths = F.array(*(extent / scale for extent, scale in zip(_extents(len(scales)), scales, strict=True)))
     widest = F.array_position(widths, F.array_max(widths)).cast("int") - 1
@@ -118,8 +155,17 @@ def _split(nodes: DataFrame, scales: Sequence[float]) -> DataFrame:
         "shard": F.col("shard") + F.when(beyond, left_span).otherwise(0),
         "span": F.when(beyond, F.col("span") - left_span).otherwise(F.greatest(left_span, F.lit(1))),
     }
-    cuts = Lookup.of(_weighted_cuts(sliced.where("span > 1"), left_span / F.col("span")))
-    return cuts.join(sliced, ["shard"]).withColumns(descended).select(*nodes.columns)
+
+    def with_cuts(rows: DataFrame) -> DataFrame:
+        return Lookup.of(_weighted_cuts(rows.where("span > 1"), left_span / F.col("span"))).join(rows, ["shard"])
+
+    if has_bulky:
+        # Each bulky group moves to the far end of its side, out of the way of the final cut.
+        side = F.when(F.col("bulky"), F.when(beyond, 1).otherwise(-1))
+        key = F.col("key").withField("value", F.coalesce(side * math.inf, "key.value", F.lit(-sys.float_info.max)))
+        moved = {"key": key, "slice": F.coalesce(side * _AFTER_ALL_SLICES, "slice")}
+        sliced = with_cuts(sliced).withColumns(moved).select(*sliced.columns)
+    return with_cuts(sliced).withColumns(descended).select(*nodes.columns)
 
 
 def _so_far(order: str) -> WindowSpec:
@@ -146,7 +192,7 @@ def _with_slots(nodes: DataFrame) -> DataFrame:
     order = ("shard", "row.doc_id", "member")
     ordered = nodes.repartitionByRange(*order).sortWithinPartitions(*order)
     serial = F.monotonically_increasing_id().alias("serial")
-    numbered = materialize(ordered.select("row", "shard", F.spark_partition_id().alias("slice"), serial))
+    numbered = materialize(ordered.select("row", "weight", "shard", F.spark_partition_id().alias("slice"), serial))
     runs = numbered.groupBy("shard", "slice").agg(F.count("*").alias("rows"), F.max("serial").alias("last"))
     last_slot = F.sum("rows").over(_so_far("slice")) - 1
     shifts = runs.select("shard", "slice", (last_slot - F.col("last")).alias("shift"))

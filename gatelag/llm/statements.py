@@ -46,7 +46,7 @@ WITH lines AS (
     SELECT source, bare, true AS dropped
     FROM lines JOIN (SELECT source, count(*) AS total FROM documents GROUP BY source) USING (source)
     WHERE bare != '' GROUP BY source, bare, total
-    HAVING count(DISTINCT doc_id) >= 3 AND count(DISTINCT doc_id) / total > 0.02::DOUBLE
+    HAVING count(DISTINCT doc_id) >= 2 AND count(DISTINCT doc_id) / total > 0.02::DOUBLE
 ), rebuilt AS (
     SELECT doc_id, count(dropped) AS lines_dropped,
         coalesce(string_agg(line, chr(10) ORDER BY number) FILTER (dropped IS NULL), '') AS text

@@ -23,16 +23,20 @@ from gatelag.llm.pieces import Vocabulary, model_file, read_vocabulary, with_lea
 FALLBACK_PENALTY = 10.0
 
 
-def encode(docs: DataFrame, model_path: str | None = None) -> DataFrame:
-    """Add ``token_ids``, and ``round_trip``: whether decoding them gave the text back, byte for byte.
+def encode(
+    docs: DataFrame, model_path: str | None = None, ids_as: str = "token_ids", round_trip_as: str = "round_trip"
+) -> DataFrame:
+    """Add the token ids, and the round trip: whether decoding them gave the text back, byte for byte.
 
     An empty text has no ids and a null text has null; both pass the round trip. Of segmentations with
-    equal scores, the one with the longer last piece wins. Nothing is shuffled.
+    equal scores, the one with the longer last piece wins. Texts and words may have any length, though an
+    unbroken word takes a step for each byte. Each row, repeated or not, gets its own result and keeps its
+    other columns, unless one has the name of an output. No rows give no rows. Nothing is shuffled.
     """
     returns = "token_ids array<int>, round_trip boolean"
     encoded = workers.text_function(load_tokenizer(model_file(model_path)).encode_checked, returns)("text")
-    fields = {name: F.col("token_ids")[name] for name in ("token_ids", "round_trip")}
-    return docs.withColumn("token_ids", encoded).withColumns(fields)
+    fields = {ids_as: F.col(ids_as)["token_ids"], round_trip_as: F.col(ids_as)["round_trip"]}
+    return docs.withColumn(ids_as, encoded).withColumns(fields)
 
 
 def decode(rows: DataFrame, model_path: str | None = None) -> DataFrame:

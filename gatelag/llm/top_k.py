@@ -1,69 +1,68 @@
 """Exact top-k search by inner product, aggregating sorted lists without random access.
 
-The vectors are dealt into blocks, and each block of queries meets each block of vectors in a task of
-its own; nothing is broadcast or collected. There, each dimension is a list sorted by value, which is
-read from both ends inwards, since a weight may have either sign. What has not been read lies between
-the two reading positions, which bounds every score from below and above. A query stops once no
-outsider's upper bound reaches the lower bounds of its best k, and only their scores are completed.
+The vectors are shuffled once, and the blocks of queries pass over them shard by shard. In a shard, each
+dimension is a list sorted by value, which is read from both ends inwards, since a weight may have either
+sign. What has not been read lies between the two reading positions, which bounds every score from below
+and above. A query stops once no outsider's upper bound reaches the lower bounds of its best k, or its
+k-th score from the shards before, and only the scores of the rest are completed.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatelag.llm import workers
+from gatelag.llm import searching
+from gatelag.llm.arrays import steps
+from gatelag.llm.searching import Leaders
+from gatelag.operators.concurrency import map_in_parallel
+from gatelag.sources.tables import materialize
 
-BLOCK_ROWS = 8192
-_QUERIES_AT_ONCE = 32
-_RESULT = ("query_id", "vec_id", "score")
+_PAIRS_AT_ONCE = 2**19
+# A shard is sorted in parts of so many vectors, whose lists and bounds stay in a processor's cache.
+_LIST_ROWS = 8192
 
 
 def quantise(embeddings: DataFrame, scale: int = 256) -> DataFrame:
     """Each ``vec_id`` with its ``embedding`` as the integer ``vector`` floor(scale * x).
 
-    A row is left out if its vector is null or has a component that is null, not finite, or too large for 64 bits.
+    A row is left out if its vector is null or has a component that is null or not finite. A finite
+    component that is too large for 64 bits is an error.
     """
-    scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    usable = F.forall(scaled, lambda x: F.abs(x) < 2.0**63)
-    return embeddings.where(usable).select("vec_id", F.transform(scaled, lambda x: F.floor(x)).alias("vector"))
+    too_large = F.raise_error(F.format_string("embedding %s does not fit 64 bits once it is scaled", "vec_id"))
 
+    def scaled(component: Column) -> Column:
+        value = component.cast("double") * scale
+        return F.when((value >= -(2.0**63)) & (value < 2.0**63), F.floor(value)).otherwise(too_large)
 
-def top_inner_products(queries: DataFrame, vectors: DataFrame, k: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    is_finite = F.forall("embedding", lambda x: F.abs(x.cast("double")) < math.inf)
+    return embeddings.where(is_finite).select("vec_id", F.transform("embedding", scaled).alias("vector"))
+
+
+def top_inner_products(queries: DataFrame, vectors: DataFrame, k: int, block_rows: int | None = None) -> DataFrame:
     """Each query's ``k`` best vectors, or all if there are fewer: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     Both tables have a ``vec_id`` and an integer ``vector``, as ``quantise`` makes them. The vector with
     a query's own id is no candidate, and ties go to the smaller id. Rows without an id or a vector
-    are left out, repeated rows count once, and a shorter vector is continued with zeros. A best score
-    that does not fit 64 bits is an error. ``block_rows`` steers the work, never the result.
+    are left out, repeated rows count once, other columns are ignored, and a shorter vector is continued
+    with zeros. Without queries or vectors there are no rows. A leading score that does not fit 64 bits
+    is an error. ``block_rows`` steers the work, never the result.
     """
-    if k < 1:
-        raise ValueError("k must be at least 1")
-    sides = [
-        rows.select(F.col("vec_id").cast("bigint"), F.col("vector").cast("array<bigint>")).dropna()
-        for rows in (queries, vectors)
-    ]
-    query_blocks, vector_blocks = (max(math.ceil(rows.count() / block_rows), 1) for rows in sides)
-
-    def own(blocks: int) -> Column:
-        return F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")
-
-    def every(blocks: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-
-    asked = sides[0].distinct().select("*", own(query_blocks).alias("row"), every(vector_blocks).alias("column"))
-    offered = sides[1].distinct().select("*", every(query_blocks).alias("row"), own(vector_blocks).alias("column"))
-    workers.prepare()
-    tiles = asked.groupBy("row", "column").cogroup(offered.groupBy("row", "column"))
-    schema = ", ".join(f"{name} bigint" for name in _RESULT)
-    best = tiles.applyInArrow(lambda left, right: _search_tile(left, right, k), schema)
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+    def stored(rows: DataFrame) -> DataFrame:
+        typed = rows.select(F.col("vec_id").cast("bigint"), F.col("vector").cast("array<bigint>"))
+        return materialize(typed.distinct()).dropna()
+
+    asked, offered = map_in_parallel(stored, (queries, vectors))
+    width = asked.union(offered).agg(F.greatest(F.max(F.array_size("vector")), F.lit(1))).first()[0]
+    most_rows = searching.rows_per_block(width, k)
+    return searching.search_in_blocks(asked, offered, partial(_search, width, k), k, "bigint", block_rows or most_rows)
 
 
 class SortedLists:
@@ -101,8 +100,11 @@ class SortedLists:
         return self.known
 
 
-def find_winners(lists: SortedLists, queries: np.ndarray, k: int) -> np.ndarray:
-    """The rows of each query's ``k`` best vectors; of equal ones, the earlier rows."""
+def find_winners(lists: SortedLists, queries: np.ndarray, k: int, bars: np.ndarray | None = None) -> np.ndarray:
+    """For each query ``k`` rows, among them all of its ``k`` best vectors that score no less than its bar.
+
+    Of equal vectors, the earlier rows are the better ones.
+    """
     count = len(lists.rows)
     # Scaling the scores by the count makes room to break ties by row, so that no two are equal.
     queries, tie_break = queries * count, np.arange(count).astype(queries.dtype)
@@ -110,35 +112,33 @@ def find_winners(lists: SortedLists, queries: np.ndarray, k: int) -> np.ndarray:
     while not settled.all():
         lists.read_on()
         pending = np.flatnonzero(~settled)
-        for some in np.array_split(pending, math.ceil(len(pending) / _QUERIES_AT_ONCE)):
+        for some in (pending[part] for part in steps(len(pending), _PAIRS_AT_ONCE // count)):
             lower, upper = (bound - tie_break for bound in lists.bounds(queries[some]))
             contending = upper >= np.partition(lower, count - k, axis=1)[:, count - k, None]
-            settled[some] = done = contending.sum(axis=1) == k
-            winners[some[done]] = np.nonzero(contending[done])[1].reshape(-1, k)
+            if bars is not None:
+                contending &= upper > (bars[some, None].astype(queries.dtype) - 1) * count
+            settled[some] = done = contending.sum(axis=1) <= k
+            winners[some[done]] = np.sort(np.argpartition(upper[done], count - k, axis=1)[:, count - k :])
     return winners
 
 
-def _search_tile(asked: pa.Table, offered: pa.Table, k: int) -> pa.Table:
-    if not len(asked) or not len(offered):
-        return pa.table({name: pa.array([], pa.int64()) for name in _RESULT})
-    offered = offered.sort_by("vec_id")
-    queries, vectors = _exact_matrices(asked["vector"].combine_chunks(), offered["vector"].combine_chunks())
-    lists = SortedLists(vectors)
-    # One more than k, as the query's own vector may be among them.
-    winners = find_winners(lists, queries, min(k + 1, len(vectors)))
-    known = lists.complete(winners)
-    scores = np.column_stack([(known[rows] * queries).sum(axis=1) for rows in winners.T])
-    query_ids, vec_ids = np.broadcast_arrays(asked["vec_id"].to_numpy()[:, None], offered["vec_id"].to_numpy()[winners])
-    return pa.table([values[query_ids != vec_ids].astype(np.int64) for values in (query_ids, vec_ids, scores)], _RESULT)
+def _search(width: int, k: int, asked: pa.Table, shards: Iterator[pa.Table]) -> pa.RecordBatch:
+    weights = searching.as_matrix(asked["vector"], width, np.int64)
+    leaders = Leaders(asked["vec_id"].to_numpy(), k, np.iinfo(np.int64).min)
+    for part in (shard[some].sort_by("vec_id") for shard in shards for some in steps(len(shard), _LIST_ROWS)):
+        queries, vectors = _exact(weights, searching.as_matrix(part["vector"], width, np.int64))
+        lists = SortedLists(vectors)
+        # One more than k, as the query's own vector may be among them.
+        winners = find_winners(lists, queries, min(k + 1, len(vectors)), leaders.bars)
+        known = lists.complete(winners)
+        scores = np.concatenate([(known[rows] * queries).sum(axis=1) for rows in winners.T]).astype(np.int64)
+        asking = np.tile(np.arange(len(queries)), winners.shape[1])
+        leaders.offer(asking, part["vec_id"].to_numpy()[winners.T.ravel()], scores, scores)
+    return leaders.as_batch()
 
 
-def _exact_matrices(queries: pa.Array, vectors: pa.Array) -> list[np.ndarray]:
+def _exact(queries: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Both as doubles, which multiply fastest, if every sum stays exact in those, and else as Python integers."""
-    lengths = [pc.list_value_length(lists).to_numpy() for lists in (queries, vectors)]
-    width = max(1, *(int(length.max()) for length in lengths))
-    matrices = [np.zeros((len(length), width), dtype=np.int64) for length in lengths]
-    for matrix, length, lists in zip(matrices, lengths, (queries, vectors), strict=True):
-        matrix[np.arange(width) < length[:, None]] = lists.flatten().fill_null(0).to_numpy()
-    largest = math.prod(max(int(matrix.max()), -int(matrix.min()), 1) for matrix in matrices)
-    kind = np.float64 if (largest * width + 1) * len(vectors) < 2**53 else object
-    return [matrix.astype(kind) for matrix in matrices]
+    largest = math.prod(max(int(matrix.max()), -int(matrix.min()), 1) for matrix in (queries, vectors))
+    kind = np.float64 if (largest * vectors.shape[1] + 1) * len(vectors) < 2**53 else object
+    return queries.astype(kind), vectors.astype(kind)

@@ -113,14 +113,16 @@ class ToxicityModel(Saveable):
         kept = np.append(weights[used], 0.0).astype(np.float32)
         return cls(keys[used], kept, suspects, lone_weights.astype(np.float32), *shared.tolist())
 
-    def tag(self, docs: DataFrame) -> DataFrame:
-        """Add ``score``, the probability that some word of the text is toxic, and the offending ``spans``.
+    def tag(self, docs: DataFrame, score_as: str = "score", spans_as: str = "spans") -> DataFrame:
+        """Add the score, the probability that some word of the text is toxic, and the offending spans.
 
         A span has character offsets ``start`` and ``end`` (from 0, the end excluded) and the highest
-        ``marginal`` of its words. A text without words, or null, scores 0 and has no spans. Nothing is shuffled.
+        ``marginal`` of its words. A text without words, or null, scores 0 and has no spans, and one of any
+        length is tagged whole. Each row, repeated or not, gets its own result and keeps its other columns,
+        unless one has the name of an output. No rows give no rows. Nothing is shuffled.
         """
-        tagged = docs.withColumn("score", workers.text_function(self._tag, _RESULT)("text"))
-        return tagged.withColumns({"score": F.col("score.score"), "spans": F.col("score.spans")})
+        tagged = docs.withColumn(score_as, workers.text_function(self._tag, _RESULT)("text"))
+        return tagged.withColumns({score_as: F.col(score_as)["score"], spans_as: F.col(score_as)["spans"]})
 
     def keep_clean(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """The documents that score below the threshold, with their columns as they are."""

@@ -1,5 +1,8 @@
 """Lines that are boilerplate on one site and content on another."""
 
+import random
+from collections import Counter
+
 import pytest
 
 from gatelag.llm.boilerplate import drop_boilerplate, url_host
@@ -18,7 +21,8 @@ PAGES = [
     ("a", "Menu\n\n" + "often on one page\n" * 9, "Menu\n\n" + "often on one page\n" * 9, 0),
     *[("a", None, None, 0)] * 3,
     *[("a", "", "", 0)] * 2,
-    *[("b", "menu\na copy", "menu\na copy", 0)] * 2,
+    ("b", "menu\nfirst of two", "first of two", 1),
+    ("b", "menu\nsecond of two", "second of two", 1),
     *[("c", "three in ten\n ", " ", 1)] * 3,
     *[(None, "menu", "menu", 0)] * 4,
 ]
@@ -49,3 +53,17 @@ def test_hosts_come_from_addresses_and_ids_may_repeat_or_be_null(spark):
 
 def test_no_documents_give_no_rows(spark):
     assert drop_boilerplate(documents(spark, []), "source").isEmpty()
+
+
+@pytest.mark.parametrize("min_pages", [2, 5])
+def test_random_sites_against_counting_every_line(spark, min_pages):
+    generator = random.Random(0)
+    sites = [f"site {int(generator.expovariate(0.2))}" for _ in range(400)]
+    pages = [[f"line {int(generator.expovariate(0.1))}" for _ in range(generator.randint(1, 6))] for _ in sites]
+    having = Counter((site, line) for site, lines in zip(sites, pages, strict=True) for line in set(lines))
+    frequent = {key for key, count in having.items() if count >= min_pages and count / sites.count(key[0]) > 0.15}
+    docs = documents(spark, [(n, "\n".join(lines), None, sites[n]) for n, lines in enumerate(pages)])
+    found = by_id(drop_boilerplate(docs, "source", 0.15, min_pages))
+    for number, lines in enumerate(pages):
+        kept = [line for line in lines if (sites[number], line) not in frequent]
+        assert (found[number].text, found[number].lines_dropped) == ("\n".join(kept), len(lines) - len(kept))

@@ -32,7 +32,7 @@ def by_brute_force(items: list[str], text: str, tolerance: Tolerance) -> dict[in
         spare = max(len(item) - tolerance.passage_chars, 0)
         passages = [item[at : at + tolerance.passage_chars] for at in {*range(0, spare, tolerance.step_chars), spare}]
         edits = min(distance(passage, text) for passage in passages)
-        if len(item) >= tolerance.min_chars and edits <= tolerance.edits(len(passages[0])):
+        if edits <= (len(passages[0]) * tolerance.error_percent // 100 if len(item) >= tolerance.exact_below else 0):
             found[number] = edits
     return found
 
@@ -64,6 +64,14 @@ def test_the_filter_and_the_bands_lose_no_match(monkeypatch, alphabet, tolerance
     assert 5 < sum(map(bool, fewest)) < len(texts)
 
 
+def test_short_items_are_found_but_only_word_for_word():
+    index = PassageIndex(np.arange(4), pa.array(["Who wrote it?", "", "谁写了这本书", "é"]), Tolerance())
+    found = index.search(pa.array(["So, WHO wrote it", "who wrate it", "请问谁写了这本书？", "É", "e"])).to_pylist()
+    assert [[tuple(match.values()) for match in matches] for matches in found] == [
+        [(0, 4, 16, 0)], [], [(2, 2, 8, 0)], [(3, 0, 1, 0)], []
+    ]
+
+
 def test_repetitive_texts_and_items_stay_within_bounds():
     index = PassageIndex(np.array([1]), pa.array(["ha " * 40]), Tolerance())
     ((match,),) = index.search(pa.array(["Ha! " * 5000])).to_pylist()
@@ -74,13 +82,13 @@ def test_repetitive_texts_and_items_stay_within_bounds():
 def test_quotations_are_located_whatever_their_case_and_punctuation(spark, block_chars):
     first, second, long = prose(20, 1, "bb"), prose(60, 2), prose(40_000, 3, "cc")
     shouted = first.upper().replace(" ", " —\n")
-    items = [*[(7, f"¿{first}?")] * 2, (8, second), (9, "too short"), (10, None), (11, ""), (None, long[:99])]
-    texts = [None, "", "too short", long, f"{long} {first}", f"🎉 {shouted}. {long[:200]} {first}", second[100:230]]
+    items = [*[(7, f"¿{first}?")] * 2, (8, second), (9, "So short?"), (10, None), (11, "?"), (None, long[:99])]
+    texts = [None, "", "so short", long, f"{long} {first}", f"🎉 {shouted}. {long[:200]} {first}", second[100:230]]
     docs = with_clashing_columns(documents(spark, texts))
     quotations = find_quotations(docs.union(docs), literal_table(spark, items, BENCHMARK), block_chars=block_chars)
     found = by_id(contamination(docs, quotations))
-    assert [found[n].item_ids for n in range(7)] == [[], [], [], [], [7], [7], [8]]
-    assert [found[n].contaminated for n in range(7)] == [False] * 4 + [True] * 3
+    assert [found[n].item_ids for n in range(7)] == [[], [], [9], [], [7], [7], [8]]
+    assert [found[n].contaminated for n in range(7)] == [False, False, True, False, True, True, True]
     quoted = [(texts[n][q.start : q.end], q.edits) for n in (4, 5) for q in found[n].quotations]
     assert quoted == [(first, 0), (shouted, 0), (first, 0)]
 

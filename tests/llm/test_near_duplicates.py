@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from gatelag.llm import minhash
+from gatelag.llm import minhash, near_duplicates
 from gatelag.llm.minhash import Similarity
 from gatelag.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from gatelag.operators.lookup import BROADCAST_LIMIT_SETTING
@@ -54,6 +54,21 @@ def test_groups_are_those_of_comparing_all_pairs(spark, setting, percent, block_
     assert rows(found) == by_brute_force(corpus(), percent)
 
 
+def test_no_link_is_lost_among_the_rarest_shingles(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "FEW_BLOCKS", 0)
+    texts = [*corpus(), *(f"{prose(80, 7)} {prose(seed % 30, seed // 2)}" for seed in range(200, 400))]
+    assert rows(find_near_duplicates(documents(spark, texts), block_documents=3)) == by_brute_force(texts, 80)
+
+
+def test_the_pages_of_one_template_cost_tiles_in_proportion(spark, monkeypatch):
+    tile_rows, links = [], near_duplicates._links
+    monkeypatch.setattr(near_duplicates, "_links", lambda *given: tile_rows.append(given[0].count()) or links(*given))
+    for count in (1500, 3000):
+        pages = [f"{prose(80, 0)} {' '.join(f'{page}-{word}' for word in range(15))}" for page in range(count)]
+        assert find_near_duplicates(documents(spark, pages), block_documents=16).where("NOT kept").isEmpty()
+    assert len(tile_rows) == 4 and sum(tile_rows[2:]) <= 2.2 * sum(tile_rows[:2])
+
+
 def test_one_document_of_each_group_stays_as_it_was(spark):
     records = [(5, prose(60, 0)), (2, prose(59, 0)), (2, prose(59, 0)), (3, None), (4, ""), (None, prose(60, 0))]
     docs = with_clashing_columns(documents(spark, records))

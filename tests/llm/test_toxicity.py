@@ -63,6 +63,22 @@ def test_held_out_documents_are_told_apart(spark, model):
         assert marked == [word for word in row.text.split() if word.startswith(INSULTS)]
 
 
+def test_score_and_spans_follow_from_all_taggings_and_take_the_names_given(spark, model):
+    nothing = np.empty(0, dtype=model.keys.dtype)
+    even = ToxicityModel(nothing, np.zeros(1), nothing, np.zeros(0), bias=-1.4, coupling=1.8)
+    texts = [" ".join(["word"] * count) for count in range(1, 11)]
+    tagged = even.tag(with_clashing_columns(documents(spark, texts)), "toxicity", "insults")
+    for number, row in by_id(tagged).items():
+        taggings = np.array(list(product((0, 1), repeat=number + 1)))
+        weights = np.exp(-1.4 * taggings.sum(axis=1) + 1.8 * (taggings[:, 1:] * taggings[:, :-1]).sum(axis=1))
+        marginals = weights @ taggings / weights.sum()
+        toxic = np.flatnonzero(marginals >= 0.5)
+        spans = [(5 * toxic[0], 5 * toxic[-1] + 4, pytest.approx(marginals.max()))] if len(toxic) else []
+        assert (row.toxicity, list(map(tuple, row.insults))) == (pytest.approx(1 - np.prod(1 - marginals)), spans)
+        assert row.score == row.spans == "mine"
+    assert 0 < tagged.where("size(insults) > 0").count() < len(texts)
+
+
 def test_odd_texts(spark, model):
     long = prose(60_000, 7)
     texts = [None, "", "?!", long, f"{long} zlurp", "🎉 «KRÄTZOID» ring", "zlurp", "zlurp"]
