@@ -2,6 +2,10 @@
 
 Each stage takes the documents that the one before it kept. Its result is written to the shared
 folder and read back, so the loss of an executor repeats part of one stage at most.
+
+Every stage reads texts of any length whole, gives each repeat of a row the same fate, lets null and empty
+texts and rows without an id pass, and turns no rows into no rows. All but the last keep the other columns
+as they are, whatever their names.
 """
 
 from __future__ import annotations
@@ -15,17 +19,24 @@ from gatelag.llm.decontamination import drop_contaminated
 from gatelag.llm.jobs import token_table
 from gatelag.llm.near_duplicates import drop_near_duplicates
 from gatelag.llm.toxicity import ToxicityModel
-from gatelag.sources.tables import materialize
+from gatelag.sources import storage
+from gatelag.sources.tables import write_table
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model, trained on the folder's labelled documents, finds toxic."""
+    """Drop the documents that a model, trained on the folder's labelled documents, finds toxic.
+
+    Null and empty texts score 0 and stay. A score right at the threshold goes.
+    """
     model = ToxicityModel.fit(read_corpus_table(spark, sf_dir), read_corpus_table(spark, sf_dir, "labels"))
     return model.keep_clean(docs)
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the lines that a source repeats, and count the characters anew. A text of nothing but such lines goes."""
+    """Drop the lines that a source repeats, and count the characters anew. A text of nothing but such lines goes.
+
+    Null and blank texts, and texts without a source, stay as they are. So does a line right at the ratio.
+    """
     stripped = drop_boilerplate(docs, "source", count_as=None, keep_emptied=False)
     return stripped.withColumn("n_chars", F.length("text").cast("bigint"))
 
@@ -36,7 +47,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote the folder's benchmark."""
+    """Drop the documents that quote the folder's benchmark. Null and empty texts, and rows without an id, stay."""
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
@@ -55,8 +66,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Null and empty texts pass every filter; no documents give no rows."""
-    docs = read_corpus_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    """Apply all stages to the folder's documents. A stage's tables are released once the next no longer needs them."""
+    docs, folders = read_corpus_table(spark, sf_dir), [storage.fresh_folder(spark, name) for name, _ in STAGES]
+    for number, (_, stage) in enumerate(STAGES):
+        with storage.scratch_space(spark):
+            docs = write_table(stage(spark, docs, sf_dir), folders[number], "documents")
+        if number:
+            storage.release(spark, folders[number - 1])
     return docs
