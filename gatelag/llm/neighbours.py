@@ -153,7 +153,9 @@ def _ceiling(first: np.ndarray, second: np.ndarray, alignment: np.ndarray) -> np
     return 1 + _ROUNDING - (first**2 + second**2) / 2 + first * second * alignment
 
 
-def _search(coder: Coder, alignments: np.ndarray, k: int, asked: pa.Table, shards: Iterator[pa.Table]) -> pa.RecordBatch:
+def _search(
+    coder: Coder, alignments: np.ndarray, k: int, asked: pa.Table, shards: Iterator[pa.Table]
+) -> pa.RecordBatch:
     """``alignments`` has the cosine of the least angle for each Hamming distance."""
     queries = _Vectors.of(asked["embedding"], coder.width)
     query_codes, query_spreads = coder.encode(queries.units), coder.spreads(queries.units)

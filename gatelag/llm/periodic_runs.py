@@ -80,7 +80,7 @@ def strongest_run(runs: ColumnOrName) -> Column:
 
 
 def find_runs(texts: Ragged, repetition: Repetition) -> np.ndarray:
-    """Three rows for the runs in texts of numbered words: their start among all words, their length and their period."""
+    """Three rows for the runs in texts of numbered words: their start among all words, length and period."""
     found = [np.empty((3, 0), dtype=np.int64)]
     for length, positions, successors in _successors(texts):
         distances = successors - positions
