@@ -48,5 +48,5 @@ def month_of_date(text: ColumnOrName) -> Column:
 
 
 def start_of_span(timestamp: ColumnOrName, micros: int) -> Column:
-    """The start of a timestamp's UTC hour, day or other span, in microseconds since 1970, whatever the session's zone."""
+    """The start of a timestamp's UTC hour or day, in microseconds since 1970, whatever the session's zone."""
     return F.unix_micros(timestamp) - F.pmod(F.unix_micros(timestamp), F.lit(micros))

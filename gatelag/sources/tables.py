@@ -139,7 +139,7 @@ def _load(
     if path.endswith(".csv"):
         return reader.options(**CSV_OPTIONS, **STRICT_CSV, multiLine=_may_have_line_breaks(path)).csv(file or path)
     manifest = Manifest.read(SparkSession.active(), path)
-    return reader.parquet(*(listed.path(path) for listed in manifest.files)) if manifest.number else reader.parquet(path)
+    return reader.parquet(*([listed.path(path) for listed in manifest.files] if manifest.number else [path]))
 
 
 def _may_have_line_breaks(path: str) -> bool:
