@@ -75,15 +75,12 @@ def assign_shards(
 
     mean, groups = total / shards, _groups(points, len(dimensions))
     leeway, bulky_above = slack * mean + heaviest, _BULKY_SHARE_OF_SLACK * slack * mean
-    whole_up_to = mean + leeway
+    whole_up_to, scales = mean + leeway, [extent or 1.0 for extent in extents]
     while True:
-        is_bulky = (F.col("together") > bulky_above) & (F.col("together") <= whole_up_to)
-        bulkiest = groups.table.where(is_bulky).agg(F.max("together")).first()[0]
-        nodes = _as_points_of_groups(points, groups, whole_up_to, is_bulky)
-        nodes = nodes.withColumns({"shard": F.lit(0), "span": F.lit(shards)})
-        for _ in range(math.ceil(math.log2(shards))):
-            nodes = _split(nodes, [extent or 1.0 for extent in extents], bool(bulkiest))
-        placed = _with_slots(nodes)
+        bulky = groups.table.where((F.col("together") > bulky_above) & (F.col("together") <= whole_up_to))
+        bulkiest = bulky.agg(F.max("together")).first()[0]
+        grouped = _at_their_groups(points, groups, bulky_above, whole_up_to)
+        placed = _with_slots(_in_leaves(grouped, bulky if bulkiest else None, shards, scales))
         if not bulkiest or _furthest_from_mean(placed, shards, mean) <= leeway:
             own = {name: F.col("row")[name] for name in rows.columns if name not in (shard_as, slot_as)}
             return placed.select(*named(own | {shard_as: "shard", slot_as: "slot"}))
@@ -120,12 +117,28 @@ def _groups(points: DataFrame, dimensions: int) -> Lookup:
     return Lookup.of(groups.where("rows > 1").drop("rows"))
 
 
-def _as_points_of_groups(points: DataFrame, groups: Lookup, whole_up_to: float, is_bulky: Column) -> DataFrame:
-    """Also add ``member``, which tells apart the rows, even repeated ones, of a group that is to be split."""
-    marked = groups.join(points.withColumn("copy", _row_address()), ["group"])
+def _at_their_groups(points: DataFrame, groups: Lookup, bulky_above: float, whole_up_to: float) -> DataFrame:
+    """Also add ``bulky``, and ``member``, which tells apart the rows, even repeated ones, of a group to be split."""
+    marked = groups.join(points.withColumn("copy", _row_address()), ["group"]).fillna({"together": 0})
     member = F.when(F.col("together") > whole_up_to, F.struct("row.doc_id", "copy"))
+    bulky = (F.col("together") > bulky_above) & (F.col("together") <= whole_up_to)
     moved = marked.withColumn("point", F.coalesce("corner", "point"))
-    return moved.select(*points.columns, member.alias("member"), is_bulky.alias("bulky"))
+    return moved.select(*points.columns, member.alias("member"), bulky.alias("bulky"))
+
+
+def _in_leaves(rows: DataFrame, bulky: DataFrame | None, shards: int, scales: Sequence[float]) -> DataFrame:
+    """The rows with their ``shard``. A single point stands in for each of the bulky groups on its way down."""
+    nodes = rows.where("NOT bulky")
+    if bulky is not None:
+        standing_in = bulky.selectExpr("group", "corner AS point", "together AS weight", "true AS bulky")
+        nodes = nodes.unionByName(standing_in, allowMissingColumns=True)
+    nodes = nodes.withColumns({"shard": F.lit(0), "span": F.lit(shards)})
+    for _ in range(math.ceil(math.log2(shards))):
+        nodes = _split(nodes, scales, bulky is not None)
+    if bulky is None:
+        return nodes
+    following = Lookup.of(nodes.where("bulky").select("group", "shard")).join(rows.where("bulky"), ["group"])
+    return nodes.where("NOT bulky").unionByName(following, allowMissingColumns=True)
 
 
 def _furthest_from_mean(placed: DataFrame, shards: int, mean: float) -> float:
