@@ -12,6 +12,7 @@ from gatelag.functions.delays import CAUSES
 from gatelag.sources.schemas import FLIGHTS, FLIGHTS_CLEAN
 
 CURATED_TABLE = "flights_clean"
+KEPT = "is_kept"
 PASSED_THROUGH = tuple(column for column in FLIGHTS_CLEAN if column in FLIGHTS)
 RAW_COLUMNS_NEEDED = (*PASSED_THROUGH, *CAUSES, *validity.VALIDITY_COLUMNS)
 
@@ -31,13 +32,22 @@ def curate(flights: DataFrame, catalogues: Catalogues, integrity: Observation |
     describes it, and the integrity figures are gathered during the same scan: into the observation
     ``integrity`` or, for a stream, under that name in the progress report of each batch.
     """
+    flagged = _described(flights, catalogues, integrity)
+    return ensure_columns(flagged.where(validity.is_faultless()), *FLIGHTS_CLEAN).select(*FLIGHTS_CLEAN)
+
+
+def sift(flights: DataFrame, catalogues: Catalogues, integrity: Observation | str | None = None) -> DataFrame:
+    """Like ``curate``, but every raw flight stays, with the verdict on it in the column ``KEPT``."""
+    judged = _described(flights, catalogues, integrity).withColumn(KEPT, validity.is_faultless())
+    return ensure_columns(judged, *FLIGHTS_CLEAN).select(*FLIGHTS_CLEAN, KEPT)
+
+
+def _described(flights: DataFrame, catalogues: Catalogues, integrity: Observation | str | None) -> DataFrame:
     joined = validity.normalise(flights.select(*dict.fromkeys(RAW_COLUMNS_NEEDED)))
     for column, flag in validity.UNKNOWN_FLAGS.items():
         joined = catalogues.attach(joined, column, **_CATALOGUE_COLUMNS[column], **{flag: F.lit(False)})
     flagged = validity.settle_faults(joined)
-    if integrity is not None:
-        flagged = flagged.observe(integrity, *validity.integrity_measures())
-    return ensure_columns(flagged.where(validity.is_faultless()), *FLIGHTS_CLEAN).select(*FLIGHTS_CLEAN)
+    return flagged if integrity is None else flagged.observe(integrity, *validity.integrity_measures())
 
 
 def with_coordinates(flights: DataFrame, catalogues: Catalogues) -> DataFrame:

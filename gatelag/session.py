@@ -14,8 +14,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM never compiles a longer method, so fusing more operators into one would slow them tenfold.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # One open file per month spares the curated table a sort before it is written.
-    "spark.sql.maxConcurrentOutputFileWriters": "12",
+    # A task sorts its rows once it has this many files open. The curated table needs one a month, its stream two.
+    "spark.sql.maxConcurrentOutputFileWriters": "32",
     # With ICU, a JVM's first change of case builds a table of all code points, while every other task waits.
     "spark.sql.icu.caseMappings.enabled": "false",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",

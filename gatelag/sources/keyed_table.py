@@ -2,25 +2,33 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gatelag.errors import InputError
 from gatelag.sources import storage
+from gatelag.sources.commits import Commit, Commits
+from gatelag.sources.manifest import COMMITS, DATA, MANIFESTS_KEPT
 
-SLOTS = 3
-_MARKER = "_version-"
+MAX_LAYERS = 8
+
+# The folders of a table with their numbers of rows, the oldest first.
+Layers = dict[str, int]
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """Each version is written in full to the next of a few folders, and counts once its marker is there.
+    """Each update writes only its own rows, as a layer over the earlier ones. The newest row of a key counts.
 
-    Readers therefore never see half an update, a crash leaves the last version intact, and the
-    table takes bounded space. It suits aggregates, whose size does not grow with the stream.
+    Beyond ``MAX_LAYERS``, the newest layers are merged; an older one joins them only once they have half its
+    rows. An update counts from the moment it is committed, so readers never see half of one and a crash leaves
+    the last version intact. Merged layers stay until the next merge, for those who are still reading them.
     """
 
     spark: SparkSession
@@ -30,21 +38,74 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The latest version; no rows before the first."""
-        version = self._version()
-        return self.spark.read.schema(self.schema).parquet(*([self._slot(version)] if version else []))
-
-    def upsert(self, updates: DataFrame) -> None:
-        """Replace the rows whose keys are among the updates and add the others. Repeating it changes nothing."""
-        values = [name for name in self.schema.names if name not in self.keys]
-        both = self.read().withColumn("_fresh", F.lit(False)).unionByName(updates.withColumn("_fresh", F.lit(True)))
-        merged = both.groupBy(*self.keys).agg(*(F.max_by(name, "_fresh").alias(name) for name in values))
-        version = self._version() + 1
-        merged.write.parquet(self._slot(version), mode="overwrite")
-        storage.write_text(self.spark, storage.child(self._slot(version), f"{_MARKER}{version}"))
-
-    def _slot(self, version: int) -> str:
-        return storage.child(self.path, f"slot-{version % SLOTS}")
-
-    def _version(self) -> int:
-        markers = storage.matching(self.spark, storage.child(self.path, "slot-*", f"{_MARKER}*"))
-        return max((int(marker.rpartition(_MARKER)[2]) for marker in markers), default=0)
+        return self._newest_rows(self._latest().content["layers"])
+
+    def mark(self) -> Any:
+        """What the latest update was marked with, such as how far the input had been read. ``None`` at first."""
+        return self._latest().content["mark"]
+
+    def upsert(self, updates: DataFrame, mark: Any = None) -> None:
+        """Replace the rows whose keys are among the updates and add the others. Repeating it changes nothing.
+
+        The updates have one row for each of their keys. The ``mark``, any JSON value, is committed with them.
+        """
+        number, before = self._latest()
+        layers, retired, expired = before["layers"] | self._write(updates), before["retired"], []
+        if len(layers) > MAX_LAYERS:
+            retired, expired = _due_for_merging(layers), retired
+            staying = {name: rows for name, rows in layers.items() if name not in retired}
+            layers = staying | self._write(self._newest_rows(retired))
+        self._commits.add({"layers": layers, "retired": retired, "mark": mark}, after=number)
+        for path in (*map(self._folder, expired), self._commits.path(number + 1 - MANIFESTS_KEPT)):
+            storage.release(self.spark, path)
+
+    def add(self, totals: DataFrame, mark: Any) -> None:
+        """Add the totals to those of their keys. By the ``mark``, a caller can tell what it has added already."""
+        both = self.read().withColumn("_fresh", F.lit(False)).unionByName(totals.withColumn("_fresh", F.lit(True)))
+        sums = (F.sum(name).alias(name) for name in self._values)
+        self.upsert(both.groupBy(*self.keys).agg(*sums, F.max("_fresh").alias("_fresh")).where("_fresh"), mark)
+
+    @property
+    def _values(self) -> list[str]:
+        return [name for name in self.schema.names if name not in self.keys]
+
+    @property
+    def _commits(self) -> Commits:
+        return Commits(self.spark, storage.child(self.path, COMMITS))
+
+    def _folder(self, layer: str) -> str:
+        return storage.child(self.path, DATA, layer)
+
+    def _latest(self) -> Commit:
+        if (commit := self._commits.latest()).number:
+            return commit
+        if set(storage.names_in(self.spark, self.path)) - {COMMITS, DATA}:
+            raise InputError(f"{self.path} holds something other than a keyed table; choose a new output folder")
+        return Commit(0, {"layers": {}, "retired": [], "mark": None})
+
+    def _write(self, rows: DataFrame) -> Layers:
+        folder = storage.new_folder(storage.child(self.path, DATA), "layer")
+        rows.select(*self.schema.names).write.parquet(folder)
+        if count := self._read(folder).count():
+            return {folder.rpartition("/")[2]: count}
+        storage.release(self.spark, folder)
+        return {}
+
+    def _read(self, *folders: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*folders)
+
+    def _newest_rows(self, layers: Iterable[str]) -> DataFrame:
+        folders = [self._folder(layer) for layer in layers]
+        if len(folders) < 2:
+            return self._read(*folders)
+        stacked = (self._read(folder).withColumn("_layer", F.lit(number)) for number, folder in enumerate(folders))
+        newest = (F.max_by(name, "_layer").alias(name) for name in self._values)
+        return reduce(DataFrame.union, stacked).groupBy(*self.keys).agg(*newest).select(*self.schema.names)
+
+
+def _due_for_merging(layers: Layers) -> list[str]:
+    """The last two layers, and each one before them that has at most twice the rows of all that follow it."""
+    sizes, first = list(layers.values()), len(layers) - 2
+    while first and sizes[first - 1] <= 2 * sum(sizes[first:]):
+        first -= 1
+    return list(layers)[first:]

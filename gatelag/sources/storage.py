@@ -71,6 +71,23 @@ def copy(spark: SparkSession, source: str, target: str) -> None:
     tools.copy(*_resolve(spark, source), *_resolve(spark, target), False, False, spark._jsc.hadoopConfiguration())
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    file_system, location = _resolve(spark, path)
+    file_system.mkdirs(location)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file or a folder. Object stores do so file by file; a second call moves what has not arrived."""
+    file_system, location = _resolve(spark, target)
+    if not file_system.exists(location):
+        file_system.mkdirs(location.getParent())
+        if not file_system.rename(_resolve(spark, source)[1], location):
+            raise OSError(f"could not move {source} to {target}")
+    elif is_folder(spark, source):
+        for name in names_in(spark, source):
+            move(spark, child(source, name), child(target, name))
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small file, such as a marker or a manifest."""
     file_system, location = _resolve(spark, path)

@@ -3,27 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gatelag.curation import validity
 from gatelag.curation.catalogues import Catalogues
-from gatelag.curation.curated import CURATED_TABLE, RAW_COLUMNS_NEEDED, curate
+from gatelag.curation.curated import CURATED_TABLE, RAW_COLUMNS_NEEDED, sift
 from gatelag.features.route_hours import ROUTE_HOUR, route_hour_history
-from gatelag.functions.delays import is_delayed
-from gatelag.operators.columns import named
 from gatelag.sources.storage import output_folder
-from gatelag.sources.tables import stream_table, table_path
+from gatelag.sources.tables import stream_table
+from gatelag.streaming.intake import FlightIntake
 from gatelag.streaming.runner import keep_in_table, run_streams
 
-DAY = ("month", "day")
-
-
-def daily_ledger(flights: DataFrame, catalogues: Catalogues) -> DataFrame:
-    """How many raw rows of each day were received, kept and dropped, and how many kept ones were delayed."""
-    received, valid = F.count("*"), validity.is_faultless()
-    counts = {"kept": F.count_if(valid), "dropped": F.count_if(~valid), "delayed": F.count_if(valid & is_delayed())}
-    return validity.with_faults(flights, catalogues).groupBy(*DAY).agg(*named({"received": received, **counts}))
-
 
 def stream_clean_flights(
     spark: SparkSession,
@@ -32,16 +21,18 @@ def stream_clean_flights(
     interval: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Append arriving flights to the curated table and return the daily ledger of what was kept."""
+    """Append arriving flights to the curated table and return the daily ledger of what was kept.
+
+    Each raw file is read once, and the ledger counts the very rows that were written from it.
+    """
     folder = output_folder(spark, data_dir, output_dir)
     catalogues = Catalogues.read(spark, data_dir).require_unique()
     flights = stream_table(spark, data_dir, "flights", RAW_COLUMNS_NEEDED, files_per_batch)
+    intake = FlightIntake(spark, folder)
     catalogues.write(folder)
-    curated = curate(flights, catalogues, "integrity").writeStream.format("parquet").partitionBy("month")
-    counted, ledger = keep_in_table(daily_ledger(flights, catalogues), DAY, folder, "daily_ledger")
-    writers = {CURATED_TABLE: curated.option("path", table_path(folder, CURATED_TABLE)), "daily_ledger": counted}
-    run_streams(writers, folder, interval)
-    return ledger.read()
+    writer = sift(flights, catalogues, "integrity").writeStream.foreachBatch(intake.take)
+    run_streams({CURATED_TABLE: writer}, folder, interval)
+    return intake.ledger.read()
 
 
 def stream_route_history(

@@ -1,27 +1,32 @@
 """Streams end with the batch result, whatever the batches, restarts and replays."""
 
+from operator import itemgetter
+
 import pytest
+from pyspark.sql.streaming import DataStreamWriter
 
+from gatelag.errors import InputError
 from gatelag.plans.scoring import score_api_requests
 from gatelag.serving import logs
+from gatelag.sources import storage
 from gatelag.sources.append_log import AppendLog
 from gatelag.sources.keyed_table import KeyedTable
 from gatelag.sources.tables import read_table
-from gatelag.streaming import flights, predictions
+from gatelag.streaming import flights, intake, predictions
 from tests.building import data_folder, odd_flights, odd_log, odd_requests, write
 from tests.comparing import assert_same_rows, stated_result
 
 
 @pytest.fixture
 def run_with_a_crash(spark, tmp_path, monkeypatch):
-    """Feeds a job a table in three files. The second batch fails just after its output is written."""
+    """Feeds a job a table in three files. The second batch fails just after the given step of its sink."""
     data, output = data_folder(tmp_path / "data"), str(tmp_path / "output")
 
-    def run(job, table: str, records: list, sink: tuple[type, str], **options):
+    def run(job, table: str, records: list, sink: tuple[object, str], **options):
         original = getattr(*sink)
 
-        def write_and_crash(self, batch):
-            original(self, batch)
+        def write_and_crash(*arguments):
+            original(*arguments)
             raise RuntimeError("made-up crash")
 
         write(data, table, records[0::3], part="first")
@@ -36,14 +41,34 @@ def run_with_a_crash(spark, tmp_path, monkeypatch):
     return run
 
 
-def test_the_curated_table_and_its_ledger(spark, run_with_a_crash):
-    job = flights.stream_clean_flights
-    ledger, data, output = run_with_a_crash(job, "flights", odd_flights(), (KeyedTable, "upsert"))
+@pytest.mark.parametrize(
+    "step", [(intake, "daily_ledger"), (KeyedTable, "upsert"), (storage, "move")], ids=itemgetter(1)
+)
+def test_the_curated_table_and_its_ledger(spark, run_with_a_crash, step):
+    ledger, data, output = run_with_a_crash(flights.stream_clean_flights, "flights", odd_flights(), step)
     assert_same_rows(ledger, stated_result(data, "stream_clean_flights"))
     expected = stated_result(data, "etl_flights_clean")
     assert_same_rows(read_table(spark, output, "flights_clean").select(*expected.column_names), expected)
 
 
+def test_the_raw_flights_are_read_once(spark, odd_data, monkeypatch):
+    queries, start = [], DataStreamWriter.start
+    monkeypatch.setattr(DataStreamWriter, "start", lambda writer: queries.append(start(writer)) or queries[-1])
+    flights.stream_clean_flights(spark, odd_data)
+    (progress,) = [progress for query in queries for progress in query.recentProgress]
+    assert progress.numInputRows == progress.observedMetrics["integrity"]["flights"] == len(odd_flights())
+
+
+def test_a_table_that_the_checkpoint_does_not_account_for_is_refused(spark, odd_data, tmp_path):
+    (tmp_path / "other" / "flights_clean.parquet" / "month=1").mkdir(parents=True)
+    with pytest.raises(InputError, match="did not write"):
+        flights.stream_clean_flights(spark, odd_data, str(tmp_path / "other"))
+    sink = intake.FlightIntake(spark, str(tmp_path / "ahead"))
+    sink.ledger.upsert(sink.ledger.read(), {"batch": 5, "folder": "batch-5"})
+    with pytest.raises(InputError, match="checkpoint is older"):
+        sink.take(spark.range(0), 0)
+
+
 def test_the_route_history(run_with_a_crash):
     history, data, _ = run_with_a_crash(flights.stream_route_history, "flights", odd_flights(), (KeyedTable, "upsert"))
     assert_same_rows(history, stated_result(data, "stream_route_history"))
