@@ -29,6 +29,8 @@ MAX_LANGUAGES = 500
 POOLED_SHARE = 0.01
 UNIFORM_SHARE = 0.001
 _LANGUAGES_AT_ONCE = 8
+# Along a longer word, the sums grow so large that single precision would round away part of each piece.
+_SINGLE_PRECISION_BYTES = 256
 _HAS_LETTER = r"\p{L}"
 
 
@@ -107,7 +109,8 @@ class LanguageModel:
 def _forward(lattice: np.ndarray, log_probabilities: np.ndarray) -> np.ndarray:
     """The log probability of each prefix of each word; row ``width - 1 + i`` is the prefix of ``i`` bytes."""
     length, width, count = lattice.shape
-    prefixes = np.zeros((width + length, count, *log_probabilities.shape[1:]), dtype=log_probabilities.dtype)
+    precision = log_probabilities.dtype if length <= _SINGLE_PRECISION_BYTES else np.float64
+    prefixes = np.zeros((width + length, count, *log_probabilities.shape[1:]), dtype=precision)
     for end, pieces in enumerate(lattice):
         paths = prefixes[end : end + width] + log_probabilities.take(pieces, axis=0)
         likeliest = paths.max(axis=0)

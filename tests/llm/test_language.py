@@ -51,6 +51,12 @@ def test_the_likelihood_and_the_expected_counts_sum_all_segmentations(model):
     assert model.log_likelihoods(pa.array(["Thinger, SCHÖ: рани!"]))[0] == pytest.approx(expected, rel=1e-5)
 
 
+def test_every_syllable_of_an_unbroken_megabyte_counts_alike(model):
+    short, longer, huge = model.log_likelihoods(pa.array(["ung" * repeats for repeats in (100, 200, 350_100)]))
+    assert huge == pytest.approx(short + 3500 * (longer - short), rel=1e-8)
+    assert model.languages[huge.argmax()] == "bb"
+
+
 def test_each_language_has_a_distribution_over_the_pieces(model):
     assert model.languages == tuple(LANGUAGES)
     assert np.exp(model.log_probabilities.astype(float)).sum(axis=0) == pytest.approx(1, abs=1e-5)

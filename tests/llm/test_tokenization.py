@@ -46,6 +46,13 @@ def test_any_two_pieces_in_a_row_are_cut_as_by_the_library(library, tokenizer):
     assert tokenizer.encode(pa.array(texts)).to_lists().to_pylist() == library.encode(texts)
 
 
+def test_an_unbroken_megabyte_is_cut_as_by_the_library_and_comes_back(library, tokenizer):
+    word = "".join(np.random.default_rng(0).choice(list("aenst"), 2**20))
+    assert not tokenizer.separates[tokenization._byte_pairs(np.frombuffer(word.encode(), np.uint8))].any()
+    (encoded,) = tokenizer.encode_checked(pa.array([word])).to_pylist()
+    assert encoded["round_trip"] and np.array_equal(encoded["token_ids"], library.encode(word))
+
+
 def test_with_log_probabilities_the_segmentation_is_the_likeliest():
     vocabulary = read_vocabulary(model_file())
     scores = -np.random.default_rng(0).uniform(1, 12, vocabulary.size)
