@@ -32,6 +32,7 @@ TYPES = ("bigint", "double", "string")
 
 _WHOLE_NUMERAL = r"\A *[+-]?\d+ *\z"
 _MAX_NAME_CHARS = 100
+_REACH_GROWTH = 32
 
 
 @dataclass(frozen=True)
@@ -47,16 +48,8 @@ class UntypedFiles:
 
     @classmethod
     def load(cls, lines: DataFrame, first_rows: int | None = None) -> Self:
-        """Split all lines once. With ``first_rows``, each file counts as ending after so many rows."""
-        headers = Lookup.of(file_headers(lines).select("file_name", "header_line_no", "names"))
-        widths = headers.view(lambda table: table.withColumn("width", F.array_size("names")).drop("names"))
-        data = widths.join(lines, ["file_name"], "inner").where("line_no > header_line_no AND line != ''")
-        cells = F.transform("fields", lambda field: F.when(~field.isin(*NULL_MARKERS), field))
-        split = with_computed_once(data, "fields", split_fields(F.col("line"))).select(
-            "file_name", "line_no", F.when(F.array_size("fields") == F.col("width"), cells).alias("cells")
-        )
-        if first_rows is not None:
-            split = _up_to_row(materialize(split), first_rows)
+        """Split all lines once. With ``first_rows``, each file ends after so many rows, and the work stops early."""
+        headers, split = _split(lines) if first_rows is None else _split_first(lines, first_rows)
         folder = storage.fresh_folder(lines.sparkSession, "cells")
         stored = write_table(split.withColumn("file", _file_key(F.col("file_name"))), folder, "lines", ["file"])
         return cls(stored, materialize(_report(stored, headers.table)))
@@ -91,6 +84,39 @@ def _file_key(file_name: Column) -> Column:
     return F.sha2(file_name, 256)
 
 
+def _split(lines: DataFrame) -> tuple[Lookup, DataFrame]:
+    """The files' headers, and their other non-empty lines with the ``cells`` of those that are rows."""
+    headers = Lookup.of(file_headers(lines).select("file_name", "header_line_no", "names"))
+    widths = headers.view(lambda table: table.withColumn("width", F.array_size("names")).drop("names"))
+    data = widths.join(lines, ["file_name"], "inner").where("line_no > header_line_no AND line != ''")
+    cells = F.transform("fields", lambda field: F.when(~field.isin(*NULL_MARKERS), field))
+    return headers, with_computed_once(data, "fields", split_fields(F.col("line"))).select(
+        "file_name", "line_no", F.when(F.array_size("fields") == F.col("width"), cells).alias("cells")
+    )
+
+
+def _split_first(lines: DataFrame, rows: int) -> tuple[Lookup, DataFrame]:
+    """The same up to so many rows of each file. Beyond a file's ``reach``, no more than the line numbers is needed.
+
+    The reach starts at twice the rows. It grows only for the files whose bad lines or gaps leave too few.
+    """
+    ends = lines.groupBy("file_name").agg(F.min("line_no").alias("first_no"), F.max("line_no").alias("last_no"))
+    files = Lookup.of(ends.withColumn("reach", F.try_multiply(F.lit(max(rows, 1)).cast("bigint"), F.lit(2))))
+    horizon = F.least(F.try_add("first_no", "reach"), "last_no")
+    while True:
+        # As a constant, the farthest horizon lets the scan skip whole row groups.
+        early = lines.where(F.col("line_no") <= files.table.agg(F.max(horizon)).first()[0])
+        reached = files.join(early, ["file_name"], "inner").where(F.col("line_no") <= horizon)
+        headers, split = _split(materialize(reached.select(*lines.columns)))
+        split = materialize(split)
+        counted = files.table.join(split.groupBy("file_name").agg(F.count("cells").alias("rows")), "file_name", "left")
+        is_short = (or_zero("rows") < rows) & (horizon < F.col("last_no"))
+        if counted.where(is_short).isEmpty():
+            return headers, _up_to_row(split, rows)
+        reach = F.try_multiply("reach", F.when(is_short, _REACH_GROWTH).otherwise(1))
+        files = Lookup.of(counted.withColumn("reach", reach).drop("rows"))
+
+
 def _up_to_row(split: DataFrame, last_row: int) -> DataFrame:
     counted = split.withColumn("rows", F.isnotnull("cells").cast("int"))
     numbered = running_totals(counted, ["file_name"], "line_no", ["rows"], slice_edges(split, "line_no"))
