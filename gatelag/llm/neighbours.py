@@ -23,11 +23,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gatelag.errors import MissingInputError
 from gatelag.llm import searching, workers
 from gatelag.llm.arrays import Ragged, steps
 from gatelag.llm.binary_codes import Coder, MultiIndex, least_angles
 from gatelag.llm.searching import Leaders
+from gatelag.operators.lookup import Lookup
 from gatelag.sources import storage
+from gatelag.sources.commits import Commits
 from gatelag.sources.tables import materialize, table_path, write_table
 
 BITS = 128
@@ -38,7 +41,7 @@ _DRAWS = 2**40
 _PAIRS_AT_ONCE = 2**21
 _VALUES_AT_ONCE = 2**17
 _ROUNDING = 1e-9
-_CODER, _TABLE = "coder.json", "coded_vectors"
+_VERSIONS, _TABLE = "versions", "coded_vectors"
 
 
 @dataclass(frozen=True)
@@ -63,8 +66,18 @@ class NeighbourIndex:
         # The rows are first thinned to about twice the bound, so that few of them meet to be ordered.
         drawn = vectors.where(draw < 2 * _DRAWS * size / max(count, 1)).orderBy(draw, "vec_id").limit(size).toArrow()
         coder = Coder.fit(_Vectors.of(drawn["embedding"], width).units, bits, seed)
-        encode = workers.column_function(partial(_encode, coder), "binary")
-        return cls(coder, materialize(vectors.distinct().withColumn("code", encode("embedding"))))
+        return cls(coder, _coded(vectors, coder))
+
+    def updated(self, embeddings: DataFrame) -> Self:
+        """The index with these rows in place of any that have their ids. A vector that takes no part removes its id.
+
+        Only these rows are encoded and stored, under the rotation that was learned before. If they are unlike
+        the earlier ones, searches probe more buckets until the index is built anew. No rows change nothing.
+        """
+        changed = Lookup.of(embeddings.select(F.col("vec_id").cast("bigint")).distinct())
+        vectors = _usable(embeddings)
+        coder = self.coder.widened(_width(vectors))
+        return type(self)(coder, changed.join(self.table, ["vec_id"], "left_anti").unionByName(_coded(vectors, coder)))
 
     def search(self, queries: DataFrame, k: int, miss: float = MISS, block_rows: int | None = None) -> DataFrame:
         """Each query's ``k`` nearest found, or all if there are fewer: ``query_id``, ``rank``, ``vec_id``, ``score``.
@@ -77,7 +90,7 @@ class NeighbourIndex:
         if not 0 <= miss < 0.5:
             raise ValueError("the chance of a miss must be at least 0 and below one half")
         asked = materialize(_usable(queries).distinct())
-        coder = self.coder.widened(asked.agg(F.max(F.array_size("embedding"))).first()[0] or 0)
+        coder = self.coder.widened(_width(asked))
         most_rows = searching.rows_per_block(coder.width, k)
         search = partial(_search, coder, np.cos(least_angles(coder.bits, miss)), k)
         return searching.search_in_blocks(asked, self.table, search, k, "double", block_rows or most_rows)
@@ -88,15 +101,34 @@ class NeighbourIndex:
         return 1 - exact.exceptAll(found).count() / max(exact.count(), 1)
 
     def save(self, folder: str) -> None:
-        write_table(self.table, folder, _TABLE)
+        """Add a version to the folder, which may be the one that the index came from.
+
+        Codes mean nothing without their rotation, so one record commits both. Until then, and after a crash,
+        the version before it loads. Earlier versions stay, for the searches that are still reading them.
+        """
+        versions = Commits(self.table.sparkSession, storage.child(folder, _VERSIONS))
+        before, own = versions.latest().number, storage.new_folder(folder, "index")
+        write_table(self.table, own, _TABLE)
         matrices = {"centre": self.coder.centre.tolist(), "rotation": self.coder.rotation.tolist()}
-        storage.write_json(self.table.sparkSession, storage.child(folder, _CODER), matrices)
+        versions.add({"name": own.rpartition("/")[2], **matrices}, after=before)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
-        matrices = storage.read_json(spark, storage.child(folder, _CODER), "the saved index")
-        coder = Coder(np.array(matrices["centre"]), np.array(matrices["rotation"]))
-        return cls(coder, spark.read.parquet(table_path(folder, _TABLE)))
+        """The version that was saved last."""
+        number, saved = Commits(spark, storage.child(folder, _VERSIONS)).latest()
+        if not number:
+            raise MissingInputError(f"no index has been saved at {folder}")
+        coder = Coder(np.array(saved["centre"]), np.array(saved["rotation"]))
+        return cls(coder, spark.read.parquet(table_path(storage.child(folder, saved["name"]), _TABLE)))
+
+
+def _width(vectors: DataFrame) -> int:
+    return vectors.agg(F.max(F.array_size("embedding"))).first()[0] or 0
+
+
+def _coded(vectors: DataFrame, coder: Coder) -> DataFrame:
+    encode = workers.column_function(partial(_encode, coder), "binary")
+    return materialize(vectors.distinct().withColumn("code", encode("embedding")))
 
 
 def _usable(embeddings: DataFrame) -> DataFrame:
