@@ -12,7 +12,7 @@ from gatelag.functions.delays import is_delayed
 from gatelag.operators.columns import named
 from gatelag.sources import storage
 from gatelag.sources.keyed_table import KeyedTable
-from gatelag.sources.tables import table_path
+from gatelag.sources.tables import table_path, write_partitioned
 
 DAY = ("month", "day")
 _LEDGER = "month int, day int, received bigint, kept bigint, dropped bigint, delayed bigint"
@@ -47,7 +47,7 @@ class FlightIntake:
         last = self.ledger.mark()
         if last is None or last["batch"] < batch:
             staged = storage.new_folder(self._staging, f"batch-{batch}")
-            sifted.write.partitionBy(KEPT, "month").parquet(staged)
+            write_partitioned(sifted, staged, (KEPT, "month"))
             last = {"batch": batch, "folder": staged.rpartition("/")[2]}
             self.ledger.add(daily_ledger(self.spark.read.schema(sifted.schema).parquet(staged)), last)
         elif last["batch"] > batch:
