@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from gatelag.plans.curation import etl_flights_clean
 from gatelag.streaming.flights import stream_clean_flights
 from tests.comparing import assert_same_rows, stated_result
 
@@ -24,6 +25,12 @@ def open_files(spark, setting, monkeypatch) -> dict[str, int]:
     return seen
 
 
+def test_the_curated_table_has_a_file_open_for_each_month(spark, odd_data, open_files):
+    assert_same_rows(etl_flights_clean(spark, odd_data), stated_result(odd_data, "etl_flights_clean"))
+    assert [files >= 12 for path, files in open_files.items() if "flights_clean" in path] == [True]
+    assert spark.conf.get(OPEN_FILES, None) is None
+
+
 def test_the_stream_has_a_file_open_for_each_verdict_and_month(spark, odd_data, open_files):
     assert_same_rows(stream_clean_flights(spark, odd_data), stated_result(odd_data, "stream_clean_flights"))
     assert [files >= 24 for path, files in open_files.items() if "/staging/" in path] == [True]
