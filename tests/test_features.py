@@ -95,6 +95,12 @@ def test_alignment_orders_fills_and_drops(spark):
     assert vectors == [[0, 0, 0], [0, 0, 1], [0.5, 0, 2]]
 
 
+def test_alignment_runs_as_generated_code(spark, capsys):
+    table = spark.range(3)
+    table.select(sets.aligned(table, ["id", "absent"])).explain()
+    assert "*(1) Project" in capsys.readouterr().out
+
+
 def test_absent_inputs_become_zero_and_given_features_stay(spark):
     schema = "month int, day_of_week int, origin_airport string, destination_airport string, minuto_dia_salida int"
     legs = literal_table(spark, [(3, None, "A", "B", 720, 0.25)], schema + ", month_sin double")
